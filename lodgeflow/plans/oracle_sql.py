@@ -1,0 +1,3 @@
+"""Independent SQL statements of what the jobs compute, for cross-checking in DuckDB."""
+
+ORACLES: dict[str, str] = {}
