@@ -1,0 +1,331 @@
+"""Plain SQL statements of what the warehouse jobs compute, for cross-checking.
+
+Each constant is one self-contained statement in DuckDB's dialect over the six source
+tables registered as views under their own names. They state the results directly
+(correlated subqueries, brute-force month loops) rather than the way the Spark jobs
+compute them, so agreement between the two is evidence for both. They are meant for
+small test tables.
+"""
+
+from __future__ import annotations
+
+
+def _txt(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR trim({c}) = '' OR {c} IN ('NaN','NaT','NA','N/A') THEN NULL ELSE {c} END"
+
+
+def _date(c: str) -> str:
+    return (f"(CASE WHEN regexp_matches(trim({c}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') "
+            f"THEN try_strptime(trim({c}), '%Y-%m-%d') "
+            f"WHEN regexp_matches(trim({c}), '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}$') "
+            f"THEN try_strptime(trim({c}), '%d/%m/%Y') END)::DATE")
+
+
+def _flag(c: str) -> str:
+    return (f"CASE WHEN lower(trim({c})) IN ('t','true') THEN true "
+            f"WHEN lower(trim({c})) IN ('f','false') THEN false END")
+
+
+def _money(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE TRY_CAST({c} AS DECIMAL(18,2)) END"
+
+
+def _whole(c: str) -> str:
+    d = f"TRY_CAST(trim({c}) AS DECIMAL(38,6))"
+    return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+
+
+def _round_mean(x: str, scale: int, filt: str = "") -> str:
+    """Mean of a 2-place decimal rounded half away from zero to ``scale`` places, exactly."""
+    p = f"(sum(({x}) * 100){filt})::HUGEINT"
+    q = f"(count({x}){filt} * {10 ** (2 - scale)})"
+    return (f"(CASE WHEN count({x}){filt} > 0 THEN sign({p}) * ((2 * abs({p}) + {q}) // (2 * {q})) END"
+            f" / {10 ** scale})")
+
+
+_SCORES = ["review_scores_rating", "review_scores_accuracy", "review_scores_cleanliness",
+           "review_scores_checkin", "review_scores_communication", "review_scores_value"]
+
+# Rows of each source file's latest load.
+CURRENT_ROWS = """
+cur AS (
+  SELECT s.* FROM listing_scrapes s
+  JOIN (SELECT source_file, max(loaded_at) AS loaded_at FROM listing_scrapes GROUP BY source_file) l
+    ON s.source_file = l.source_file AND s.loaded_at = l.loaded_at
+)"""
+
+# Current rows typed; an unreadable scrape date stays NULL.
+TYPED_ROWS = f"""
+typed AS (
+  SELECT listing_id, {_whole('scrape_id')} AS scrape_id, {_date('scraped_date')} AS scraped_date,
+         host_id, {_txt('host_name')} AS host_name, {_date('host_since')} AS host_since,
+         {_flag('host_is_superhost')} AS host_is_superhost,
+         {_txt('host_neighbourhood')} AS host_neighbourhood,
+         {_txt('listing_neighbourhood')} AS listing_neighbourhood,
+         {_txt('property_type')} AS property_type, {_txt('room_type')} AS room_type,
+         accommodates, {_money('price')} AS price, {_flag('has_availability')} AS has_availability,
+         availability_30, number_of_reviews,
+         {', '.join(f'{_money(s)} AS {s}' for s in _SCORES)},
+         source_file, loaded_at
+  FROM cur
+)"""
+
+# Clean rows: the scrape date defaulted to today, validity and month added.
+CLEAN_ROWS = """
+clean AS (
+  SELECT listing_id, scrape_id, coalesce(scraped_date, current_date) AS scraped_date, host_id, host_name,
+         host_since, host_is_superhost, host_neighbourhood, listing_neighbourhood, property_type, room_type,
+         accommodates, price, has_availability, availability_30, number_of_reviews, review_scores_rating,
+         review_scores_accuracy, review_scores_cleanliness, review_scores_checkin,
+         review_scores_communication, review_scores_value, source_file,
+         scraped_date AS valid_from, date_trunc('month', scraped_date)::DATE AS month_start
+  FROM typed
+)"""
+
+MONTHLY_FACT = """
+fact AS (
+  SELECT listing_id, date_trunc('month', scraped_date)::DATE AS month_start, host_id, listing_neighbourhood,
+         host_neighbourhood, property_type, room_type, has_availability, availability_30, price,
+         review_scores_rating, accommodates, (30 - coalesce(availability_30, 0))::INTEGER AS stays_in_month,
+         CASE WHEN has_availability THEN TRY_CAST(price * (30 - coalesce(availability_30, 0)) AS DECIMAL(18,2))
+              ELSE 0::DECIMAL(18,2) END AS est_revenue
+  FROM clean
+)"""
+
+# Months after which a snapshot is taken: every month holding a readable scrape date.
+SNAPSHOT_MONTHS = """
+months AS (
+  SELECT DISTINCT date_trunc('month', valid_from)::DATE AS m,
+         (date_trunc('month', valid_from) + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE AS m_end
+  FROM clean WHERE valid_from IS NOT NULL
+)"""
+
+# Host history by replaying one snapshot per month: a version starts whenever the latest
+# date a host was seen advances.
+HOST_HISTORY = """
+host_seen AS (
+  SELECT DISTINCT c.host_id, max(c.valid_from) AS ts
+  FROM months m JOIN clean c ON c.valid_from <= m.m_end AND c.host_id IS NOT NULL
+  GROUP BY m.m, c.host_id
+),
+host_attr AS (
+  SELECT host_id, valid_from AS ts, host_name, host_since, host_is_superhost,
+         row_number() OVER (PARTITION BY host_id, valid_from ORDER BY host_name DESC NULLS LAST,
+                            host_since DESC NULLS LAST, host_is_superhost DESC NULLS LAST) AS rn
+  FROM clean WHERE host_id IS NOT NULL AND valid_from IS NOT NULL
+),
+snap_host AS (
+  SELECT s.host_id, a.host_name, a.host_since, a.host_is_superhost, s.ts AS snapshot_ts, s.ts AS valid_from,
+         lead(s.ts) OVER (PARTITION BY s.host_id ORDER BY s.ts) AS valid_to
+  FROM host_seen s JOIN host_attr a ON a.host_id = s.host_id AND a.ts = s.ts AND a.rn = 1
+)"""
+
+LOCATION_MATCHES = """
+sub AS (SELECT DISTINCT "SUBURB_NAME" AS suburb_name, "LGA_NAME" AS lga_name FROM lga_suburbs WHERE "SUBURB_NAME" IS NOT NULL),
+code AS (SELECT DISTINCT "LGA_NAME" AS lga_name, "LGA_CODE" AS lga_code FROM lga_codes WHERE "LGA_NAME" IS NOT NULL),
+loc_match AS (
+  SELECT lower(s.suburb_name) AS k, s.lga_name, s.suburb_name, c.lga_code
+  FROM sub s LEFT JOIN code c ON lower(s.lga_name) = lower(c.lga_name)
+)"""
+
+LOCATION_HISTORY = """
+loc_seen AS (
+  SELECT DISTINCT c.host_neighbourhood, max(c.valid_from) AS ts
+  FROM months m JOIN clean c ON c.valid_from <= m.m_end AND c.host_neighbourhood IS NOT NULL
+  GROUP BY m.m, c.host_neighbourhood
+),
+loc_best AS (
+  SELECT k, lga_name, suburb_name, lga_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY lga_name DESC NULLS LAST, suburb_name DESC NULLS LAST,
+                                 lga_code DESC NULLS LAST) AS rn FROM loc_match) WHERE rn = 1
+),
+snap_location AS (
+  SELECT s.host_neighbourhood, b.lga_name, b.suburb_name, b.lga_code, s.ts AS snapshot_ts, s.ts AS valid_from,
+         lead(s.ts) OVER (PARTITION BY s.host_neighbourhood ORDER BY s.ts) AS valid_to
+  FROM loc_seen s LEFT JOIN loc_best b ON lower(s.host_neighbourhood) = b.k
+)"""
+
+
+def _type_history(key: str, name: str) -> str:
+    return f"""
+{name}_seen AS (
+  SELECT DISTINCT c.{key}, max(c.valid_from) AS ts
+  FROM months m JOIN clean c ON c.valid_from <= m.m_end AND c.{key} IS NOT NULL
+  GROUP BY m.m, c.{key}
+),
+snap_{name} AS (
+  SELECT s.{key},
+         (SELECT min(c.valid_from) FROM clean c WHERE c.{key} = s.{key}
+            AND c.valid_from <= (date_trunc('month', s.ts) + INTERVAL 1 MONTH - INTERVAL 1 DAY)::DATE) AS first_seen_ts,
+         s.ts AS snapshot_ts, s.ts AS valid_from,
+         lead(s.ts) OVER (PARTITION BY s.{key} ORDER BY s.ts) AS valid_to
+  FROM {name}_seen s
+)"""
+
+
+PROPERTY_HISTORY = _type_history("property_type", "property")
+ROOMTYPE_HISTORY = _type_history("room_type", "roomtype")
+
+GOLD_DIMENSIONS = """
+hscd AS (
+  SELECT md5(host_id::VARCHAR || '-' || strftime(valid_from, '%Y-%m-%d')) AS host_sk, host_id, host_name, host_since,
+         host_is_superhost, valid_from, coalesce(valid_to, DATE '9999-12-31') AS valid_to FROM snap_host
+),
+lscd AS (
+  SELECT md5(host_neighbourhood || '-' || strftime(valid_from, '%Y-%m-%d')) AS location_sk, host_neighbourhood,
+         lga_name, lga_code, valid_from, coalesce(valid_to, DATE '9999-12-31') AS valid_to FROM snap_location
+),
+pscd AS (
+  SELECT md5(property_type || '-' || strftime(snapshot_ts, '%Y-%m-%d')) AS property_sk, property_type, first_seen_ts,
+         snapshot_ts AS valid_from,
+         coalesce(lead(snapshot_ts) OVER (PARTITION BY property_type ORDER BY snapshot_ts), DATE '9999-12-31') AS valid_to
+  FROM snap_property
+),
+rscd AS (
+  SELECT md5(room_type || '-' || strftime(snapshot_ts, '%Y-%m-%d')) AS roomtype_sk, room_type, first_seen_ts,
+         snapshot_ts AS valid_from,
+         coalesce(lead(snapshot_ts) OVER (PARTITION BY room_type ORDER BY snapshot_ts), DATE '9999-12-31') AS valid_to
+  FROM snap_roomtype
+)"""
+
+
+def _pick(table: str, sk: str, match: str, latest_prior: bool) -> str:
+    prior = "-epoch(v.valid_from)" if latest_prior else "epoch(v.valid_from)"
+    return f"""(SELECT v.{sk} FROM {table} v WHERE {match}
+      ORDER BY CASE WHEN f.month_start >= v.valid_from AND f.month_start < v.valid_to THEN 0
+                    WHEN f.month_start >= v.valid_from THEN 1 ELSE 2 END,
+               CASE WHEN f.month_start >= v.valid_from AND f.month_start < v.valid_to THEN epoch(v.valid_from)
+                    WHEN f.month_start >= v.valid_from THEN {prior} ELSE epoch(v.valid_from) END,
+               v.{sk}
+      LIMIT 1)"""
+
+
+def _fact_scd(latest_prior: bool) -> str:
+    return f"""
+fnorm AS (
+  SELECT listing_id, month_start, host_id, listing_neighbourhood, lower(trim(host_neighbourhood)) AS host_neighbourhood,
+         lower(trim(property_type)) AS property_type, lower(trim(room_type)) AS room_type, has_availability,
+         availability_30, price, review_scores_rating, stays_in_month, est_revenue, accommodates
+  FROM fact
+),
+fact_scd AS (
+  SELECT md5(coalesce(listing_id::VARCHAR, '_null_') || '-' || strftime(month_start, '%Y-%m-%d')) AS listing_month_sk,
+         month_start,
+         {_pick('hscd', 'host_sk', 'v.host_id = f.host_id', latest_prior)} AS host_sk,
+         {_pick('lscd', 'location_sk', 'lower(trim(v.host_neighbourhood)) = f.host_neighbourhood', latest_prior)} AS location_sk,
+         {_pick('pscd', 'property_sk', 'lower(trim(v.property_type)) = f.property_type', latest_prior)} AS property_sk,
+         {_pick('rscd', 'roomtype_sk', 'lower(trim(v.room_type)) = f.room_type', latest_prior)} AS roomtype_sk,
+         host_id, listing_neighbourhood, host_neighbourhood, property_type, room_type, has_availability,
+         availability_30, price, review_scores_rating, stays_in_month, est_revenue, accommodates
+  FROM fnorm f
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ",".join(ctes)
+
+
+_BASE = (CURRENT_ROWS, TYPED_ROWS, CLEAN_ROWS)
+_HISTORY = (*_BASE, SNAPSHOT_MONTHS, HOST_HISTORY, LOCATION_MATCHES, LOCATION_HISTORY,
+            PROPERTY_HISTORY, ROOMTYPE_HISTORY)
+_GOLD = (*_HISTORY, MONTHLY_FACT, GOLD_DIMENSIONS)
+
+LATEST_FILE_LOADS_SQL = _with(CURRENT_ROWS) + " SELECT * FROM cur"
+
+CLEAN_LISTINGS_SQL = _with(*_BASE) + " SELECT * FROM clean"
+
+MONTHLY_FACT_SQL = _with(*_BASE, MONTHLY_FACT) + " SELECT * FROM fact"
+
+HOST_DIMENSION_SQL = _with(*_BASE) + """
+SELECT host_id, host_name, host_since, host_is_superhost, max(valid_from) AS snapshot_ts
+FROM clean WHERE host_id IS NOT NULL GROUP BY ALL"""
+
+LOCATION_DIMENSION_SQL = _with(*_BASE, LOCATION_MATCHES) + """
+SELECT c.host_neighbourhood, m.lga_name, m.suburb_name, m.lga_code, max(c.valid_from) AS snapshot_ts
+FROM clean c LEFT JOIN loc_match m ON lower(c.host_neighbourhood) = m.k
+WHERE c.host_neighbourhood IS NOT NULL GROUP BY ALL"""
+
+PROPERTY_DIMENSION_SQL = _with(*_BASE) + """
+SELECT property_type, min(valid_from) AS first_seen_ts, max(valid_from) AS snapshot_ts
+FROM clean WHERE property_type IS NOT NULL GROUP BY ALL"""
+
+ROOMTYPE_DIMENSION_SQL = _with(*_BASE) + """
+SELECT room_type, min(valid_from) AS first_seen_ts, max(valid_from) AS snapshot_ts
+FROM clean WHERE room_type IS NOT NULL GROUP BY ALL"""
+
+HOST_HISTORY_SQL = _with(*_HISTORY) + " SELECT * FROM snap_host"
+LOCATION_HISTORY_SQL = _with(*_HISTORY) + " SELECT * FROM snap_location"
+PROPERTY_HISTORY_SQL = _with(*_HISTORY) + " SELECT * FROM snap_property"
+ROOMTYPE_HISTORY_SQL = _with(*_HISTORY) + " SELECT * FROM snap_roomtype"
+
+HOST_SCD_SQL = _with(*_GOLD) + " SELECT * FROM hscd"
+LOCATION_SCD_SQL = _with(*_GOLD) + " SELECT * FROM lscd"
+PROPERTY_SCD_SQL = _with(*_GOLD) + " SELECT * FROM pscd"
+ROOMTYPE_SCD_SQL = _with(*_GOLD) + " SELECT * FROM rscd"
+
+FACT_SCD_SQL = _with(*_GOLD, _fact_scd(True)) + " SELECT * FROM fact_scd"
+FACT_SCD_OLDEST_PRIOR_SQL = _with(*_GOLD, _fact_scd(False)) + " SELECT * FROM fact_scd"
+
+
+def _kpis(keys: str, stays_all: bool, whole: str | None) -> str:
+    stays = "sum(stays_in_month)" if stays_all else "sum(stays_in_month) FILTER (WHERE has_availability)"
+    if whole is None:
+        rate = "round(100 * active_listings::DECIMAL(38,10) / total_listings, 2)::DECIMAL(5,2)"
+        sup = ("CASE WHEN distinct_hosts > 0 THEN round(100 * super_hosts::DECIMAL(38,10) / distinct_hosts, 2) "
+               "END::DECIMAL(5,2)")
+    else:
+        rate = "((active_listings // total_listings) * 100)::DECIMAL(5,2)"
+        if whole == "neighbourhood":
+            sup = "CASE WHEN distinct_hosts > 0 THEN (super_rows // distinct_hosts) * 100 END::DECIMAL(22,2)"
+        else:
+            sup = "CASE WHEN distinct_hosts > 0 THEN super_rows // (distinct_hosts * 100) END::DECIMAL(22,2)"
+    return f"""
+flagged AS (
+  SELECT f.*, h.host_is_superhost FROM fact_scd f LEFT JOIN hscd h ON f.host_sk = h.host_sk
+),
+agg AS (
+  SELECT {keys}, month_start, count(*) AS total_listings,
+         count(*) FILTER (WHERE has_availability) AS active_listings,
+         min(price) FILTER (WHERE has_availability) AS min_price,
+         max(price) FILTER (WHERE has_availability) AS max_price,
+         quantile_cont(price::DOUBLE, 0.5) FILTER (WHERE has_availability) AS median_price,
+         avg(price::DOUBLE) FILTER (WHERE has_availability) AS avg_price,
+         count(DISTINCT host_id) AS distinct_hosts,
+         count(DISTINCT host_id) FILTER (WHERE host_is_superhost) AS super_hosts,
+         count(*) FILTER (WHERE host_is_superhost) AS super_rows,
+         {_round_mean('review_scores_rating', 2, ' FILTER (WHERE has_availability)')}::DECIMAL(5,2) AS avg_review_score,
+         {stays}::BIGINT AS total_stays,
+         {_round_mean('est_revenue', 2, ' FILTER (WHERE has_availability)')}::DECIMAL(20,2) AS avg_est_revenue_active
+  FROM flagged GROUP BY ALL
+)
+SELECT {keys}, month_start, total_listings, active_listings, {rate} AS active_listings_rate,
+       min_price, max_price, median_price, avg_price, distinct_hosts, {sup} AS superhost_rate,
+       avg_review_score, total_stays, avg_est_revenue_active,
+       CASE WHEN lag(active_listings) OVER w <> 0 THEN round(100 * (active_listings - lag(active_listings) OVER w)::DECIMAL(38,10)
+            / lag(active_listings) OVER w, 2) END::DECIMAL(12,2) AS pct_change_active,
+       CASE WHEN lag(total_listings - active_listings) OVER w <> 0 THEN round(100 * ((total_listings - active_listings)
+            - lag(total_listings - active_listings) OVER w)::DECIMAL(38,10) / lag(total_listings - active_listings) OVER w, 2)
+            END::DECIMAL(12,2) AS pct_change_inactive
+FROM agg WINDOW w AS (PARTITION BY {keys} ORDER BY month_start)"""
+
+
+NEIGHBOURHOOD_KPIS_SQL = _with(*_GOLD, _fact_scd(True), _kpis("listing_neighbourhood", False, None)[1:])
+NEIGHBOURHOOD_KPIS_WHOLE_RATES_SQL = _with(*_GOLD, _fact_scd(True),
+                                           _kpis("listing_neighbourhood", False, "neighbourhood")[1:])
+PROPERTY_KPIS_SQL = _with(*_GOLD, _fact_scd(True), _kpis("property_type, room_type, accommodates", True, None)[1:])
+PROPERTY_KPIS_WHOLE_RATES_SQL = _with(*_GOLD, _fact_scd(True),
+                                      _kpis("property_type, room_type, accommodates", True, "property")[1:])
+
+_HOST_AREA = """
+SELECT l.lga_name AS host_neighbourhood_lga, f.month_start, count(DISTINCT f.host_id) AS distinct_hosts,
+       """ + _round_mean("f.est_revenue", 2, " FILTER (WHERE f.has_availability)") + """::DECIMAL(20,2)
+         AS avg_est_revenue_active,
+       CASE WHEN count(DISTINCT f.host_id) > 0 THEN round(sum(f.est_revenue) / count(DISTINCT f.host_id), 2) END::DECIMAL(20,2)
+         AS est_revenue_per_host
+FROM fact_scd f JOIN lscd l ON {join}
+WHERE f.host_neighbourhood IS NOT NULL AND l.lga_name IS NOT NULL
+GROUP BY ALL"""
+
+HOST_AREA_KPIS_SQL = _with(*_GOLD, _fact_scd(True)) + _HOST_AREA.format(join="f.location_sk = l.location_sk")
+HOST_AREA_KPIS_EVERY_VERSION_SQL = _with(*_GOLD, _fact_scd(True)) + _HOST_AREA.format(
+    join="lower(l.host_neighbourhood) = f.host_neighbourhood")
