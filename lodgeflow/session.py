@@ -61,3 +61,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/lodgeflow/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(*modules) -> None:
+    """Pickle functions of these modules by value when sending them to Python workers.
+
+    Pandas UDFs defined in this package then run on executors that do not have the
+    package installed; only pyspark, pandas and pyarrow are needed there.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        try:
+            cloudpickle.register_pickle_by_value(module)
+        except ValueError:
+            pass
