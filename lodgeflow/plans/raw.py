@@ -85,11 +85,11 @@ def file_period_start(source_file: str | Column) -> Column:
     return F.when(m != "", F.try_to_date(F.concat(y, F.lit("-"), m, F.lit("-01")), "yyyy-MM-dd"))
 
 
-def late_rows_per_load(raw: DataFrame) -> DataFrame:
+def late_rows_per_load(raw: DataFrame, extra_keys: list[str] = ()) -> DataFrame:
     """Per load: rows, rows scraped before the file's own month, and unparsed dates."""
     parsed = C.parse_date("scraped_date")
     period = file_period_start("source_file")
-    return raw.groupBy("source_file", "loaded_at").agg(
+    return raw.groupBy("source_file", "loaded_at", *extra_keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(parsed < period).alias("late_rows"),
         F.count_if(parsed.isNull()).alias("unparsed_rows"),
