@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, audits, bronze, insights, marts, raw
-from lodgeflow.plans.warehouse import ListingWarehouse
+from lodgeflow.plans import analyses, audits, bronze, estimates, insights, marts, models, raw
+from lodgeflow.plans.warehouse import ListingWarehouse, refresh_warehouse
+from lodgeflow.session import fresh_folder
+from lodgeflow.sources import landing
+from lodgeflow.sources.tables import SourceTables
 
 
 def _wh(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
@@ -304,3 +307,61 @@ def top_hosts_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_trailing_12m_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return insights.area_trailing_12m_revenue(_wh(spark, folder).fact)
+
+
+# Landing listing --------------------------------------------------------------------
+
+def landing_file_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_file_periods(SourceTables(spark, folder).landing_files)
+
+
+def file_header_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    files = SourceTables(spark, folder).landing_files
+    return landing.file_header_mapping(landing.landing_file_periods(files), files)
+
+
+# Estimates and models ---------------------------------------------------------------
+
+def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_hosts_by_neighbourhood(_wh(spark, folder).fact)
+
+
+def approx_median_price_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_median_price_by_neighbourhood(_wh(spark, folder).fact)
+
+
+def approx_heavy_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_hosts(_wh(spark, folder).clean)
+
+
+def host_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.host_account_clusters(_wh(spark, folder).clean)
+
+
+def area_revenue_census_model(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return models.area_revenue_census_model(spark, wh.host_neighbourhood_mart, wh.codes, wh.census_g02)
+
+
+def stays_model_by_listing_type(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return models.stays_model_by_listing_type(wh.fact, wh.codes)
+
+
+# Whole refreshes --------------------------------------------------------------------
+
+def bronze_passthrough(spark: SparkSession, folder: str) -> DataFrame:
+    """Write unchanged bronze copies of the census tables and area codes; report rows."""
+    wh = _wh(spark, folder)
+    target = fresh_folder(spark, "bronze-copies")
+    rows = []
+    for name, df in (("bronze_census_g01", wh.census_g01), ("bronze_census_g02", wh.census_g02),
+                     ("bronze_lga_codes", wh.codes)):
+        bronze.bronze_copy(df).write.mode("overwrite").parquet(f"{target}/{name}")
+        rows.append((name, spark.read.parquet(f"{target}/{name}").count()))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the whole warehouse under the checkpoint folder; one row per table."""
+    return refresh_warehouse(_wh(spark, folder), fresh_folder(spark, "warehouse"))

@@ -147,3 +147,94 @@ class ListingWarehouse:
     @cached_property
     def host_neighbourhood_mart(self) -> DataFrame:
         return marts.host_neighbourhood_mart(self.fact_enriched)
+
+
+# Built tables in dependency order; bronze copies carry the loaded lookup names.
+REFRESH_ORDER = [
+    "bronze_listings", "bronze_lga_suburb", "bronze_census_g01", "bronze_census_g02", "bronze_lga_codes",
+    "listings_clean", "dim_hosts", "dim_location", "dim_property", "dim_roomtype", "fact_listings_monthly",
+    "snapshot_host", "snapshot_location", "snapshot_property", "snapshot_roomtype",
+    "dim_host_scd", "dim_location_scd", "dim_property_scd", "dim_roomtype_scd", "fact_listings_monthly_scd",
+    "dm_listing_neighbourhood", "dm_property_type", "dm_host_neighbourhood",
+]
+
+
+def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
+    """Rebuild every layer under ``target`` in dependency order; report row counts.
+
+    Each layer is written (overwrite) and read back before the next layer is planned,
+    so every step starts from stored Parquet: lineage stays short, a lost executor
+    recomputes one layer at most, and a rerun after a stop rewrites the same tables.
+    Histories are merged, not rebuilt: the first run backfills them, later runs merge
+    the current dimension rows by the timestamp rule into a new version, which leaves
+    them unchanged when the input is unchanged.
+    """
+    from lodgeflow.operators.quality import check_summary
+    from lodgeflow.plans.audits import SILVER_CHECKS
+    from lodgeflow.sources.versioned import VersionedTable
+
+    spark = wh.spark
+    target = target.rstrip("/")
+    counts: dict[str, int] = {}
+
+    def store(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
+        writer = df.write.mode("overwrite")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.parquet(f"{target}/{name}")
+        stored = spark.read.parquet(f"{target}/{name}")
+        counts[name] = stored.count()
+        return stored.select(*df.columns)
+
+    b_listings = store("bronze_listings", bronze.bronze_listings(wh.current))
+    suburbs = store("bronze_lga_suburb", bronze.bronze_lga_suburb(wh.suburbs)).drop("suburb_sk")
+    g01 = store("bronze_census_g01", bronze.bronze_copy(wh.census_g01))
+    g02 = store("bronze_census_g02", bronze.bronze_copy(wh.census_g02))
+    codes = store("bronze_lga_codes", bronze.bronze_copy(wh.codes))
+
+    clean = store("listings_clean", silver.listings_clean(b_listings.drop("listing_sk"), wh.as_of))
+    dims = {
+        "dim_hosts": store("dim_hosts", silver.dim_hosts(clean)),
+        "dim_location": store("dim_location", silver.dim_location(clean, suburbs, codes)),
+        "dim_property": store("dim_property", silver.dim_property(clean)),
+        "dim_roomtype": store("dim_roomtype", silver.dim_roomtype(clean)),
+    }
+    failing = [(m, c, k) for m, c, k in SILVER_CHECKS
+               if check_summary(dims.get(m, clean), m, c, k).first()["failures"] > 0]
+    if failing:
+        print(f"silver checks failing: {failing}")
+    fact = store("fact_listings_monthly", silver.fact_listings_monthly(clean), "month_start")
+
+    backfills = {
+        "snapshot_host": (lambda: snapshots.host_history(clean),
+                          lambda h: snapshots.merge_hosts(h, dims["dim_hosts"])),
+        "snapshot_location": (lambda: snapshots.location_history(clean, suburbs, codes),
+                              lambda h: snapshots.merge_locations(h, dims["dim_location"])),
+        "snapshot_property": (lambda: snapshots.property_history(clean),
+                              lambda h: snapshots.merge_types(h, dims["dim_property"], "property_type")),
+        "snapshot_roomtype": (lambda: snapshots.roomtype_history(clean),
+                              lambda h: snapshots.merge_types(h, dims["dim_roomtype"], "room_type")),
+    }
+    histories = {}
+    for name, (backfill, merge) in backfills.items():
+        table = VersionedTable(spark, f"{target}/history/{name}")
+        current = table.read()
+        table.commit(backfill() if current is None else merge(current))
+        histories[name] = table.read()
+        counts[name] = histories[name].count()
+
+    hosts = store("dim_host_scd", gold.dim_host_scd(histories["snapshot_host"]))
+    locations = store("dim_location_scd", gold.dim_location_scd(histories["snapshot_location"]))
+    properties = store("dim_property_scd", gold.dim_property_scd(histories["snapshot_property"]))
+    rooms = store("dim_roomtype_scd", gold.dim_roomtype_scd(histories["snapshot_roomtype"]))
+    enriched = gold.fact_with_versions(fact, hosts, locations, properties, rooms, wh.latest_prior)
+    stored = store("fact_scd_enriched", enriched, "month_start")
+    counts.pop("fact_scd_enriched")
+    fact_scd = store("fact_listings_monthly_scd", gold.fact_listings_monthly_scd(stored), "month_start")
+    del fact_scd
+    for name, df in (("dm_listing_neighbourhood", marts.listing_neighbourhood_mart(stored)),
+                     ("dm_property_type", marts.property_type_mart(stored)),
+                     ("dm_host_neighbourhood", marts.host_neighbourhood_mart(stored))):
+        marts.publish(spark, store(name, df), name)
+    schema = "table_name string, row_count bigint"
+    return spark.createDataFrame([(n, counts[n]) for n in REFRESH_ORDER], schema)
