@@ -329,3 +329,150 @@ GROUP BY ALL"""
 HOST_AREA_KPIS_SQL = _with(*_GOLD, _fact_scd(True)) + _HOST_AREA.format(join="f.location_sk = l.location_sk")
 HOST_AREA_KPIS_EVERY_VERSION_SQL = _with(*_GOLD, _fact_scd(True)) + _HOST_AREA.format(
     join="lower(l.host_neighbourhood) = f.host_neighbourhood")
+
+
+def _kpi_cte(name: str, keys: str, stays_all: bool) -> str:
+    body = _kpis(keys, stays_all, None)
+    head, final = body.split("\nSELECT ", 1)
+    head = (head.replace("flagged AS", f"flagged_{name} AS").replace("FROM flagged", f"FROM flagged_{name}")
+            .replace("agg AS", f"agg_{name} AS"))
+    final = final.replace("FROM agg WINDOW", f"FROM agg_{name} WINDOW")
+    return f"{head.strip()},\n{name} AS (SELECT {final})"
+
+
+NB_MART = _kpi_cte("nb_mart", "listing_neighbourhood", False)
+HOST_MART = "host_mart AS (" + _HOST_AREA.format(join="f.location_sk = l.location_sk") + ")"
+
+# Census figures by code without its L, G, A prefix.
+CENSUS = """
+g01 AS (SELECT regexp_replace("LGA_CODE_2016", '^[LGA]+', '') AS code, * FROM census_g01),
+g02 AS (SELECT regexp_replace("LGA_CODE_2016", '^[LGA]+', '') AS code, * FROM census_g02)"""
+
+WINDOW_START, WINDOW_END = "DATE '2020-05-01'", "DATE '2021-04-30'"
+
+
+def _top_bottom(rank_nulls: bool) -> str:
+    where = "" if rank_nulls else "WHERE avg_rev IS NOT NULL"
+    return f"""
+areas AS (
+  SELECT host_neighbourhood_lga AS lga_name, avg(avg_est_revenue_active::DOUBLE) AS avg_rev,
+         {_round_mean('avg_est_revenue_active', 2)}::DECIMAL(20,2) AS avg_rev_r
+  FROM host_mart WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END} GROUP BY 1
+),
+ranked AS (
+  SELECT *, rank() OVER (ORDER BY avg_rev DESC NULLS FIRST) AS rd, rank() OVER (ORDER BY avg_rev ASC NULLS LAST) AS ra
+  FROM areas {where}
+),
+picked AS (
+  SELECT CASE WHEN rd <= 3 THEN 'Top 3' WHEN ra <= 3 THEN 'Bottom 3' END AS performance_group, lga_name, avg_rev_r
+  FROM ranked WHERE rd <= 3 OR ra <= 3
+)
+SELECT p.performance_group, p.lga_name, c.lga_code, p.avg_rev_r AS avg_revenue_per_active,
+       round(g02."Median_age_persons", 1)::DECIMAL(10,1) AS median_age,
+       round(g01."Age_25_34_yr_P", 1)::DECIMAL(20,1) AS age_25_34,
+       round(g02."Average_household_size", 2)::DECIMAL(10,2) AS avg_household_size
+FROM picked p LEFT JOIN code c ON lower(c.lga_name) = lower(p.lga_name)
+LEFT JOIN g01 ON g01.code = c.lga_code LEFT JOIN g02 ON g02.code = c.lga_code"""
+
+
+_MARTS = (*_GOLD, _fact_scd(True), NB_MART, HOST_MART)
+
+TOP_BOTTOM_AREAS_SQL = _with(*_MARTS, CENSUS, _top_bottom(False)[1:].split("\nSELECT ")[0]) + \
+    "\nSELECT " + _top_bottom(False).split("\nSELECT ", 1)[1]
+TOP_BOTTOM_AREAS_NULLS_RANKED_SQL = _with(*_MARTS, CENSUS, _top_bottom(True)[1:].split("\nSELECT ")[0]) + \
+    "\nSELECT " + _top_bottom(True).split("\nSELECT ", 1)[1]
+
+_POINTS = """
+nb_rev AS (SELECT listing_neighbourhood, avg(avg_est_revenue_active::DOUBLE) AS avg_rev_active FROM nb_mart GROUP BY 1),
+points AS (
+  SELECT DISTINCT r.listing_neighbourhood, c.lga_code, g02."Median_age_persons"::DECIMAL(18,4) AS median_age, r.avg_rev_active
+  FROM nb_rev r
+  JOIN (SELECT DISTINCT lower("SUBURB_NAME") AS s, upper("LGA_NAME") AS a FROM lga_suburbs WHERE "SUBURB_NAME" IS NOT NULL) sb
+    ON lower(r.listing_neighbourhood) = sb.s
+  JOIN (SELECT DISTINCT upper(lga_name) AS a, lga_code FROM code) c ON c.a = sb.a
+  JOIN g02 ON g02.code = c.lga_code
+  WHERE g02."Median_age_persons" IS NOT NULL AND r.avg_rev_active IS NOT NULL
+)"""
+
+AGE_REVENUE_POINTS_SQL = _with(*_MARTS, CENSUS, _POINTS[1:]) + " SELECT * FROM points"
+AGE_REVENUE_LINE_SQL = _with(*_MARTS, CENSUS, _POINTS[1:]) + """
+SELECT count(*) AS n_points,
+       CASE WHEN var_pop(median_age::DOUBLE) > 0 AND var_pop(avg_rev_active) > 0 THEN corr(avg_rev_active, median_age::DOUBLE) END AS correlation,
+       CASE WHEN var_pop(median_age::DOUBLE) > 0 THEN regr_slope(avg_rev_active, median_age::DOUBLE) END AS slope,
+       CASE WHEN var_pop(median_age::DOUBLE) > 0 THEN regr_intercept(avg_rev_active, median_age::DOUBLE) END AS intercept
+FROM points"""
+
+BEST_LISTING_TYPE_SQL = _with(*_MARTS) + f""",
+top5 AS (
+  SELECT listing_neighbourhood FROM (
+    SELECT listing_neighbourhood, avg(avg_est_revenue_active::DOUBLE) AS r FROM nb_mart GROUP BY 1)
+  WHERE r IS NOT NULL ORDER BY r DESC, listing_neighbourhood ASC LIMIT 5
+),
+g AS (
+  SELECT upper(f.listing_neighbourhood) AS listing_neighbourhood, f.property_type, f.room_type, f.accommodates,
+         avg(f.stays_in_month::DOUBLE) FILTER (WHERE f.has_availability) AS s,
+         avg((f.price * f.stays_in_month)::DOUBLE) FILTER (WHERE f.has_availability) AS r,
+         (sum(f.stays_in_month) FILTER (WHERE f.has_availability))::HUGEINT AS s_num,
+         count(f.stays_in_month) FILTER (WHERE f.has_availability) AS s_den,
+         {_round_mean('f.price * f.stays_in_month', 2, ' FILTER (WHERE f.has_availability)')} AS r_round
+  FROM fact_scd f
+  WHERE f.month_start BETWEEN {WINDOW_START} AND {WINDOW_END}
+    AND upper(f.listing_neighbourhood) IN (SELECT upper(listing_neighbourhood) FROM top5)
+  GROUP BY ALL
+),
+rk AS (SELECT *, rank() OVER (PARTITION BY listing_neighbourhood ORDER BY s DESC NULLS LAST, r DESC NULLS LAST) AS k
+       FROM g WHERE s IS NOT NULL)
+SELECT listing_neighbourhood, property_type, room_type, accommodates,
+       (sign(s_num) * ((2 * abs(s_num) * 100 + s_den) // (2 * s_den)) / 100)::DECIMAL(10,2) AS avg_stays_active,
+       r_round::DECIMAL(20,2) AS avg_revenue_active
+FROM rk WHERE k = 1"""
+
+MULTI_LISTING_HOSTS_SQL = _with(*_BASE, MONTHLY_FACT) + """
+SELECT host_id, count(DISTINCT listing_id) AS n_listings, count(DISTINCT upper(listing_neighbourhood)) AS n_lgas
+FROM fact WHERE host_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT listing_id) >= 2"""
+
+HOST_CONCENTRATION_SQL = "WITH m AS (" + MULTI_LISTING_HOSTS_SQL + """)
+SELECT count(*) FILTER (WHERE n_lgas = 1) AS hosts_single_lga, count(*) FILTER (WHERE n_lgas <> 1) AS hosts_multiple_lga FROM m"""
+
+SINGLE_LISTING_HOSTS_SQL = _with(*_BASE, MONTHLY_FACT) + f"""
+SELECT count(*) AS single_listing_hosts FROM (
+  SELECT host_id FROM fact WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END} AND host_id IS NOT NULL
+  GROUP BY 1 HAVING count(DISTINCT listing_id) = 1)"""
+
+
+def _mortgage(per_area: bool) -> str:
+    if per_area:
+        hosts = "p.n = 1"
+    else:
+        hosts = f"""p.host_id IN (SELECT host_id FROM fact WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END}
+                   AND host_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT listing_id) = 1)"""
+    return _with(*_BASE, MONTHLY_FACT, LOCATION_MATCHES, CENSUS) + f""",
+p AS (
+  SELECT host_id, upper(listing_neighbourhood) AS area, sum(est_revenue) AS rev, count(DISTINCT listing_id) AS n
+  FROM fact WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END} AND host_id IS NOT NULL GROUP BY 1, 2
+),
+j AS (
+  SELECT p.host_id, p.area, p.rev, 12 * g02."Median_mortgage_repay_monthly" AS annual
+  FROM p JOIN (SELECT DISTINCT upper(lga_name) AS a, lga_code FROM code) c ON c.a = p.area
+  JOIN g02 ON g02.code = c.lga_code
+  WHERE {hosts} AND g02."Median_mortgage_repay_monthly" IS NOT NULL
+)
+SELECT area AS lga_name, count(DISTINCT host_id) AS total_hosts,
+       count(DISTINCT host_id) FILTER (WHERE rev >= annual) AS hosts_covering_mortgage,
+       round(100 * (count(DISTINCT host_id) FILTER (WHERE rev >= annual))::DECIMAL(38,10) / count(DISTINCT host_id), 2)::DECIMAL(5,2)
+         AS pct_hosts_covering,
+       {_round_mean('rev', 0)}::DECIMAL(20,0) AS avg_host_revenue,
+       round(avg(annual))::DECIMAL(20,0) AS avg_annual_mortgage
+FROM j GROUP BY 1"""
+
+
+MORTGAGE_COVERAGE_SQL = _mortgage(False)
+MORTGAGE_COVERAGE_PER_AREA_SQL = _mortgage(True)
+
+CENSUS_PROFILE_SQL = _with(CENSUS[1:]) + """,
+lk AS (SELECT DISTINCT "LGA_CODE" AS lga_code, "LGA_NAME" AS lga_name FROM lga_codes)
+SELECT lk.lga_code, lk.lga_name, g01."Tot_P_P"::DECIMAL(18,4) AS total_persons,
+       g01."Age_25_34_yr_P"::DECIMAL(18,4) AS age_25_34, g02."Median_age_persons"::DECIMAL(18,4) AS median_age,
+       g02."Average_household_size"::DECIMAL(18,4) AS avg_household_size,
+       g02."Median_mortgage_repay_monthly"::DECIMAL(18,4) AS median_mortgage_monthly
+FROM lk LEFT JOIN g01 ON g01.code = lk.lga_code LEFT JOIN g02 ON g02.code = lk.lga_code"""
