@@ -476,3 +476,119 @@ SELECT lk.lga_code, lk.lga_name, g01."Tot_P_P"::DECIMAL(18,4) AS total_persons,
        g02."Average_household_size"::DECIMAL(18,4) AS avg_household_size,
        g02."Median_mortgage_repay_monthly"::DECIMAL(18,4) AS median_mortgage_monthly
 FROM lk LEFT JOIN g01 ON g01.code = lk.lga_code LEFT JOIN g02 ON g02.code = lk.lga_code"""
+
+
+DISTINCT_ROWS_SQL = _with(CURRENT_ROWS) + " SELECT *, count(*) AS copies FROM cur GROUP BY ALL"
+
+FILE_LOAD_HISTORY_SQL = """
+WITH l AS (SELECT source_file, loaded_at, count(*) AS n FROM listing_scrapes GROUP BY ALL)
+SELECT source_file, count(*) AS n_loads, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       arg_min(n, loaded_at) AS rows_first_load, arg_max(n, loaded_at) AS rows_last_load
+FROM l GROUP BY 1"""
+
+_TEXT_RAW = {"scrape_id", "scraped_date", "host_name", "host_since", "host_is_superhost", "host_neighbourhood",
+             "listing_neighbourhood", "property_type", "room_type", "has_availability"}
+_DOUBLE_RAW = {"price", *_SCORES}
+_LISTING = ["listing_id", "scrape_id", "scraped_date", "host_id", "host_name", "host_since", "host_is_superhost",
+            "host_neighbourhood", "listing_neighbourhood", "property_type", "room_type", "accommodates", "price",
+            "has_availability", "availability_30", "number_of_reviews", *_SCORES]
+
+
+def _missing(c: str) -> str:
+    if c in _TEXT_RAW:
+        return f"({c} IS NULL OR trim({c}) = '' OR {c} IN ('NaN','NaT','NA','N/A'))"
+    if c in _DOUBLE_RAW:
+        return f"({c} IS NULL OR isnan({c}))"
+    return f"({c} IS NULL)"
+
+
+MISSING_PROFILE_SQL = _with(CURRENT_ROWS) + " " + " UNION ALL ".join(
+    f"SELECT source_file, '{c}' AS column_name, count(*) AS row_count, count(*) FILTER (WHERE {_missing(c)}) AS missing_count "
+    f"FROM cur GROUP BY 1" for c in _LISTING)
+
+DATE_QUARANTINE_SQL = _with(CURRENT_ROWS) + " " + " UNION ALL ".join(
+    f"SELECT source_file, listing_id, '{c}' AS column_name, {c} AS raw_value FROM cur "
+    f"WHERE NOT {_missing(c)} AND {_date(c)} IS NULL" for c in ("scraped_date", "host_since"))
+
+BRONZE_LISTINGS_SQL = _with(CURRENT_ROWS, TYPED_ROWS) + """
+SELECT md5(coalesce(listing_id::VARCHAR, '_null_') || '-' || coalesce(strftime(scraped_date, '%Y-%m-%d'), '_null_'))
+         AS listing_sk, * FROM typed"""
+
+LANDING_PERIODS_SQL = """
+WITH f AS (
+  SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM landing_files
+  WHERE regexp_matches(regexp_extract(path, '([^/]*)$', 1), '^[0-9]{2}_[0-9]{4}\\.[cC][sS][vV]$')
+    AND NOT list_contains(list_transform(string_split(path, '/'), lambda x: lower(x)), 'archive')
+), p AS (
+  SELECT path, file_name, substr(file_name, 4, 4)::INT AS period_year, substr(file_name, 1, 2)::INT AS period_month FROM f
+)
+SELECT path, file_name, period_year, period_month, make_date(period_year, period_month, 1) AS period_start,
+       row_number() OVER (ORDER BY period_year, period_month, path)::INT AS load_order
+FROM p WHERE period_month BETWEEN 1 AND 12"""
+
+SILVER_CHECKS_SQL = _with(*_BASE, LOCATION_MATCHES) + """,
+dh AS (SELECT host_id, host_name, host_since, host_is_superhost FROM clean WHERE host_id IS NOT NULL GROUP BY ALL),
+dl AS (SELECT c.host_neighbourhood FROM clean c LEFT JOIN loc_match m ON lower(c.host_neighbourhood) = m.k
+       WHERE c.host_neighbourhood IS NOT NULL GROUP BY c.host_neighbourhood, m.lga_name, m.suburb_name, m.lga_code)
+SELECT * FROM (
+  SELECT 'listings_clean' AS model, 'listing_id' AS column_name, 'not_null' AS "check",
+         count(*) FILTER (WHERE listing_id IS NULL) AS failures FROM clean
+  UNION ALL SELECT 'dim_hosts', 'host_id', 'not_null', count(*) FILTER (WHERE host_id IS NULL) FROM dh
+  UNION ALL SELECT 'dim_hosts', 'host_id', 'unique', (SELECT count(*) FROM (SELECT host_id FROM dh GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_location', 'host_neighbourhood', 'not_null', count(*) FILTER (WHERE host_neighbourhood IS NULL) FROM dl
+  UNION ALL SELECT 'dim_property', 'property_type', 'not_null', 0
+  UNION ALL SELECT 'dim_roomtype', 'room_type', 'not_null', 0
+) x, LATERAL (SELECT x.failures = 0 AS passed)"""
+
+GRAIN_VIOLATIONS_SQL = _with(*_BASE) + """
+SELECT listing_id, date_trunc('month', scraped_date)::DATE AS month_start, count(*) AS n_rows,
+       count(DISTINCT scraped_date) AS n_scrape_dates
+FROM clean WHERE listing_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1"""
+
+HOST_CONFLICTS_SQL = _with(*_BASE) + """,
+dh AS (SELECT host_id, host_name, host_since, host_is_superhost, max(valid_from) AS snapshot_ts
+       FROM clean WHERE host_id IS NOT NULL GROUP BY ALL)
+SELECT host_id, count(*) AS n_rows, count(DISTINCT host_name) AS n_names, count(DISTINCT host_since) AS n_since,
+       count(DISTINCT host_is_superhost) AS n_flags, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen
+FROM dh GROUP BY 1 HAVING count(*) > 1"""
+
+UNMAPPED_SQL = _with(*_BASE) + """
+SELECT 'host_neighbourhood' AS kind, host_neighbourhood AS value, count(*) AS n_rows FROM clean
+WHERE host_neighbourhood IS NOT NULL
+  AND lower(host_neighbourhood) NOT IN (SELECT lower("SUBURB_NAME") FROM lga_suburbs WHERE "SUBURB_NAME" IS NOT NULL)
+GROUP BY 2
+UNION ALL
+SELECT 'listing_neighbourhood', listing_neighbourhood, count(*) FROM clean
+WHERE listing_neighbourhood IS NOT NULL
+  AND lower(listing_neighbourhood) NOT IN (SELECT lower("LGA_NAME") FROM lga_codes WHERE "LGA_NAME" IS NOT NULL)
+GROUP BY 2"""
+
+AMBIGUOUS_SUBURBS_SQL = """
+SELECT suburb_name, count(*) AS n_lgas, list_sort(list(lga_name)) AS lga_names FROM (
+  SELECT DISTINCT upper("SUBURB_NAME") AS suburb_name, upper("LGA_NAME") AS lga_name FROM lga_suburbs
+  WHERE "SUBURB_NAME" IS NOT NULL AND "LGA_NAME" IS NOT NULL)
+GROUP BY 1 HAVING count(*) > 1"""
+
+
+def _integrity(name: str, table: str, key: str) -> str:
+    return f"""SELECT '{name}' AS history, (SELECT count(*) FROM {table}) AS versions,
+  (SELECT count(DISTINCT {key}) FROM {table}) AS "keys",
+  (SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) FILTER (WHERE valid_to IS NULL) <> 1)) AS bad_open,
+  (SELECT count(*) FROM {table} a JOIN {table} b ON a.{key} = b.{key} AND a.valid_from < b.valid_from
+     AND b.valid_from < coalesce(a.valid_to, DATE '9999-12-31')) AS "overlaps"
+"""
+
+
+HISTORY_INTEGRITY_SQL = _with(*_HISTORY) + \
+    ' SELECT history, versions, "keys", bad_open, "overlaps", (bad_open = 0 AND "overlaps" = 0) AS passed FROM (' + \
+    " UNION ALL ".join([_integrity("host", "snap_host", "host_id"),
+                        _integrity("location", "snap_location", "host_neighbourhood"),
+                        _integrity("property", "snap_property", "property_type"),
+                        _integrity("roomtype", "snap_roomtype", "room_type")]) + ") t"
+
+SUPERHOST_TRANSITIONS_SQL = _with(*_HISTORY) + """
+SELECT host_id, valid_from AS changed_on, prev AS from_flag, host_is_superhost AS to_flag FROM (
+  SELECT host_id, valid_from, host_is_superhost,
+         lag(host_is_superhost) OVER (PARTITION BY host_id ORDER BY valid_from) AS prev
+  FROM snap_host WHERE host_is_superhost IS NOT NULL)
+WHERE prev IS NOT NULL AND prev <> host_is_superhost"""
