@@ -592,3 +592,145 @@ SELECT host_id, valid_from AS changed_on, prev AS from_flag, host_is_superhost A
          lag(host_is_superhost) OVER (PARTITION BY host_id ORDER BY valid_from) AS prev
   FROM snap_host WHERE host_is_superhost IS NOT NULL)
 WHERE prev IS NOT NULL AND prev <> host_is_superhost"""
+
+
+_FACT = (*_BASE, MONTHLY_FACT)
+
+OCCUPANCY_SQL = _with(*_FACT) + """
+SELECT listing_neighbourhood, month_start, count(*) FILTER (WHERE has_availability) AS active_rows,
+       (sum(stays_in_month) FILTER (WHERE has_availability))::BIGINT AS booked_nights,
+       CASE WHEN count(*) FILTER (WHERE has_availability) > 0
+            THEN (sum(stays_in_month) FILTER (WHERE has_availability)) / (30.0 * count(*) FILTER (WHERE has_availability)) END
+         AS occupancy_rate
+FROM fact GROUP BY ALL"""
+
+PRICE_CHANGES_SQL = _with(*_BASE) + """,
+m AS (
+  SELECT listing_id, date_trunc('month', scraped_date)::DATE AS month_start,
+         arg_max(price, (scraped_date, price)) AS price
+  FROM clean WHERE listing_id IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2
+),
+l AS (SELECT *, lag(month_start) OVER w AS prev_month_start, lag(price) OVER w AS prev_price
+      FROM m WINDOW w AS (PARTITION BY listing_id ORDER BY month_start))
+SELECT listing_id, month_start, prev_month_start, prev_price, price,
+       CASE WHEN prev_price <> 0 THEN round(100 * (price - prev_price)::DECIMAL(38,10) / prev_price, 2) END::DECIMAL(12,2)
+         AS pct_change
+FROM l WHERE prev_price IS NOT NULL AND price <> prev_price"""
+
+CHURN_SQL = _with(*_FACT) + """,
+span AS (SELECT listing_id, min(month_start) AS f, max(month_start) AS l FROM fact WHERE listing_id IS NOT NULL GROUP BY 1),
+seen AS (SELECT DISTINCT listing_id, listing_neighbourhood, month_start FROM fact WHERE listing_id IS NOT NULL)
+SELECT s.listing_neighbourhood, s.month_start, count(*) AS listings,
+       count(*) FILTER (WHERE s.month_start = p.f) AS new_listings, count(*) FILTER (WHERE s.month_start = p.l) AS last_listings
+FROM seen s JOIN span p USING (listing_id) GROUP BY ALL"""
+
+HOST_PORTFOLIO_SQL = _with(*_FACT) + """
+SELECT host_id, month_start, count(DISTINCT listing_id) AS n_listings,
+       count(DISTINCT listing_id) FILTER (WHERE has_availability) AS n_active,
+       count(DISTINCT upper(listing_neighbourhood)) AS n_areas, sum(est_revenue)::DECIMAL(28,2) AS revenue
+FROM fact WHERE host_id IS NOT NULL GROUP BY ALL"""
+
+REVENUE_PER_RESIDENT_SQL = _with(*_FACT, LOCATION_MATCHES, CENSUS) + f""",
+a AS (
+  SELECT upper(listing_neighbourhood) AS lga_name, count(DISTINCT listing_id) AS listings,
+         sum(est_revenue)::DECIMAL(28,2) AS revenue
+  FROM fact WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END} GROUP BY 1
+)
+SELECT a.lga_name, c.lga_code, a.listings, a.revenue, g01."Tot_P_P"::BIGINT AS residents,
+       CASE WHEN g01."Tot_P_P" <> 0 THEN a.revenue::DOUBLE / g01."Tot_P_P" END AS revenue_per_resident
+FROM a JOIN (SELECT DISTINCT upper(lga_name) AS u, lga_code FROM code) c ON c.u = a.lga_name
+LEFT JOIN g01 ON g01.code = c.lga_code"""
+
+TENURE_COHORTS_SQL = _with(*_BASE) + """,
+r AS (SELECT host_id, has_availability, price, year(host_since)::INT AS cohort_year,
+             date_trunc('month', scraped_date)::DATE AS month_start,
+             CASE WHEN has_availability THEN TRY_CAST(price * (30 - coalesce(availability_30, 0)) AS DECIMAL(18,2))
+                  ELSE 0 END AS rev
+      FROM clean)
+SELECT cohort_year, month_start, count(DISTINCT host_id) AS hosts, count(*) FILTER (WHERE has_availability) AS active_rows,
+       """ + _round_mean("rev", 2, " FILTER (WHERE has_availability AND price IS NOT NULL)") + """::DECIMAL(20,2)
+         AS avg_revenue_active
+FROM r GROUP BY ALL"""
+
+ROOM_MIX_SQL = _with(*_GOLD, _fact_scd(True)) + """
+SELECT area, month_start, room_type, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY area, month_start) AS share FROM (
+  SELECT upper(listing_neighbourhood) AS area, month_start, room_type, count(*) AS n_rows FROM fact_scd GROUP BY ALL)"""
+
+REVIEW_SUBSCORES_SQL = _with(*_BASE) + f"""
+SELECT lower(trim(property_type)) AS property_type, count(*) AS n_rows,
+       {_round_mean('review_scores_rating', 2)}::DECIMAL(5,2) AS avg_rating,
+       {_round_mean('review_scores_accuracy', 2)}::DECIMAL(5,2) AS avg_accuracy,
+       {_round_mean('review_scores_cleanliness', 2)}::DECIMAL(5,2) AS avg_cleanliness,
+       {_round_mean('review_scores_checkin', 2)}::DECIMAL(5,2) AS avg_checkin,
+       {_round_mean('review_scores_communication', 2)}::DECIMAL(5,2) AS avg_communication,
+       {_round_mean('review_scores_value', 2)}::DECIMAL(5,2) AS avg_value
+FROM clean WHERE has_availability
+  AND date_trunc('month', scraped_date)::DATE BETWEEN {WINDOW_START} AND {WINDOW_END}
+GROUP BY 1"""
+
+TOP_HOSTS_SQL = _with(*_FACT) + f"""
+SELECT row_number() OVER (ORDER BY revenue DESC, host_id ASC)::INT AS position, host_id, revenue, n_listings FROM (
+  SELECT host_id, sum(est_revenue)::DECIMAL(28,2) AS revenue, count(DISTINCT listing_id) AS n_listings
+  FROM fact WHERE month_start BETWEEN {WINDOW_START} AND {WINDOW_END} AND host_id IS NOT NULL
+  GROUP BY 1 HAVING sum(est_revenue) IS NOT NULL)
+ORDER BY revenue DESC, host_id ASC LIMIT 10"""
+
+TRAILING_REVENUE_SQL = _with(*_FACT) + """,
+m AS (SELECT upper(listing_neighbourhood) AS area, month_start, sum(est_revenue)::DECIMAL(28,2) AS revenue_month
+      FROM fact GROUP BY ALL)
+SELECT a.area, a.month_start, a.revenue_month, sum(b.revenue_month)::DECIMAL(28,2) AS revenue_12m, count(*)::INT AS months_12m
+FROM m a JOIN m b ON a.area IS NOT DISTINCT FROM b.area
+  AND b.month_start BETWEEN a.month_start - INTERVAL 11 MONTH AND a.month_start
+GROUP BY 1, 2, 3"""
+
+STREAM_KPIS_SQL = _with(*_FACT) + """
+SELECT listing_neighbourhood, month_start, count(*) AS total_listings,
+       count(*) FILTER (WHERE has_availability) AS active_listings,
+       coalesce(sum(stays_in_month) FILTER (WHERE has_availability), 0)::BIGINT AS total_stays,
+       sum(est_revenue)::DECIMAL(28,2) AS revenue
+FROM fact GROUP BY ALL"""
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM listing_scrapes"
+
+LATE_ROWS_SQL = f"""
+WITH p AS (
+  SELECT source_file, loaded_at, {_date('scraped_date')} AS d,
+         regexp_extract(source_file, '([0-9]{{2}})_([0-9]{{4}})\\.[cC][sS][vV]$', 1) AS m,
+         regexp_extract(source_file, '([0-9]{{2}})_([0-9]{{4}})\\.[cC][sS][vV]$', 2) AS y
+  FROM listing_scrapes
+)
+SELECT source_file, loaded_at, count(*) AS n_rows,
+       count(*) FILTER (WHERE d < CASE WHEN m <> '' THEN make_date(y::INT, m::INT, 1) END) AS late_rows,
+       count(*) FILTER (WHERE d IS NULL) AS unparsed_rows
+FROM p GROUP BY ALL"""
+
+_EXPECTED = ", ".join(f"'{c}'" for c in _LISTING)
+
+HEADER_MAPPING_SQL = "WITH periods AS (" + LANDING_PERIODS_SQL + "),\n" + f"""h AS (
+  SELECT lf.path, unnest(string_split(lf.header, ',')) AS raw_header,
+         generate_subscripts(string_split(lf.header, ','), 1) AS position
+  FROM landing_files lf JOIN periods USING (path)
+),
+hn AS (SELECT *, lower(trim(raw_header)) AS norm FROM h),
+files AS (SELECT DISTINCT path FROM periods),
+cols AS (SELECT unnest([{_EXPECTED}]) AS column_name),
+direct AS (SELECT path, norm, min(position) AS position FROM hn GROUP BY 1, 2),
+has_canon AS (SELECT path, bool_or(norm = 'listing_neighbourhood') AS c FROM hn GROUP BY 1),
+dropped AS (
+  SELECT hn.path, count(*) FILTER (WHERE NOT (norm IN ({_EXPECTED}) OR (norm = 'neighbourhood_cleansed' AND NOT hc.c)))::INT AS n
+  FROM hn JOIN has_canon hc USING (path) GROUP BY 1
+),
+m AS (
+  SELECT f.path, c.column_name,
+         coalesce(d.position, CASE WHEN c.column_name = 'listing_neighbourhood' THEN a.position END) AS position,
+         CASE WHEN d.position IS NOT NULL THEN 'matched'
+              WHEN c.column_name = 'listing_neighbourhood' AND a.position IS NOT NULL THEN 'renamed'
+              ELSE 'missing' END AS status
+  FROM files f CROSS JOIN cols c
+  LEFT JOIN direct d ON d.path = f.path AND d.norm = c.column_name
+  LEFT JOIN direct a ON a.path = f.path AND a.norm = 'neighbourhood_cleansed'
+)
+SELECT m.path, m.column_name, hn.raw_header AS source_header, m.position::INT AS position, m.status,
+       coalesce(dr.n, 0) AS n_dropped
+FROM m LEFT JOIN hn ON hn.path = m.path AND hn.position = m.position
+LEFT JOIN dropped dr ON dr.path = m.path"""
