@@ -15,13 +15,17 @@ from lodgeflow.session import ship_by_value
 ship_by_value(sys.modules[__name__])
 
 
-def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of non-NULL ``col`` per group (``rsd`` relative error).
+def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, lg_k: int = 14) -> DataFrame:
+    """Distinct count of non-NULL ``col`` per group from an HLL sketch with 2^lg_k slots.
 
-    Sketches merge map-side, so the shuffle carries one fixed-size sketch per group and
+    The sketch keeps exact 32-bit coupons while a group is small, so small groups are
+    counted almost exactly, and switches to fixed-size registers for large ones
+    (relative standard error about 1.04 / 2^(lg_k/2), under 1% at the default).
+    Sketches merge map-side, so the shuffle carries one bounded sketch per group and
     task whatever the group's size.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).alias("approx"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    return df.groupBy(*keys).agg(F.coalesce(est, F.lit(0)).cast("bigint").alias("approx"))
 
 
 def approx_median(df: DataFrame, keys: Sequence[str], col: str, accuracy: int = 10000) -> DataFrame:
