@@ -15,8 +15,9 @@ from lodgeflow.functions.schemas import MONEY, OPEN_END
 # Spellings that mean "no value" in exported listing text.
 MISSING_TOKENS = ["NaN", "NaT", "NA", "N/A"]
 
-# Date layouts of listing files, tried in this order: ISO first, then day first.
-DATE_FORMATS = ["yyyy-MM-dd", "d/M/yyyy"]
+# Date layouts of listing files, tried in this order: ISO first, then day first; each
+# with the text shape it accepts.
+DATE_FORMATS = [("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"), ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$")]
 
 # Text that reads as a true or false flag, compared after trimming and lower-casing.
 TRUE_WORDS = ["t", "true"]
@@ -43,9 +44,17 @@ def clean_text(c: str | Column) -> Column:
 
 
 def parse_date(c: str | Column) -> Column:
-    """Mixed date text to a date: ISO, else day first; impossible dates become NULL."""
+    """Mixed date text to a date: ISO, else day first; impossible dates become NULL.
+
+    A cheap shape test picks the layout first, so the date parser only sees text of
+    its own layout and rarely has to reject a value.
+    """
     t = F.trim(_col(c))
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in DATE_FORMATS])
+    parsed = None
+    for fmt, shape in DATE_FORMATS:
+        parsed = (F.when(t.rlike(shape), F.try_to_date(t, fmt)) if parsed is None
+                  else parsed.when(t.rlike(shape), F.try_to_date(t, fmt)))
+    return parsed
 
 
 def parse_flag(c: str | Column) -> Column:

@@ -21,6 +21,11 @@ def _wh(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
     return ListingWarehouse.from_folder(spark, folder, **kwargs)
 
 
+def _gold(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
+    """A warehouse that stages its clean rows once, for jobs reading them in many branches."""
+    return ListingWarehouse.from_folder(spark, folder, stage_clean=True, **kwargs)
+
+
 # Raw and bronze ---------------------------------------------------------------------
 
 def latest_file_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,79 +117,79 @@ def snapshot_roomtype(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_host_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_host_scd
+    return _gold(spark, folder).dim_host_scd
 
 
 def dim_location_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_location_scd
+    return _gold(spark, folder).dim_location_scd
 
 
 def dim_property_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_property_scd
+    return _gold(spark, folder).dim_property_scd
 
 
 def dim_roomtype_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_roomtype_scd
+    return _gold(spark, folder).dim_roomtype_scd
 
 
 def fact_listings_monthly_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fact_scd
+    return _gold(spark, folder).fact_scd
 
 
 def fact_listings_monthly_scd_oldest_prior(spark: SparkSession, folder: str) -> DataFrame:
     """The gold fact choosing, in a gap between versions, the oldest earlier version."""
-    return _wh(spark, folder, latest_prior=False).fact_scd
+    return _gold(spark, folder, latest_prior=False).fact_scd
 
 
 # Marts ------------------------------------------------------------------------------
 
 def dm_listing_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _wh(spark, folder).listing_neighbourhood_mart
+    mart = _gold(spark, folder).listing_neighbourhood_mart
     return marts.publish(spark, mart, "dm_listing_neighbourhood")
 
 
 def dm_listing_neighbourhood_whole_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The neighbourhood mart with whole-number active and superhost rates."""
-    return marts.listing_neighbourhood_mart(_wh(spark, folder).fact_enriched, literal=True)
+    return marts.listing_neighbourhood_mart(_gold(spark, folder).fact_enriched, literal=True)
 
 
 def dm_property_type(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _wh(spark, folder).property_type_mart
+    mart = _gold(spark, folder).property_type_mart
     return marts.publish(spark, mart, "dm_property_type")
 
 
 def dm_property_type_whole_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The property-type mart with whole-number active and superhost rates."""
-    return marts.property_type_mart(_wh(spark, folder).fact_enriched, literal=True)
+    return marts.property_type_mart(_gold(spark, folder).fact_enriched, literal=True)
 
 
 def dm_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _wh(spark, folder).host_neighbourhood_mart
+    mart = _gold(spark, folder).host_neighbourhood_mart
     return marts.publish(spark, mart, "dm_host_neighbourhood")
 
 
 def dm_host_neighbourhood_every_version(spark: SparkSession, folder: str) -> DataFrame:
     """The host-area mart joining every location version of a neighbourhood name."""
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return marts.host_neighbourhood_mart_every_version(wh.fact_scd, wh.dim_location_scd)
 
 
 # Analyses ---------------------------------------------------------------------------
 
 def lga_top_bottom_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01, wh.census_g02)
 
 
 def lga_top_bottom_demographics_nulls_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """Best and worst areas where areas without a revenue figure rank first from the top."""
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01,
                                                 wh.census_g02, rank_nulls=True)
 
 
 def age_revenue_points(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return analyses.age_revenue_points(wh.listing_neighbourhood_mart, wh.suburbs, wh.codes, wh.census_g02)
 
 
@@ -193,7 +198,7 @@ def age_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_listing_type(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return analyses.best_listing_type(wh.listing_neighbourhood_mart, wh.fact_scd)
 
 
@@ -228,7 +233,7 @@ def census_lga_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Audits -----------------------------------------------------------------------------
 
 def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.silver_quality_checks(_wh(spark, folder))
+    return audits.silver_quality_checks(_gold(spark, folder))
 
 
 def listing_month_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +254,7 @@ def ambiguous_suburbs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return audits.history_integrity_checks({
         "host": (wh.host_history, "host_id"),
         "location": (wh.location_history, "host_neighbourhood"),
@@ -294,7 +299,7 @@ def host_tenure_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def room_type_mix_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.room_type_mix_by_area(_wh(spark, folder).fact_scd)
+    return insights.room_type_mix_by_area(_gold(spark, folder).fact_scd)
 
 
 def review_subscores_by_property(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +344,7 @@ def host_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def area_revenue_census_model(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _gold(spark, folder)
     return models.area_revenue_census_model(spark, wh.host_neighbourhood_mart, wh.codes, wh.census_g02)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.functions import columns as C
+from lodgeflow.session import checkpoint_root, stage_table
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -106,27 +107,27 @@ def close_intervals(df: DataFrame, keys: str | Sequence[str], ts: str,
               .withColumn("valid_to", nxt if end is None else F.coalesce(nxt, end)))
 
 
-def point_in_time(fact: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,
-                  at: str, sk: str, carry: Sequence[str] = (), latest_prior: bool = True,
-                  prefix: str = "") -> DataFrame:
-    """Attach to every fact row the version of its key valid at ``fact[at]``.
+# Resolved probe tables up to this many rows are broadcast to the fact's tasks.
+PICK_BROADCAST_ROWS = 500_000
+
+
+def resolve_versions(fact: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,
+                     at: str, sk: str, carry: Sequence[str] = (), latest_prior: bool = True) -> DataFrame:
+    """For every distinct (key, at) of the fact, the version valid then.
 
     Preference: a version with ``valid_from <= at < valid_to`` (earliest start first);
     else one that started on or before ``at`` (the latest when ``latest_prior``, the
     oldest otherwise); else the earliest version; remaining ties to the smallest ``sk``.
-    Unknown or NULL keys get NULLs and the fact row is kept, so the row count is
-    preserved.
+    Returns ``_pk``, ``_pat``, ``sk`` and the ``carry`` columns; unknown keys are absent.
 
-    The choice is made once per distinct (key, at) probe rather than per fact row: keys
-    with many fact rows and few versions would otherwise be a skewed, multiplying join.
-    The probe result is a small aggregate, which adaptive execution broadcasts when its
-    measured size allows; large ones use a sort-merge join with skew splitting.
+    The choice is made once per distinct probe rather than per fact row: keys with many
+    fact rows and few versions would otherwise be a skewed, multiplying join. A key's
+    candidates are its versions only, so the work per key is probes times versions.
     """
     probes = (fact.select(fact_key.alias("_pk"), F.col(at).alias("_pat"))
               .where(F.col("_pk").isNotNull()).distinct())
     v = versions.select(version_key.alias("_pk"), F.col("valid_from").alias("_vf"),
-                        F.col("valid_to").alias("_vt"), F.col(sk).alias(f"{prefix}{sk}"),
-                        *[F.col(c).alias(f"{prefix}{c}") for c in carry])
+                        F.col("valid_to").alias("_vt"), F.col(sk), *[F.col(c) for c in carry])
     cand = probes.join(v, "_pk")
     vf, vt, at_c = F.unix_date("_vf"), F.unix_date("_vt"), F.unix_date("_pat")
     tier = (F.when(at_c.isNull(), F.lit(2))
@@ -134,9 +135,101 @@ def point_in_time(fact: DataFrame, versions: DataFrame, fact_key: Column, versio
             .when(vf <= at_c, F.lit(1))
             .otherwise(F.lit(2)))
     order = F.when(tier == 1, -vf if latest_prior else vf).otherwise(vf)
-    out_cols = [f"{prefix}{sk}", *[f"{prefix}{c}" for c in carry]]
-    pick = (cand.groupBy("_pk", "_pat")
+    out_cols = [sk, *carry]
+    return (cand.groupBy("_pk", "_pat")
             .agg(F.min(F.struct(tier.alias("_t"), order.alias("_o"), *[F.col(c) for c in out_cols])).alias("_p"))
             .select("_pk", "_pat", *[F.col(f"_p.{c}").alias(c) for c in out_cols]))
-    joined = fact.join(pick, (fact_key == F.col("_pk")) & F.col(at).eqNullSafe(F.col("_pat")), "left")
+
+
+def resolve_versions_sorted(fact: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,
+                            at: str, sk: str, carry: Sequence[str] = (), latest_prior: bool = True) -> DataFrame:
+    """:func:`resolve_versions` for histories whose versions of a key never overlap.
+
+    Probes and versions of a key are merged into one date-ordered stream; each probe
+    carries forward the last version started on or before it. That version contains
+    the probe when the probe falls before its end; otherwise it is the latest earlier
+    version, and the earliest version (also a window aggregate) covers probes before
+    every version and the oldest-prior choice. One sort per key replaces the pairing
+    of every probe with every version, so the work grows with probes plus versions.
+    """
+    probes = (fact.select(fact_key.alias("_pk"), F.col(at).alias("_pat"))
+              .where(F.col("_pk").isNotNull()).distinct())
+    payload = F.struct(F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
+                       F.col(sk).alias(sk), *[F.col(c).alias(c) for c in carry])
+    v = versions.select(version_key.alias("_pk"), F.col("valid_from").alias("_d"), F.lit(0).alias("_kind"),
+                        F.col(sk).alias("_sk"), payload.alias("_v"), F.lit(None).cast("date").alias("_pat"))
+    p = probes.select("_pk", F.col("_pat").alias("_d"), F.lit(1).alias("_kind"),
+                      F.lit(None).cast("string").alias("_sk"), F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
+                      "_pat")
+    events = v.unionByName(p)
+    running = (Window.partitionBy("_pk").orderBy(F.col("_d").asc_nulls_first(), "_kind", F.col("_sk").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy("_pk")
+    earliest = F.min(F.when(F.col("_kind") == 0, F.struct(F.col("_d"), F.col("_sk"), F.col("_v")))).over(whole)
+    marked = (events.withColumn("_prior", F.last("_v", ignorenulls=True).over(running))
+                    .withColumn("_first", earliest["_v"])
+                    .where((F.col("_kind") == 1) & F.col("_first").isNotNull()))
+    prior = F.col("_prior")
+    inside = prior.isNotNull() & F.col("_pat").isNotNull() & (F.col("_pat") < prior["_vt"])
+    chosen = (F.when(inside, prior)
+              .when(prior.isNotNull() & F.col("_pat").isNotNull(), prior if latest_prior else F.col("_first"))
+              .otherwise(F.col("_first")))
+    out_cols = [sk, *carry]
+    return marked.select("_pk", "_pat", *[chosen[c].alias(c) for c in out_cols])
+
+
+def attach_versions(fact: DataFrame, picks: DataFrame, fact_key: Column, at: str) -> DataFrame:
+    """Left-join resolved versions onto the fact by (key, at); every fact row is kept."""
+    joined = fact.join(picks, (fact_key == F.col("_pk")) & F.col(at).eqNullSafe(F.col("_pat")), "left")
     return joined.drop("_pk", "_pat")
+
+
+def point_in_time(fact: DataFrame, versions: DataFrame, fact_key: Column, version_key: Column,
+                  at: str, sk: str, carry: Sequence[str] = (), latest_prior: bool = True) -> DataFrame:
+    """Attach to every fact row the version of its key valid at ``fact[at]``.
+
+    See :func:`resolve_versions` for the choice. Unknown or NULL keys get NULLs and the
+    fact row is kept, so the row count is preserved. The resolved probes are a small
+    aggregate that adaptive execution broadcasts when its measured size allows.
+    """
+    picks = resolve_versions(fact, versions, fact_key, version_key, at, sk, carry, latest_prior)
+    return attach_versions(fact, picks, fact_key, at)
+
+
+def attach_many(fact: DataFrame, specs: Sequence[dict], at: str,
+                broadcast_rows: int = PICK_BROADCAST_ROWS) -> DataFrame:
+    """Resolve several dimensions at once and attach them to the fact.
+
+    ``specs`` hold ``versions``, ``fact_key``, ``version_key``, ``sk``, ``carry``,
+    ``latest_prior`` and ``non_overlapping`` (versions of a key never overlap, so the
+    sort-based resolution applies) per dimension. All resolved probe tables are computed in one job
+    and staged as one Parquet table in the shared checkpoint folder, then counted
+    per dimension: tables of at most ``broadcast_rows`` rows are broadcast, so those
+    joins run inside the fact's tasks without shuffling it; a larger one (a key that
+    grows with the data, such as hosts) joins by sort-merge with skew splitting.
+    """
+    checkpoint_root(fact.sparkSession)
+    extra = sorted({c for spec in specs for c in [spec["sk"], *spec.get("carry", ())]})
+    parts = []
+    for i, spec in enumerate(specs):
+        resolve = resolve_versions_sorted if spec.get("non_overlapping") else resolve_versions
+        picks = resolve(fact, spec["versions"], spec["fact_key"], spec["version_key"], at,
+                        spec["sk"], spec.get("carry", ()), spec.get("latest_prior", True))
+        row = [F.lit(i).alias("_dim"), F.col("_pk").cast("string").alias("_pk"), "_pat"]
+        row += [F.col(c).cast("string").alias(c) if c in picks.columns else F.lit(None).cast("string").alias(c)
+                for c in extra]
+        parts.append(picks.select(*row))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    saved = stage_table(union, "resolved-versions")
+    sizes = {r["_dim"]: r["n"] for r in saved.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
+    for i, spec in enumerate(specs):
+        types = dict(spec["types"])
+        cols = [spec["sk"], *spec.get("carry", ())]
+        picks = saved.where(F.col("_dim") == i).select(
+            F.col("_pk").cast(types["_pk"]).alias("_pk"), "_pat", *[F.col(c).cast(types[c]).alias(c) for c in cols])
+        if sizes.get(i, 0) <= broadcast_rows:
+            picks = F.broadcast(picks)
+        fact = attach_versions(fact, picks, spec["fact_key"], at)
+    return fact

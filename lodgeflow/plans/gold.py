@@ -56,6 +56,12 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
     Besides the gold fact's columns it carries ``host_is_superhost`` of the chosen host
     version and ``location_lga_name`` of the chosen location version, so the marts need
     no second join against the dimensions.
+
+    Each version choice is resolved once per distinct (key, month) probe; the probes
+    read only the key and date columns. Host versions never overlap (each ends where
+    the next begins), so hosts, the dimension that grows with the data, resolve by one
+    sort per host rather than by pairing probes with versions. Resolved probe tables with a
+    checked small size are broadcast, so those joins never shuffle the fact.
     """
     f = fact.select(
         "listing_id", "month_start", "host_id", "listing_neighbourhood",
@@ -64,15 +70,21 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
         C.norm_key("room_type").alias("room_type"),
         "has_availability", "availability_30", "price", "review_scores_rating",
         "stays_in_month", "est_revenue", "accommodates")
-    f = H.point_in_time(f, hosts, F.col("host_id"), F.col("host_id"), "month_start", "host_sk",
-                        carry=["host_is_superhost"], latest_prior=latest_prior)
-    f = H.point_in_time(f, locations.withColumnRenamed("lga_name", "location_lga_name"),
-                        F.col("host_neighbourhood"), C.norm_key("host_neighbourhood"), "month_start",
-                        "location_sk", carry=["location_lga_name"], latest_prior=latest_prior)
-    f = H.point_in_time(f, properties, F.col("property_type"), C.norm_key("property_type"),
-                        "month_start", "property_sk", latest_prior=latest_prior)
-    f = H.point_in_time(f, rooms, F.col("room_type"), C.norm_key("room_type"),
-                        "month_start", "roomtype_sk", latest_prior=latest_prior)
+    specs = [
+        dict(versions=hosts, fact_key=F.col("host_id"), version_key=F.col("host_id"), sk="host_sk",
+             carry=["host_is_superhost"], non_overlapping=True, types={"_pk": "bigint", "host_sk": "string", "host_is_superhost": "boolean"}),
+        dict(versions=locations.withColumnRenamed("lga_name", "location_lga_name"),
+             fact_key=F.col("host_neighbourhood"), version_key=C.norm_key("host_neighbourhood"), sk="location_sk",
+             carry=["location_lga_name"],
+             types={"_pk": "string", "location_sk": "string", "location_lga_name": "string"}),
+        dict(versions=properties, fact_key=F.col("property_type"), version_key=C.norm_key("property_type"),
+             sk="property_sk", types={"_pk": "string", "property_sk": "string"}),
+        dict(versions=rooms, fact_key=F.col("room_type"), version_key=C.norm_key("room_type"),
+             sk="roomtype_sk", types={"_pk": "string", "roomtype_sk": "string"}),
+    ]
+    for spec in specs:
+        spec["latest_prior"] = latest_prior
+    f = H.attach_many(f, specs, "month_start")
     return f.withColumn("listing_month_sk", C.surrogate_key("listing_id", "month_start"))
 
 

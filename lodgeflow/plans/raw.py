@@ -10,6 +10,17 @@ from lodgeflow.functions import columns as C
 from lodgeflow.functions.schemas import LISTING_COLUMNS, RAW_COLUMNS
 
 
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """``df`` spread over every core when the table ``scan`` yields fewer splits than cores.
+
+    A large table arrives in many splits and is returned unchanged; a small export
+    held in a few big row groups would otherwise be parsed by one or two tasks.
+    ``scan`` is the plain table read, whose split count is known without running it.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if scan.rdd.getNumPartitions() < cores else df
+
+
 def latest_file_loads(raw: DataFrame) -> DataFrame:
     """For every source file, only the rows of its latest load (greatest ``loaded_at``).
 
@@ -18,7 +29,7 @@ def latest_file_loads(raw: DataFrame) -> DataFrame:
     never shuffled; a file holding a third of all rows costs nothing extra.
     """
     latest = raw.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return raw.join(latest, ["source_file", "loaded_at"], "left_semi").select(*raw.columns)
+    return spread(raw.join(latest, ["source_file", "loaded_at"], "left_semi").select(*raw.columns), raw)
 
 
 def distinct_current_rows(current: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.plans import bronze, gold, marts, raw, silver, snapshots
 from lodgeflow.sources import lookups
+from lodgeflow.session import stage_table
 from lodgeflow.sources.tables import SourceTables
 
 
@@ -25,10 +26,15 @@ class ListingWarehouse:
     ``as_of`` is the run date used for listings without a readable scrape date
     (today when unset). ``latest_prior=False`` resolves a fact month that falls in a
     gap between versions to the oldest earlier version instead of the latest.
+    ``stage_clean`` writes the clean rows once as a Parquet table under the checkpoint
+    folder, for jobs that read them in many branches (the gold fact reads them for the
+    fact, four histories and four probe sets); each branch then scans only its columns
+    instead of re-reading and re-parsing the raw rows.
     """
 
     def __init__(self, sources: SourceTables, as_of: dt.date | str | None = None,
-                 latest_prior: bool = True):
+                 latest_prior: bool = True, stage_clean: bool = False):
+        self.stage_clean = stage_clean
         self.sources = sources
         self.spark: SparkSession = sources.spark
         self.as_of = as_of
@@ -70,7 +76,8 @@ class ListingWarehouse:
     # Silver -----------------------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        return silver.listings_clean(self.typed, self.as_of)
+        clean = silver.listings_clean(self.typed, self.as_of)
+        return stage_table(clean, "listings-clean") if self.stage_clean else clean
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -11,6 +11,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -76,3 +77,15 @@ def ship_by_value(*modules) -> None:
             cloudpickle.register_pickle_by_value(module)
         except ValueError:
             pass
+
+
+def stage_table(df, label: str):
+    """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but in one job (a checkpointed
+    RDD is computed twice unless cached) and as a columnar table, so later readers
+    load only the columns they use. The folder outlives the run, like checkpoint files.
+    """
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

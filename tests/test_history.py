@@ -86,3 +86,16 @@ def test_monthly_backfill_equals_month_by_month_merges(spark, small):
     expected = snapshots.host_history(clean).collect()
     clean.unpersist()
     assert sorted(history.collect(), key=str) == sorted(expected, key=str)
+
+
+def _pit_sorted(spark, latest_prior):
+    versions = spark.createDataFrame(VERSIONS, "key string, sk string, valid_from date, valid_to date")
+    fact = spark.createDataFrame([(i, k, at) for i, (k, at) in enumerate(PROBES)], "i int, key string, at date")
+    picks = H.resolve_versions_sorted(fact, versions, F.col("key"), F.col("key"), "at", "sk", latest_prior=latest_prior)
+    out = H.attach_versions(fact, picks, F.col("key"), "at")
+    return [r.sk for r in out.orderBy("i").collect()]
+
+
+def test_sorted_resolution_agrees_on_non_overlapping_versions(spark):
+    assert _pit_sorted(spark, True) == ["v1", "v1", "v2", "v2", "v3", "v1", None]
+    assert _pit_sorted(spark, False) == ["v1", "v1", "v2", "v1", "v3", "v1", None]
