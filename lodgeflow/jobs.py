@@ -22,10 +22,12 @@ def _wh(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
 
 
 def _gold(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
-    """A warehouse that stages its clean rows once, for jobs reading them in many branches."""
+    """A warehouse that stages its clean rows once, for jobs building the gold fact,
+    which reads them in nine branches (fact, four histories, four probe sets)."""
     return ListingWarehouse.from_folder(spark, folder, stage_clean=True, **kwargs)
 
 
+
 # Raw and bronze ---------------------------------------------------------------------
 
 def latest_file_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,7 +235,7 @@ def census_lga_profile(spark: SparkSession, folder: str) -> DataFrame:
 # Audits -----------------------------------------------------------------------------
 
 def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.silver_quality_checks(_gold(spark, folder))
+    return audits.silver_quality_checks(_wh(spark, folder))
 
 
 def listing_month_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
