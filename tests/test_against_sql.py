@@ -7,7 +7,7 @@ import os
 import pytest
 
 from lodgeflow import jobs
-from lodgeflow.plans import reference_sql as sql
+from lodgeflow.plans import sql_statements as sql
 from tests.compare import diff_rows, duck_rows
 
 PAIRS = {
