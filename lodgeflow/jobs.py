@@ -372,3 +372,7 @@ def bronze_passthrough(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the whole warehouse under the checkpoint folder; one row per table."""
     return refresh_warehouse(_wh(spark, folder), fresh_folder(spark, "warehouse"))
+
+
+def listing_survival_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.listing_survival_by_cohort(_wh(spark, folder).fact)

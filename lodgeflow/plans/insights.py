@@ -133,3 +133,23 @@ def area_trailing_12m_revenue(fact: DataFrame) -> DataFrame:
     return monthly.select("area", "month_start", "revenue_month",
                           F.sum("revenue_month").over(w).cast(T.DecimalType(28, 2)).alias("revenue_12m"),
                           F.count(F.lit(1)).over(w).cast("int").alias("months_12m"))
+
+
+def listing_survival_by_cohort(fact: DataFrame, horizons: tuple[int, ...] = (3, 6, 12)) -> DataFrame:
+    """Per month in which listings first appear: how many of them appear again exactly
+    3, 6 and 12 months later, and that as a share of the cohort.
+
+    Each listing is reduced to its first month and the set of months it appears in
+    (bounded by the time span), so the check needs no join back to the fact.
+    """
+    per_listing = (fact.where(F.col("listing_id").isNotNull()).groupBy("listing_id")
+                   .agg(F.min("month_start").alias("cohort_month"), F.collect_set("month_start").alias("_months")))
+    seen = [F.array_contains("_months", F.add_months("cohort_month", h)).alias(f"_in_{h}") for h in horizons]
+    flagged = per_listing.select("cohort_month", *seen)
+    aggs = [F.count(F.lit(1)).alias("listings")]
+    for h in horizons:
+        aggs.append(F.count_if(F.col(f"_in_{h}")).alias(f"retained_{h}m"))
+    out = flagged.groupBy("cohort_month").agg(*aggs)
+    return out.select("cohort_month", "listings",
+                      *[c for h in horizons for c in (F.col(f"retained_{h}m"),
+                                                      (F.col(f"retained_{h}m") / F.col("listings")).alias(f"share_{h}m"))])

@@ -734,3 +734,18 @@ SELECT m.path, m.column_name, hn.raw_header AS source_header, m.position::INT AS
        coalesce(dr.n, 0) AS n_dropped
 FROM m LEFT JOIN hn ON hn.path = m.path AND hn.position = m.position
 LEFT JOIN dropped dr ON dr.path = m.path"""
+
+LISTING_SURVIVAL_SQL = _with(*_FACT) + """,
+l AS (SELECT listing_id, min(month_start) AS cohort_month FROM fact WHERE listing_id IS NOT NULL GROUP BY 1),
+p AS (SELECT DISTINCT listing_id, month_start FROM fact WHERE listing_id IS NOT NULL)
+SELECT l.cohort_month, count(*) AS listings,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.listing_id = l.listing_id
+                                      AND p.month_start = l.cohort_month + INTERVAL 3 MONTH)) AS retained_3m,
+       retained_3m / count(*) AS share_3m,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.listing_id = l.listing_id
+                                      AND p.month_start = l.cohort_month + INTERVAL 6 MONTH)) AS retained_6m,
+       retained_6m / count(*) AS share_6m,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.listing_id = l.listing_id
+                                      AND p.month_start = l.cohort_month + INTERVAL 12 MONTH)) AS retained_12m,
+       retained_12m / count(*) AS share_12m
+FROM l GROUP BY 1"""

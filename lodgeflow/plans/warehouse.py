@@ -9,6 +9,7 @@ the columns and pushes filters through the whole chain down to the Parquet scans
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,7 +210,7 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     failing = [(m, c, k) for m, c, k in SILVER_CHECKS
                if check_summary(dims.get(m, clean), m, c, k).first()["failures"] > 0]
     if failing:
-        print(f"silver checks failing: {failing}")
+        logging.getLogger(__name__).warning("silver checks failing: %s", failing)
     fact = store("fact_listings_monthly", silver.fact_listings_monthly(clean), "month_start")
 
     backfills = {

@@ -70,6 +70,7 @@ PAIRS = {
     jobs.top_hosts_by_revenue: sql.TOP_HOSTS_SQL,
     jobs.area_trailing_12m_revenue: sql.TRAILING_REVENUE_SQL,
     jobs.late_rows_per_load: sql.LATE_ROWS_SQL,
+    jobs.listing_survival_by_cohort: sql.LISTING_SURVIVAL_SQL,
 }
 
 
