@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.session import checkpoint_root
+from lodgeflow.session import checkpoint_root, stage_table
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100,
@@ -15,11 +15,13 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
     Returns ``right`` and ``component`` (the smallest ``right`` id in its component).
     Each round sends every right node's label to its left nodes (minimum per left
     node) and back; the number of rounds grows with the graph's diameter, not its size.
-    Labels are checkpointed every few rounds to the shared checkpoint folder, so the
-    plan stays short and a lost executor recomputes at most a few rounds.
+    The edges and, every few rounds, the labels are staged as Parquet in the shared
+    checkpoint folder, so the plan stays short and a lost executor recomputes at most a
+    few rounds.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct()
+    e = stage_table(edges.select(left, right).where(F.col(left).isNotNull() & F.col(right).isNotNull())
+                    .distinct(), "graph-edges")
     labels = e.select(right).distinct().withColumn("component", F.col(right))
     for i in range(max_rounds):
         per_left = (e.join(labels, right).groupBy(left).agg(F.min("component").alias("_l")))
@@ -27,7 +29,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: in
         updated = (labels.join(proposed, right, "left")
                    .select(right, F.least("component", F.coalesce("_p", "component")).alias("component")))
         if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint(eager=True)
+            updated = stage_table(updated, "graph-labels")
         changed = updated.join(labels.withColumnRenamed("component", "_old"), right) \
             .where(F.col("component") != F.col("_old")).limit(1).count()
         labels = updated
