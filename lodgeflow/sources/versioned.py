@@ -82,3 +82,37 @@ def upsert(table: VersionedTable, updates: DataFrame, keys: list[str]) -> int:
         cond = c if cond is None else cond & c
     kept = current.join(updates, cond, "left_anti")
     return table.commit(kept.unionByName(updates.select(*current.columns)))
+
+
+class HistoryStore:
+    """A type-2 history kept as open versions plus append-only closed versions.
+
+    A merge only changes open versions (one per key) and closes some of them, so each
+    merge rewrites the open set and writes just the versions it closed, into a folder
+    numbered like the open set's new version. A merge replayed after a stop overwrites
+    that same folder, so it never duplicates rows; closed versions of uncommitted
+    merges are ignored on read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.open = VersionedTable(spark, f"{self.path}/open")
+
+    def read(self) -> DataFrame | None:
+        v = self.open.current_version()
+        if v is None:
+            return None
+        current = self.open.read(v)
+        closed = self.spark.read.parquet(f"{self.path}/closed").where(F.col("version") <= v).drop("version")
+        return closed.unionByName(current)
+
+    def commit(self, merged_open: DataFrame) -> int:
+        """Store the merge of the open set with a batch: the versions it closed are
+        appended, its open versions replace the open set."""
+        v = self.open.current_version()
+        nxt = 1 if v is None else v + 1
+        closed = merged_open.where(F.col("valid_to").isNotNull())
+        closed.withColumn("version", F.lit(nxt)).write.mode("overwrite") \
+            .parquet(f"{self.path}/closed/version={nxt}")
+        return self.open.commit(merged_open.where(F.col("valid_to").isNull()))
