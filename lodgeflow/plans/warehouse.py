@@ -174,12 +174,13 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     so every step starts from stored Parquet: lineage stays short, a lost executor
     recomputes one layer at most, and a rerun after a stop rewrites the same tables.
     Histories are merged, not rebuilt: the first run backfills them, later runs merge
-    the current dimension rows by the timestamp rule into a new version, which leaves
-    them unchanged when the input is unchanged.
+    the current dimension rows by the timestamp rule into their open versions and
+    append only the versions that closed, which leaves them unchanged when the input
+    is unchanged.
     """
     from lodgeflow.operators.quality import check_summary
     from lodgeflow.plans.audits import SILVER_CHECKS
-    from lodgeflow.sources.versioned import VersionedTable
+    from lodgeflow.sources.versioned import HistoryStore
 
     spark = wh.spark
     target = target.rstrip("/")
@@ -225,9 +226,9 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     }
     histories = {}
     for name, (backfill, merge) in backfills.items():
-        table = VersionedTable(spark, f"{target}/history/{name}")
-        current = table.read()
-        table.commit(backfill() if current is None else merge(current))
+        table = HistoryStore(spark, f"{target}/history/{name}")
+        open_versions = table.open.read()
+        table.commit(backfill() if open_versions is None else merge(open_versions))
         histories[name] = table.read()
         counts[name] = histories[name].count()
 
