@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of a whole corpus, each distinct word encoded once.
 
 A word is a run of characters between white space with the space before it; the split
-pattern never crosses its ends. All distinct words meet in one shuffle and are encoded
-there. The frequent ones, a bounded number, are sent to every task; the other words of a
-document travel with their position to their ids and return to the document by position.
+pattern never crosses its ends. The most frequent words, a bounded number, are encoded
+first and known to every task. All other words of all documents meet in one shuffle with
+their position, are encoded there once, and return to their document by position.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.words import MOST_TEXT, count_words, frequent_words, in_parts, texts_as_str
+from lodgeflow.llm.words import count_words, frequent_words, in_parts, texts_as_str
 from lodgeflow.session import stage_table
 
 #: What separates pre-tokens; each match is encoded on its own.
@@ -27,11 +28,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Unicode white space, as the pattern's \s means it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Frequent words that every task knows.
-MOST_KNOWN = 400_000
+#: Frequent words that every task knows, and documents they are looked for in.
+MOST_KNOWN, MOST_SAMPLED = 400_000, 50_000
 #: A document travels as one character per word: FIRST plus the word's number, or RARE.
 RARE, FIRST, SURROGATES = "\x01", 2, 0xD800
 
+PARTS = ["row", "at", "doc_id", "part"]
 IDS = "doc_id long, ids binary"
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
@@ -47,17 +49,29 @@ def _character(number: int) -> str:
     return chr(code if code < SURROGATES else code + 0x800)
 
 
-def encode_words(words: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Adds ``ids`` (little-endian unsigned 32-bit numbers) to distinct words (word binary, n)."""
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
+def _encoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+    """Encodes one word; only for use in tasks, as the encoder can't be sent to them."""
+    import tiktoken
+
+    encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda word: np.array(encode(word.decode()), dtype="<u4").tobytes()
+
 
-        encode = tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+def frequent_ids(docs: DataFrame, ranks: dict[bytes, int], most_known: int, most_sampled: int) -> tuple[list[bytes], list[bytes]]:
+    """The most frequent words of a sample of documents, and their ids. Which words these are
+    changes how far words travel, never the result."""
+    every = docs.count() // most_sampled + 1
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    counts = stage_table(count_words(sample, lambda text: WORD.findall(text.decode())), "bpe-words")
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encoder(ranks)
         for batch in batches:
-            ids = [np.array(encode(w.decode()), dtype="<u4").tobytes() for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
+            words = batch.column("word")
+            yield pa.RecordBatch.from_arrays([words, pa.array(map(encode, words.to_pylist()), pa.binary())], names=["word", "ids"])
 
-    return words.mapInArrow(encoded, "word binary, n long, ids binary")
+    top = frequent_words(counts, most_known).orderBy(F.desc("n"), "word").select("word").mapInArrow(encoded, "word binary, ids binary").toPandas()
+    return list(map(bytes, top["word"])), list(map(bytes, top["ids"]))
 
 
 class _Numbers(dict):
@@ -80,19 +94,24 @@ def _numbered(batches: Iterable[pa.RecordBatch], known: list[bytes]) -> Iterator
         yield batch, codes, rare
 
 
+def _joined(codes: str, found: list[bytes], ids: dict[str, bytes]) -> bytes:
+    """The ids of a text: those of its known words, and ``found`` in the places of the others."""
+    parts = [b"".join(map(ids.__getitem__, part)) for part in codes.split(RARE)]
+    return b"".join(x for pair in zip(parts, [*found, b""]) for x in pair)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Callable[[pa.RecordBatch], pa.RecordBatch], ...] = (),
-           schema: str = IDS, most_known: int = MOST_KNOWN) -> DataFrame:
+           schema: str = IDS, most_known: int = MOST_KNOWN, most_sampled: int = MOST_SAMPLED) -> DataFrame:
     """(doc_id, ids) of every document; ``ids`` are little-endian unsigned 32-bit numbers.
 
     Equal to encoding each text as a whole without special tokens. A null text is empty and
     has no ids. Repeated rows each get their own result. Steps in ``then`` go on with each
     batch of ids where it is made; ``schema`` is what the last of them returns.
     """
-    counts = count_words(docs, lambda text: WORD.findall(text.decode()))
-    vocabulary = stage_table(encode_words(counts, ranks), "bpe-words")
-    top = frequent_words(vocabulary, most_known).select("word", "ids").toPandas()
-    known = docs.sparkSession.sparkContext.broadcast((list(map(bytes, top["word"])), list(map(bytes, top["ids"]))))
-    # Equal rows have equal ids, so a document is known by its id and a hash of its text.
+    if len(ranks) > 1 << 16:
+        raise ValueError("ids travel in two bytes, so a vocabulary has 65,536 tokens at most")
+    known = docs.sparkSession.sparkContext.broadcast(frequent_ids(docs, ranks, most_known, most_sampled))
+    # Equal rows have equal ids, so a document is known by a hash of its id and text.
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,27 +122,61 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Callable[[pa.Re
             yield pa.RecordBatch.from_arrays([rows, pa.array(at.astype(np.int32)), pa.array([w.encode() for own in rare for w in own], pa.binary())],
                                              names=["row", "at", "word"])
 
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, ids = _encoder(ranks), {}
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            ids |= {word: encode(word) for word in set(words).difference(ids)}
+            # Two bytes an id are enough on the way back.
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("at"), pa.nulls(len(words), pa.int64()),
+                                              pa.array([_short(ids[w]) for w in words], pa.binary())], names=PARTS)
+
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, codes, _ in _numbered(batches, known.value[0]):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array(codes, pa.string())],
-                                             names=["doc_id", "row", "codes"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.full(len(codes), -1, np.int32)), batch.column("doc_id"),
+                                              pa.array([zlib.compress(c.encode(), 1) for c in codes], pa.binary())], names=PARTS)
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = {_character(i): v for i, v in enumerate(known.value[1])}
-        for batch in in_parts(batches, "codes", MOST_TEXT // 4):
-            out = []
-            for codes, found in zip(batch.column("codes").to_pylist(), batch.column("found").to_pylist()):
-                parts = [b"".join(map(ids.__getitem__, part)) for part in codes.split(RARE)]
-                out.append(b"".join(x for pair in zip(parts, [*(found or []), b""]) for x in pair))
-            done = pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(out, pa.binary())], names=["doc_id", "ids"])
+        for texts in _by_text(batches):
+            out = [(doc_id, _joined(codes, found, ids)) for doc_id, codes, found in texts]
+            done = pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.binary())],
+                                              names=["doc_id", "ids"])
             for step in then:
                 done = step(done)
             yield done
 
-    found = keyed.mapInArrow(asked, "row long, at int, word binary").join(vocabulary.select("word", "ids"), "word") \
-        .groupBy("row").agg(F.sort_array(F.collect_set(F.struct("at", "ids"))).alias("found"))
-    return keyed.mapInArrow(coded, "doc_id long, row long, codes string").join(found, "row", "left") \
-        .select("doc_id", "codes", F.col("found.ids").alias("found")).mapInArrow(assembled, schema)
+    parts = "row long, at int, doc_id long, part binary"
+    found = keyed.mapInArrow(asked, "row long, at int, word binary").repartition("word").mapInArrow(answered, parts)
+    return keyed.mapInArrow(coded, parts).unionByName(found).repartition("row").sortWithinPartitions("row", "at").mapInArrow(assembled, schema)
+
+
+def _short(ids: bytes) -> bytes:
+    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
+def _by_text(batches: Iterable[pa.RecordBatch], most: int = 200) -> Iterator[list[tuple[int | None, str, list[bytes]]]]:
+    """Groups of texts as (doc_id, codes, ids of their other words in order) from rows sorted by
+    text and place. Texts that occur several times come with as many copies of each place."""
+    texts, last, found, codes = [], None, {}, []
+
+    def closed() -> Iterator[tuple[int | None, str, list[bytes]]]:
+        words = [np.frombuffer(found[at], "<u2").astype("<u4").tobytes() for at in sorted(found)]
+        return ((doc_id, zlib.decompress(part).decode(), words) for doc_id, part in codes)
+
+    for batch in batches:
+        for row, at, doc_id, part in zip(*(c.to_pylist() for c in batch.columns)):
+            if row != last:
+                texts += closed()
+                last, found, codes = row, {}, []
+                if len(texts) >= most:
+                    yield texts
+                    texts = []
+            if at < 0:
+                codes.append((doc_id, part))
+            else:
+                found[at] = part
+    yield [*texts, *closed()]
 
 
 def decoded(ranks: dict[bytes, int]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
