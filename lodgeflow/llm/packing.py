@@ -28,7 +28,7 @@ WINDOW, END_ID = 4096, 2
 DRAWS, DEEPEST = 20_000, 8
 STEPS = 300
 #: Distinct words whose ids a task remembers, and pieces of one length ranked together.
-MOST_HELD, RANKED_TOGETHER = 500_000, 1_000
+MOST_HELD, RANKED_TOGETHER = 300_000, 1_000
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -134,8 +134,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
             if len(ids) > MOST_HELD:
                 ids.clear()
             new = list(set().union(*words).difference(ids))
-            for word, found in zip(new, tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                ids[word] = np.array(found.ids, dtype="<u4").tobytes()
+            for part in (new[i:i + 2_000] for i in range(0, len(new), 2_000)):
+                for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
+                    ids[word] = np.array(found.ids, dtype="<u4").tobytes()
             for doc_id, own in zip(batch.column("doc_id").to_pylist(), words):
                 tokens = b"".join(map(ids.__getitem__, own)) + end
                 for start in range(0, len(tokens), 4 * window):

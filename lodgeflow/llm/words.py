@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Distinct words a task holds before it hands on its counts so far.
-MOST_HELD = 1_000_000
+MOST_HELD = 600_000
 #: Text that a task splits into words at a time, in bytes.
-MOST_TEXT = 8 << 20
+MOST_TEXT = 4 << 20
 
 
 def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text", most: int = MOST_TEXT) -> Iterator[pa.RecordBatch]:
