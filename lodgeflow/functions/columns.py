@@ -131,9 +131,10 @@ def open_end() -> Column:
 
 
 def exact_mean(c: str | Column) -> Column:
-    """Mean of the non-NULL values as an exact decimal quotient (sum over count)."""
+    """Mean of the non-NULL values as a decimal quotient (sum over count) with 18 places, so
+    that later rounding and ranking see more digits than any group's size can hide."""
     c = _col(c)
-    total = F.sum(c).cast(T.DecimalType(38, 6))
+    total = F.sum(c).cast(T.DecimalType(38, 18))
     return F.try_divide(total, F.count(c).cast(T.DecimalType(20, 0)))
 
 
@@ -144,8 +145,8 @@ def round_to(c: Column, scale: int, precision: int) -> Column:
 
 def percent(num: Column, den: Column, scale: int = 2, precision: int = 5) -> Column:
     """``100 * num / den`` rounded half away from zero; NULL when ``den`` is 0 or NULL."""
-    q = F.try_divide(num.cast(T.DecimalType(20, 0)) * F.lit(100),
-                     F.when(den != 0, den).cast(T.DecimalType(20, 0)))
+    q = F.try_divide(num.cast(T.DecimalType(18, 6)) * F.lit(100),
+                     F.when(den != 0, den).cast(T.DecimalType(18, 6)))
     return round_to(q, scale, precision)
 
 

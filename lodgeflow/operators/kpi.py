@@ -24,7 +24,8 @@ KPI_COLUMNS = [
 
 def _whole_div(num, den):
     """Integer division with the fraction discarded; NULL when ``den`` is 0 or NULL."""
-    return F.when(den != 0, F.floor(F.try_divide(num.cast("decimal(38,0)"), den.cast("decimal(38,0)"))))
+    den = F.nullif(den.cast("bigint"), F.lit(0).cast("bigint"))
+    return ((num - num % den) / den).cast("bigint")
 
 
 def listing_kpis(fact: DataFrame, keys: Sequence[str], stays_active_only: bool = True,

@@ -52,7 +52,7 @@ def lga_top_bottom_demographics(host_mart: DataFrame, codes: DataFrame, g01: Dat
     """
     ranked = top_bottom(area_revenue(host_mart, start, end), "avg_revenue_per_active", k, rank_nulls)
     code = bounded_broadcast(distinct_codes(codes))
-    with_code = ranked.join(code.select(C.fold("lga_name").alias("_n"), "lga_code"),
+    with_code = ranked.join(code.select(C.fold("lga_name").alias("_n"), "lga_code").distinct(),
                             C.fold(ranked["lga_name"]) == F.col("_n"), "left")
     age = bounded_broadcast(census_figures(g01, {"age_25_34": "Age_25_34_yr_P"}, 20, 1))
     med = bounded_broadcast(census_figures(g02, {"median_age": "Median_age_persons",

@@ -8,28 +8,21 @@ from pyspark.sql import types as T
 
 from lodgeflow.functions import columns as C
 from lodgeflow.functions.schemas import LISTING_COLUMNS, RAW_COLUMNS
+from lodgeflow.operators.lookups import bounded_broadcast
 
 
-def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """``df`` spread over every core when the table ``scan`` yields fewer splits than cores.
-
-    A large table arrives in many splits and is returned unchanged; a small export
-    held in a few big row groups would otherwise be parsed by one or two tasks.
-    ``scan`` is the plain table read, whose split count is known without running it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if scan.rdd.getNumPartitions() < cores else df
+#: Files whose latest load times are sent to every task; more are joined by a shuffle.
+MOST_FILES_SENT = 500_000
 
 
 def latest_file_loads(raw: DataFrame) -> DataFrame:
     """For every source file, only the rows of its latest load (greatest ``loaded_at``).
 
-    Rows repeating within that load stay. The per-file latest time is a tiny aggregate
-    (one row per file), so the semi join is broadcast at run time and the large side is
-    never shuffled; a file holding a third of all rows costs nothing extra.
+    Rows repeating within that load stay. The latest times are one row per file; they are
+    broadcast once a count has shown that they are few, so the raw rows are never shuffled.
     """
     latest = raw.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return spread(raw.join(latest, ["source_file", "loaded_at"], "left_semi").select(*raw.columns), raw)
+    return raw.join(bounded_broadcast(latest, MOST_FILES_SENT), ["source_file", "loaded_at"], "left_semi").select(*raw.columns)
 
 
 def distinct_current_rows(current: DataFrame) -> DataFrame:

@@ -187,7 +187,8 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     counts: dict[str, int] = {}
 
     def store(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        # Rows of one partition meet in few tasks, so each writes few files.
+        writer = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(f"{target}/{name}")
