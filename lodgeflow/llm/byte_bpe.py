@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Frequent words that every task knows, and documents they are looked for in.
-MOST_KNOWN, MOST_SAMPLED = 400_000, 50_000
+MOST_KNOWN, MOST_SAMPLED = 600_000, 50_000
 #: A document travels as one character per word: FIRST plus the word's number, or RARE.
 RARE, FIRST, SURROGATES = "\x01", 2, 0xD800
 
@@ -111,8 +111,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Callable[[pa.Re
     if len(ranks) > 1 << 16:
         raise ValueError("ids travel in two bytes, so a vocabulary has 65,536 tokens at most")
     known = docs.sparkSession.sparkContext.broadcast(frequent_ids(docs, ranks, most_known, most_sampled))
-    # Equal rows have equal ids, so a document is known by a hash of its id and text.
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    # Where ids are missing or repeat, a hash of id and text names a text: equal rows have equal ids.
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count()
+    keyed = docs.select("doc_id", "text", (F.xxhash64("doc_id", "text") if unclear else F.col("doc_id")).alias("row"))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, rare in _numbered(batches, known.value[0]):
