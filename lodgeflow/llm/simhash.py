@@ -174,5 +174,6 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
-    kept = near_duplicates(docs, shingle, most_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(stage_table(kept, "simhash-kept"), "doc_id", "left_semi").select(docs.columns)
+    kept = stage_table(near_duplicates(docs, shingle, most_bits).where("doc_id = component_id").select("doc_id").distinct(), "simhash-kept")
+    # The kept ids grow with the documents, so they are never broadcast.
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
