@@ -3,11 +3,15 @@ job's result as a DataFrame (lazy; the caller decides to show, count or write it
 
 The folder holds ``listing_scrapes``, ``landing_files``, ``census_g01``,
 ``census_g02``, ``lga_codes`` and ``lga_suburbs`` as Parquet. Jobs that write tables
-write under the session's checkpoint folder and return what they wrote.
+write under the session's checkpoint folder and return what they wrote. ``as_of`` is the run
+date, which stands in for scrape dates that are missing (today when unset): a rerun with
+the same date gives the same rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.plans import analyses, audits, bronze, estimates, insights, marts, models, raw
@@ -16,6 +20,8 @@ from lodgeflow.session import fresh_folder
 from lodgeflow.sources import landing
 from lodgeflow.sources.tables import SourceTables
 
+RunDate = dt.date | str | None
+
 
 def _wh(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
     return ListingWarehouse.from_folder(spark, folder, **kwargs)
@@ -76,154 +82,154 @@ def ingest_lga_suburbs(spark: SparkSession, folder: str) -> DataFrame:
 
 # Silver -----------------------------------------------------------------------------
 
-def listings_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).clean
+def listings_clean(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).clean
 
 
-def fact_listings_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).fact
+def fact_listings_monthly(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).fact
 
 
-def dim_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_hosts
+def dim_hosts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).dim_hosts
 
 
-def dim_location(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_location
+def dim_location(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).dim_location
 
 
-def dim_property(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_property
+def dim_property(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).dim_property
 
 
-def dim_roomtype(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_roomtype
+def dim_roomtype(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).dim_roomtype
 
 
 # Histories and gold -----------------------------------------------------------------
 
-def snapshot_host(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).host_history
+def snapshot_host(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).host_history
 
 
-def snapshot_location(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).location_history
+def snapshot_location(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).location_history
 
 
-def snapshot_property(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).property_history
+def snapshot_property(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).property_history
 
 
-def snapshot_roomtype(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).roomtype_history
+def snapshot_roomtype(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _wh(spark, folder, as_of=as_of).roomtype_history
 
 
-def dim_host_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder).dim_host_scd
+def dim_host_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _gold(spark, folder, as_of=as_of).dim_host_scd
 
 
-def dim_location_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder).dim_location_scd
+def dim_location_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _gold(spark, folder, as_of=as_of).dim_location_scd
 
 
-def dim_property_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder).dim_property_scd
+def dim_property_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _gold(spark, folder, as_of=as_of).dim_property_scd
 
 
-def dim_roomtype_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder).dim_roomtype_scd
+def dim_roomtype_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _gold(spark, folder, as_of=as_of).dim_roomtype_scd
 
 
-def fact_listings_monthly_scd(spark: SparkSession, folder: str) -> DataFrame:
-    return _gold(spark, folder).fact_scd
+def fact_listings_monthly_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return _gold(spark, folder, as_of=as_of).fact_scd
 
 
-def fact_listings_monthly_scd_oldest_prior(spark: SparkSession, folder: str) -> DataFrame:
+def fact_listings_monthly_scd_oldest_prior(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """The gold fact choosing, in a gap between versions, the oldest earlier version."""
-    return _gold(spark, folder, latest_prior=False).fact_scd
+    return _gold(spark, folder, as_of=as_of, latest_prior=False).fact_scd
 
 
 # Marts ------------------------------------------------------------------------------
 
-def dm_listing_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _gold(spark, folder).listing_neighbourhood_mart
+def dm_listing_neighbourhood(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    mart = _gold(spark, folder, as_of=as_of).listing_neighbourhood_mart
     return marts.publish(spark, mart, "dm_listing_neighbourhood")
 
 
-def dm_listing_neighbourhood_whole_rates(spark: SparkSession, folder: str) -> DataFrame:
+def dm_listing_neighbourhood_whole_rates(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """The neighbourhood mart with whole-number active and superhost rates."""
-    return marts.listing_neighbourhood_mart(_gold(spark, folder).fact_enriched, literal=True)
+    return marts.listing_neighbourhood_mart(_gold(spark, folder, as_of=as_of).fact_enriched, literal=True)
 
 
-def dm_property_type(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _gold(spark, folder).property_type_mart
+def dm_property_type(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    mart = _gold(spark, folder, as_of=as_of).property_type_mart
     return marts.publish(spark, mart, "dm_property_type")
 
 
-def dm_property_type_whole_rates(spark: SparkSession, folder: str) -> DataFrame:
+def dm_property_type_whole_rates(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """The property-type mart with whole-number active and superhost rates."""
-    return marts.property_type_mart(_gold(spark, folder).fact_enriched, literal=True)
+    return marts.property_type_mart(_gold(spark, folder, as_of=as_of).fact_enriched, literal=True)
 
 
-def dm_host_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    mart = _gold(spark, folder).host_neighbourhood_mart
+def dm_host_neighbourhood(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    mart = _gold(spark, folder, as_of=as_of).host_neighbourhood_mart
     return marts.publish(spark, mart, "dm_host_neighbourhood")
 
 
-def dm_host_neighbourhood_every_version(spark: SparkSession, folder: str) -> DataFrame:
+def dm_host_neighbourhood_every_version(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """The host-area mart joining every location version of a neighbourhood name."""
-    wh = _gold(spark, folder)
+    wh = _gold(spark, folder, as_of=as_of)
     return marts.host_neighbourhood_mart_every_version(wh.fact_scd, wh.dim_location_scd)
 
 
 # Analyses ---------------------------------------------------------------------------
 
-def lga_top_bottom_demographics(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _gold(spark, folder)
+def lga_top_bottom_demographics(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _gold(spark, folder, as_of=as_of)
     return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01, wh.census_g02)
 
 
-def lga_top_bottom_demographics_nulls_ranked(spark: SparkSession, folder: str) -> DataFrame:
+def lga_top_bottom_demographics_nulls_ranked(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """Best and worst areas where areas without a revenue figure rank first from the top."""
-    wh = _gold(spark, folder)
+    wh = _gold(spark, folder, as_of=as_of)
     return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01,
                                                 wh.census_g02, rank_nulls=True)
 
 
-def age_revenue_points(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _gold(spark, folder)
+def age_revenue_points(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _gold(spark, folder, as_of=as_of)
     return analyses.age_revenue_points(wh.listing_neighbourhood_mart, wh.suburbs, wh.codes, wh.census_g02)
 
 
-def age_revenue_regression(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.age_revenue_regression(age_revenue_points(spark, folder))
+def age_revenue_regression(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return analyses.age_revenue_regression(age_revenue_points(spark, folder, as_of))
 
 
-def best_listing_type(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _gold(spark, folder)
+def best_listing_type(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _gold(spark, folder, as_of=as_of)
     return analyses.best_listing_type(wh.listing_neighbourhood_mart, wh.fact_scd)
 
 
-def multi_listing_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.multi_listing_hosts(_wh(spark, folder).fact)
+def multi_listing_hosts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return analyses.multi_listing_hosts(_wh(spark, folder, as_of=as_of).fact)
 
 
-def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.host_concentration(multi_listing_hosts(spark, folder))
+def host_concentration(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return analyses.host_concentration(multi_listing_hosts(spark, folder, as_of))
 
 
-def single_listing_host_count(spark: SparkSession, folder: str) -> DataFrame:
-    return analyses.single_listing_host_count(_wh(spark, folder).fact)
+def single_listing_host_count(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return analyses.single_listing_host_count(_wh(spark, folder, as_of=as_of).fact)
 
 
-def mortgage_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+def mortgage_coverage(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _wh(spark, folder, as_of=as_of)
     return analyses.mortgage_coverage(wh.fact, wh.codes, wh.census_g02)
 
 
-def mortgage_coverage_per_area(spark: SparkSession, folder: str) -> DataFrame:
+def mortgage_coverage_per_area(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
     """Mortgage coverage testing one listing per host within each area."""
-    wh = _wh(spark, folder)
+    wh = _wh(spark, folder, as_of=as_of)
     return analyses.mortgage_coverage(wh.fact, wh.codes, wh.census_g02, per_area=True)
 
 
@@ -234,20 +240,20 @@ def census_lga_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 # Audits -----------------------------------------------------------------------------
 
-def silver_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.silver_quality_checks(_wh(spark, folder))
+def silver_quality_checks(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return audits.silver_quality_checks(_wh(spark, folder, as_of=as_of))
 
 
-def listing_month_grain_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.listing_month_grain_violations(_wh(spark, folder).clean)
+def listing_month_grain_violations(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return audits.listing_month_grain_violations(_wh(spark, folder, as_of=as_of).clean)
 
 
-def host_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.host_attribute_conflicts(_wh(spark, folder).dim_hosts)
+def host_attribute_conflicts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return audits.host_attribute_conflicts(_wh(spark, folder, as_of=as_of).dim_hosts)
 
 
-def unmapped_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+def unmapped_neighbourhoods(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _wh(spark, folder, as_of=as_of)
     return audits.unmapped_neighbourhoods(wh.clean, wh.suburbs, wh.codes)
 
 
@@ -255,8 +261,8 @@ def ambiguous_suburbs(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ambiguous_suburbs(_wh(spark, folder).suburbs)
 
 
-def history_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _gold(spark, folder)
+def history_integrity_checks(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _gold(spark, folder, as_of=as_of)
     return audits.history_integrity_checks({
         "host": (wh.host_history, "host_id"),
         "location": (wh.location_history, "host_neighbourhood"),
@@ -265,8 +271,8 @@ def history_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def superhost_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.superhost_transitions(_wh(spark, folder).host_history)
+def superhost_transitions(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return audits.superhost_transitions(_wh(spark, folder, as_of=as_of).host_history)
 
 
 def late_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,45 +281,57 @@ def late_rows_per_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # Insights ---------------------------------------------------------------------------
 
-def neighbourhood_occupancy_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.neighbourhood_occupancy_monthly(_wh(spark, folder).fact)
+def neighbourhood_occupancy_monthly(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.neighbourhood_occupancy_monthly(_wh(spark, folder, as_of=as_of).fact)
 
 
-def listing_price_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.listing_price_changes(_wh(spark, folder).clean)
+def listing_price_changes(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.listing_price_changes(_wh(spark, folder, as_of=as_of).clean)
 
 
-def neighbourhood_listing_churn(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.neighbourhood_listing_churn(_wh(spark, folder).fact)
+def neighbourhood_listing_churn(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.neighbourhood_listing_churn(_wh(spark, folder, as_of=as_of).fact)
 
 
-def host_portfolio_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.host_portfolio_monthly(_wh(spark, folder).fact)
+def host_portfolio_monthly(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.host_portfolio_monthly(_wh(spark, folder, as_of=as_of).fact)
 
 
-def area_revenue_per_resident(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+def area_revenue_per_resident(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _wh(spark, folder, as_of=as_of)
     return insights.area_revenue_per_resident(wh.fact, wh.codes, wh.census_g01)
 
 
-def host_tenure_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.host_tenure_cohort_revenue(_wh(spark, folder).clean)
+def host_tenure_cohort_revenue(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.host_tenure_cohort_revenue(_wh(spark, folder, as_of=as_of).clean)
+
 
+def room_type_mix_by_area(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.room_type_mix_by_area(_gold(spark, folder, as_of=as_of).fact_scd)
 
-def room_type_mix_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.room_type_mix_by_area(_gold(spark, folder).fact_scd)
 
+def review_subscores_by_property(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.review_subscores_by_property(_wh(spark, folder, as_of=as_of).clean)
 
-def review_subscores_by_property(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.review_subscores_by_property(_wh(spark, folder).clean)
 
+def top_hosts_by_revenue(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.top_hosts_by_revenue(_wh(spark, folder, as_of=as_of).fact)
 
-def top_hosts_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.top_hosts_by_revenue(_wh(spark, folder).fact)
 
+def area_trailing_12m_revenue(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.area_trailing_12m_revenue(_wh(spark, folder, as_of=as_of).fact)
 
-def area_trailing_12m_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.area_trailing_12m_revenue(_wh(spark, folder).fact)
+
+def host_revenue_concentration(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.host_revenue_concentration(_wh(spark, folder, as_of=as_of).fact)
+
+
+def price_band_occupancy(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.price_band_occupancy(_wh(spark, folder, as_of=as_of).fact)
+
+
+def host_name_changes(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.host_name_changes(_wh(spark, folder, as_of=as_of).host_history)
 
 
 # Landing listing --------------------------------------------------------------------
@@ -329,29 +347,29 @@ def file_header_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 # Estimates and models ---------------------------------------------------------------
 
-def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_distinct_hosts_by_neighbourhood(_wh(spark, folder).fact)
+def approx_distinct_hosts_by_neighbourhood(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return estimates.approx_distinct_hosts_by_neighbourhood(_wh(spark, folder, as_of=as_of).fact)
 
 
-def approx_median_price_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_median_price_by_neighbourhood(_wh(spark, folder).fact)
+def approx_median_price_by_neighbourhood(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return estimates.approx_median_price_by_neighbourhood(_wh(spark, folder, as_of=as_of).fact)
 
 
-def approx_heavy_hosts(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.approx_heavy_hosts(_wh(spark, folder).clean)
+def approx_heavy_hosts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return estimates.approx_heavy_hosts(_wh(spark, folder, as_of=as_of).clean)
 
 
-def host_account_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return estimates.host_account_clusters(_wh(spark, folder).clean)
+def host_account_clusters(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return estimates.host_account_clusters(_wh(spark, folder, as_of=as_of).clean)
 
 
-def area_revenue_census_model(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _gold(spark, folder)
+def area_revenue_census_model(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _gold(spark, folder, as_of=as_of)
     return models.area_revenue_census_model(spark, wh.host_neighbourhood_mart, wh.codes, wh.census_g02)
 
 
-def stays_model_by_listing_type(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+def stays_model_by_listing_type(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _wh(spark, folder, as_of=as_of)
     return models.stays_model_by_listing_type(wh.fact, wh.codes)
 
 
@@ -369,10 +387,11 @@ def bronze_passthrough(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the whole warehouse under the checkpoint folder; one row per table."""
-    return refresh_warehouse(_wh(spark, folder), fresh_folder(spark, "warehouse"))
+def warehouse_refresh(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    """Bring the warehouse in ``target`` up to date (a new one under the checkpoint folder
+    when unset); one row per table."""
+    return refresh_warehouse(_wh(spark, folder, as_of=as_of), target or fresh_folder(spark, "warehouse"))
 
 
-def listing_survival_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.listing_survival_by_cohort(_wh(spark, folder).fact)
+def listing_survival_by_cohort(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return insights.listing_survival_by_cohort(_wh(spark, folder, as_of=as_of).fact)

@@ -97,6 +97,23 @@ def monthly_versions(rows: DataFrame, keys: str | Sequence[str], ts: str,
             .withColumn("valid_to", F.lead("valid_from").over(w)))
 
 
+def extend_history(open_versions: DataFrame, versions: DataFrame, keys: str | Sequence[str],
+                   ts: str = "snapshot_ts") -> DataFrame:
+    """Merge every month that arrived since the last merge, each as its own batch.
+
+    ``versions`` is the monthly history of all rows at hand (:func:`monthly_versions`); of
+    these, the ones later than a key's open version follow it, each closing the one
+    before. Months that arrive together thus keep their own versions. Earlier or equal
+    ones are ignored, so a repeated merge changes nothing.
+    """
+    keys = _keys(keys)
+    known = open_versions.select(*keys, F.col(ts).alias("_known"))
+    newer = versions.join(known, keys, "left").where(F.col("_known").isNull() | (F.col(ts) > F.col("_known")))
+    following = Window.partitionBy(*keys).orderBy("valid_from")
+    return (open_versions.unionByName(newer.select(*open_versions.columns))
+            .withColumn("valid_to", F.lead("valid_from").over(following)))
+
+
 def close_intervals(df: DataFrame, keys: str | Sequence[str], ts: str,
                     end: Column | None = None) -> DataFrame:
     """``valid_from`` = ``ts``; ``valid_to`` = the key's next ``ts``, or ``end`` for the last."""

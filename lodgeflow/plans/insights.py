@@ -153,3 +153,58 @@ def listing_survival_by_cohort(fact: DataFrame, horizons: tuple[int, ...] = (3,
     return out.select("cohort_month", "listings",
                       *[c for h in horizons for c in (F.col(f"retained_{h}m"),
                                                       (F.col(f"retained_{h}m") / F.col("listings")).alias(f"share_{h}m"))])
+
+
+def host_revenue_concentration(fact: DataFrame) -> DataFrame:
+    """Per month, the share of revenue that the top 1% and top 10% of hosts earn.
+
+    Hosts of equal revenue become one row with a count. Rows are ranked within narrow bins
+    of revenue, and the bins among each other, so no task sorts all hosts of a month.
+    """
+    hosts = (fact.where(F.col("host_id").isNotNull() & F.col("est_revenue").isNotNull())
+             .groupBy("month_start", "host_id").agg(F.sum("est_revenue").cast(T.DecimalType(28, 2)).alias("revenue")))
+    size = F.signum("revenue") * F.floor(F.log2(F.abs("revenue") + 1) * 16)
+    values = hosts.groupBy("month_start", "revenue").agg(F.count(F.lit(1)).alias("n")).withColumn("_bin", size)
+    month = Window.partitionBy("month_start")
+    bins = values.groupBy("month_start", "_bin").agg(F.sum("n").alias("_n")).select(
+        "month_start", "_bin", F.sum("_n").over(month).alias("hosts"),
+        (F.sum("_n").over(month.orderBy(F.desc("_bin"))) - F.col("_n")).alias("_before"))
+    within = Window.partitionBy("month_start", "_bin").orderBy(F.desc("revenue"))
+    ranked = (values.join(bins, ["month_start", "_bin"])
+              .withColumn("_before", F.col("_before") + F.sum("n").over(within) - F.col("n")))
+
+    def earned_by(part: int):
+        top = F.ceil(F.col("hosts") / part)
+        return F.sum(F.col("revenue") * F.greatest(F.lit(0), F.least("n", top - F.col("_before")))).cast("double")
+
+    total = F.sum(F.col("revenue") * F.col("n")).cast(T.DecimalType(28, 2))
+    return (ranked.groupBy("month_start", "hosts")
+            .agg(total.alias("total_revenue"), earned_by(100).alias("_1"), earned_by(10).alias("_10"))
+            .select("month_start", "hosts", "total_revenue",
+                    *[F.try_divide(c, F.col("total_revenue").cast("double")).alias(f"top{c}pct_share") for c in ("_1", "_10")]))
+
+
+def price_band_occupancy(fact: DataFrame) -> DataFrame:
+    """Occupancy of active listings by price decile within each area and month.
+
+    A row's decile follows from how many rows of its area and month are cheaper. The window
+    runs over distinct prices, however many rows share one.
+    """
+    prices = (fact.where(F.col("has_availability") & F.col("price").isNotNull())
+              .groupBy(F.upper(F.trim("listing_neighbourhood")).alias("area"), "month_start", "price")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("stays_in_month").alias("nights")))
+    group = Window.partitionBy("area", "month_start")
+    cheaper = F.sum("n").over(group.orderBy("price")) - F.col("n")
+    decile = (F.floor(cheaper * 10 / F.sum("n").over(group)) + 1).cast("int")
+    return (prices.withColumn("price_decile", decile).groupBy("area", "month_start", "price_decile")
+            .agg(F.sum("n").alias("n_rows"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+                 F.sum("nights").cast("bigint").alias("booked_nights"))
+            .withColumn("occupancy_rate", F.col("booked_nights") / (F.col("n_rows") * 30.0)))
+
+
+def host_name_changes(history: DataFrame) -> DataFrame:
+    """Changes of a host's name between its versions; versions without a name are passed over."""
+    named = history.where(F.col("host_name").isNotNull())
+    before = F.lag("host_name").over(Window.partitionBy("host_id").orderBy("valid_from"))
+    return (named.withColumn("old_name", before).where(F.col("old_name") != F.col("host_name"))
+            .select("host_id", F.col("valid_from").alias("changed_on"), "old_name", F.col("host_name").alias("new_name")))

@@ -174,10 +174,11 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     so every step starts from stored Parquet: lineage stays short, a lost executor
     recomputes one layer at most, and a rerun after a stop rewrites the same tables.
     Histories are merged, not rebuilt: the first run backfills them, later runs merge
-    the current dimension rows by the timestamp rule into their open versions and
+    the months that arrived since, one after the other, into the open versions and
     append only the versions that closed, which leaves them unchanged when the input
     is unchanged.
     """
+    from lodgeflow.operators.history import extend_history
     from lodgeflow.operators.quality import check_summary
     from lodgeflow.plans.audits import SILVER_CHECKS
     from lodgeflow.sources.versioned import HistoryStore
@@ -215,21 +216,17 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
         logging.getLogger(__name__).warning("silver checks failing: %s", failing)
     fact = store("fact_listings_monthly", silver.fact_listings_monthly(clean), "month_start")
 
-    backfills = {
-        "snapshot_host": (lambda: snapshots.host_history(clean),
-                          lambda h: snapshots.merge_hosts(h, dims["dim_hosts"])),
-        "snapshot_location": (lambda: snapshots.location_history(clean, suburbs, codes),
-                              lambda h: snapshots.merge_locations(h, dims["dim_location"])),
-        "snapshot_property": (lambda: snapshots.property_history(clean),
-                              lambda h: snapshots.merge_types(h, dims["dim_property"], "property_type")),
-        "snapshot_roomtype": (lambda: snapshots.roomtype_history(clean),
-                              lambda h: snapshots.merge_types(h, dims["dim_roomtype"], "room_type")),
+    monthly = {
+        "snapshot_host": ("host_id", snapshots.host_history(clean)),
+        "snapshot_location": ("host_neighbourhood", snapshots.location_history(clean, suburbs, codes)),
+        "snapshot_property": ("property_type", snapshots.property_history(clean)),
+        "snapshot_roomtype": ("room_type", snapshots.roomtype_history(clean)),
     }
     histories = {}
-    for name, (backfill, merge) in backfills.items():
+    for name, (key, versions) in monthly.items():
         table = HistoryStore(spark, f"{target}/history/{name}")
         open_versions = table.open.read()
-        table.commit(backfill() if open_versions is None else merge(open_versions))
+        table.commit(versions if open_versions is None else extend_history(open_versions, versions, key))
         histories[name] = table.read()
         counts[name] = histories[name].count()
 
