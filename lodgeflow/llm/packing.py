@@ -10,7 +10,9 @@ small at any scale; Spark then places every piece by its rank among those of its
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from pathlib import Path
@@ -28,7 +30,9 @@ WINDOW, END_ID = 4096, 2
 DRAWS, DEEPEST = 20_000, 8
 STEPS = 300
 #: Distinct words whose ids a task remembers, and pieces of one length ranked together.
-MOST_HELD, RANKED_TOGETHER = 300_000, 1_000
+MOST_HELD, RANKED_TOGETHER = 600_000, 1_000
+#: Words that no normalizer changes but for their case: Latin letters, then ASCII signs but no apostrophe.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 Plan = list[tuple[tuple[int, ...], int]]
 
@@ -113,6 +117,53 @@ def _slots(plan: Plan) -> dict[str, np.ndarray]:
     return dict(zip(("length", "first", "copies", "sequence", "offset"), table.T))
 
 
+class PartIds(dict):
+    """Ids of runs of Latin letters in lower case and of ASCII signs, merged when first looked up."""
+
+    def __init__(self, tokenizer) -> None:
+        from tokenizers import pre_tokenizers
+
+        super().__init__({"": b""})
+        self.merges = tokenizer.model
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: in_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+
+    def __missing__(self, part: str) -> bytes:
+        merged = self.merges.tokenize(part if part.isascii() else part.translate(self.letters))
+        found = self[part] = array("I", [token.id for token in merged]).tobytes()
+        return found
+
+
+class WordIds(dict):
+    """Ids of words between white space, as unsigned 32-bit numbers, encoded when first looked up.
+
+    Plain words, which are most, go straight to the merges of the tokenizer; its normalizers
+    and patterns cost several times as much and would only lower their case and split the
+    signs off.
+    """
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.parts = PartIds(self.tokenizer)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if plain := PLAIN_WORD.fullmatch(text):
+            found = self.parts[plain[1].lower()] + self.parts[plain[2]]
+        else:
+            found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = found
+        return found
+
+    def forget(self) -> None:
+        self.clear()
+        self.parts = PartIds(self.tokenizer)
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens) of every piece of every document.
 
@@ -124,21 +175,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW,
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        ids: dict[bytes, bytes] = {}
+        ids = WordIds(definition)
         for batch in in_parts(batches):
-            rows, words = [], [text.split() for text in texts_as_bytes(batch)]
+            rows = []
             if len(ids) > MOST_HELD:
-                ids.clear()
-            new = list(set().union(*words).difference(ids))
-            for part in (new[i:i + 2_000] for i in range(0, len(new), 2_000)):
-                for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                    ids[word] = np.array(found.ids, dtype="<u4").tobytes()
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), words):
-                tokens = b"".join(map(ids.__getitem__, own)) + end
+                ids.forget()
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_as_bytes(batch)):
+                tokens = b"".join(map(ids.__getitem__, text.split())) + end
                 for start in range(0, len(tokens), 4 * window):
                     piece = tokens[start:start + 4 * window]
                     rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(tokens) // 4))
