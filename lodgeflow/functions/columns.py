@@ -19,7 +19,7 @@ MISSING_TOKENS = ["NaN", "NaT", "NA", "N/A"]
 # with the text shape it accepts.
 DATE_FORMATS = [("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"), ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$")]
 
-# Text that reads as a true or false flag, compared after trimming and lower-casing.
+# Text that reads as a true or false flag, compared after lower-casing.
 TRUE_WORDS = ["t", "true"]
 FALSE_WORDS = ["f", "false"]
 
@@ -59,7 +59,7 @@ def parse_date(c: str | Column) -> Column:
 
 def parse_flag(c: str | Column) -> Column:
     """``t``/``true`` and ``f``/``false`` in any case to a boolean, else NULL."""
-    t = F.lower(F.trim(_col(c)))
+    t = F.lower(_col(c))
     return F.when(t.isin(TRUE_WORDS), F.lit(True)).when(t.isin(FALSE_WORDS), F.lit(False))
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.plans import analyses, audits, bronze, estimates, insights, marts, models, raw
 from lodgeflow.plans.warehouse import ListingWarehouse, refresh_warehouse
-from lodgeflow.session import fresh_folder
+from lodgeflow.plans.analyses import REPORT_END, REPORT_START
+from lodgeflow.session import fresh_folder, stage_table
 from lodgeflow.sources import landing
 from lodgeflow.sources.tables import SourceTables
 
@@ -53,7 +54,8 @@ def raw_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return raw.date_parse_quarantine(_wh(spark, folder).current)
+    """Store the unreadable dates in a table of their own and return it."""
+    return stage_table(raw.date_parse_quarantine(_wh(spark, folder).current), "date-quarantine")
 
 
 def bronze_listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,9 +186,11 @@ def dm_host_neighbourhood_every_version(spark: SparkSession, folder: str, as_of:
 
 # Analyses ---------------------------------------------------------------------------
 
-def lga_top_bottom_demographics(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+def lga_top_bottom_demographics(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = REPORT_START,
+                                end: RunDate = REPORT_END, k: int = 3) -> DataFrame:
     wh = _gold(spark, folder, as_of=as_of)
-    return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01, wh.census_g02)
+    return analyses.lga_top_bottom_demographics(wh.host_neighbourhood_mart, wh.codes, wh.census_g01, wh.census_g02,
+                                                start, end, k)
 
 
 def lga_top_bottom_demographics_nulls_ranked(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -205,9 +209,10 @@ def age_revenue_regression(spark: SparkSession, folder: str, as_of: RunDate = No
     return analyses.age_revenue_regression(age_revenue_points(spark, folder, as_of))
 
 
-def best_listing_type(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+def best_listing_type(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = REPORT_START,
+                      end: RunDate = REPORT_END, k: int = 5) -> DataFrame:
     wh = _gold(spark, folder, as_of=as_of)
-    return analyses.best_listing_type(wh.listing_neighbourhood_mart, wh.fact_scd)
+    return analyses.best_listing_type(wh.listing_neighbourhood_mart, wh.fact_scd, start, end, k)
 
 
 def multi_listing_hosts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -218,13 +223,15 @@ def host_concentration(spark: SparkSession, folder: str, as_of: RunDate = None)
     return analyses.host_concentration(multi_listing_hosts(spark, folder, as_of))
 
 
-def single_listing_host_count(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return analyses.single_listing_host_count(_wh(spark, folder, as_of=as_of).fact)
+def single_listing_host_count(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = REPORT_START,
+                              end: RunDate = REPORT_END) -> DataFrame:
+    return analyses.single_listing_host_count(_wh(spark, folder, as_of=as_of).fact, start, end)
 
 
-def mortgage_coverage(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+def mortgage_coverage(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = REPORT_START,
+                      end: RunDate = REPORT_END) -> DataFrame:
     wh = _wh(spark, folder, as_of=as_of)
-    return analyses.mortgage_coverage(wh.fact, wh.codes, wh.census_g02)
+    return analyses.mortgage_coverage(wh.fact, wh.codes, wh.census_g02, start, end)
 
 
 def mortgage_coverage_per_area(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:

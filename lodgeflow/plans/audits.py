@@ -95,9 +95,11 @@ def _overlapping_pairs(history: DataFrame, key: str) -> DataFrame:
     Counted with one sorted sweep per key instead of pairing versions: all pairs minus
     the disjoint ones, where a pair is disjoint when one version ends at or before the
     other starts. Ends and starts are merged in one ordered stream; at each start, the
-    running count of ends seen so far is the number of versions wholly before it.
+    running count of ends seen so far is the number of versions wholly before it. A
+    version that ends when it starts covers no time and overlaps nothing.
     """
-    v = history.where(F.col(key).isNotNull()).select(key, "valid_from", "valid_to")
+    covers_time = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    v = history.where(F.col(key).isNotNull() & covers_time).select(key, "valid_from", "valid_to")
     far = C.open_end()
     events = v.select(key, F.col("valid_from").alias("_at"), F.lit(1).alias("_kind")).unionByName(
         v.select(key, F.coalesce("valid_to", far).alias("_at"), F.lit(0).alias("_kind"))

@@ -81,6 +81,7 @@ def stays_training_rows(fact: DataFrame, codes: DataFrame) -> DataFrame:
                       & (F.col("price") > 0))
     rows = rows.join(code, F.upper("listing_neighbourhood") == F.col("_a"), "left")
     return rows.select(
+        "listing_id",
         F.coalesce(C.norm_key("property_type"), F.lit("unknown")).alias("property_type"),
         F.coalesce(C.norm_key("room_type"), F.lit("unknown")).alias("room_type"),
         F.coalesce("accommodates", F.lit(0)).cast("double").alias("accommodates"),
@@ -89,13 +90,20 @@ def stays_training_rows(fact: DataFrame, codes: DataFrame) -> DataFrame:
         F.col("stays_in_month").cast("double").alias("stays"))
 
 
+def split_by_listing(rows: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Training and held-out rows: all rows of one listing are on the same side."""
+    fifth = F.pmod(F.xxhash64(F.lit(seed), "listing_id"), F.lit(5))
+    return rows.where(fifth != 0), rows.where(fifth == 0)
+
+
 def stays_model_by_listing_type(fact: DataFrame, codes: DataFrame, seed: int = 7) -> DataFrame:
     """Predict monthly stays from listing type, capacity, area and price; rank listing types.
 
-    A linear model over one-hot categories, capacity and log price is trained on 80%
-    of the active rows and scored on the held-out 20%. Per (property, room, capacity)
-    the result gives rows, mean actual stays, mean predicted stays and its rank, with
-    the held-out error of the model next to that of always predicting the mean.
+    A linear model over one-hot categories, capacity and log price is trained on the
+    active rows of four fifths of the listings and scored on those of the others, so no
+    listing is on both sides. Per (property, room, capacity) the result gives rows, mean
+    actual stays, mean predicted stays and its rank, with the held-out error of the model
+    next to that of always predicting the mean.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import RegressionEvaluator
@@ -103,7 +111,7 @@ def stays_model_by_listing_type(fact: DataFrame, codes: DataFrame, seed: int = 7
     from pyspark.ml.regression import LinearRegression
 
     rows = stays_training_rows(fact, codes)
-    train, test = rows.randomSplit([0.8, 0.2], seed=seed)
+    train, test = split_by_listing(rows, seed)
     cats = ["property_type", "room_type", "area"]
     stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],

@@ -22,8 +22,8 @@ def _date(c: str) -> str:
 
 
 def _flag(c: str) -> str:
-    return (f"CASE WHEN lower(trim({c})) IN ('t','true') THEN true "
-            f"WHEN lower(trim({c})) IN ('f','false') THEN false END")
+    return (f"CASE WHEN lower({c}) IN ('t','true') THEN true "
+            f"WHEN lower({c}) IN ('f','false') THEN false END")
 
 
 def _money(c: str) -> str:
@@ -575,7 +575,8 @@ def _integrity(name: str, table: str, key: str) -> str:
   (SELECT count(DISTINCT {key}) FROM {table}) AS "keys",
   (SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) FILTER (WHERE valid_to IS NULL) <> 1)) AS bad_open,
   (SELECT count(*) FROM {table} a JOIN {table} b ON a.{key} = b.{key} AND a.valid_from < b.valid_from
-     AND b.valid_from < coalesce(a.valid_to, DATE '9999-12-31')) AS "overlaps"
+     AND b.valid_from < coalesce(a.valid_to, DATE '9999-12-31')
+     AND (b.valid_to IS NULL OR b.valid_to > b.valid_from)) AS "overlaps"
 """
 
 

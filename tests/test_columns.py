@@ -27,9 +27,9 @@ def test_missing_spellings_become_null(spark):
 
 
 def test_flags_any_case(spark):
-    rows = [("t",), ("TRUE",), ("f",), ("False",), ("yes",), (None,)]
+    rows = [("t",), ("TRUE",), ("f",), ("False",), ("yes",), (" t ",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(C.parse_flag("s")).collect()]
-    assert got == [True, True, False, False, None, None]
+    assert got == [True, True, False, False, None, None, None]
 
 
 def test_scrape_id_whole_numbers(spark):
