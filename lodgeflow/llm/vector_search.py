@@ -185,14 +185,12 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``embeddings`` has vec_id and embedding; score is their cosine in double precision, ties
     go to the smaller vec_id. Vectors that are null, of length zero, or hold a null or a
-    number that isn't finite take no part, nor do those of another dimension than the
-    largest occurring one. Fewer than ``k`` other vectors give fewer rows. Repeated rows of one vec_id count once.
+    number that isn't finite take no part. Only vectors of the same dimension are compared.
+    Fewer than ``k`` other vectors give fewer rows. Repeated rows of one vec_id count once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = embeddings.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), is_query.alias("asked")) \
-        .where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    size = vectors.agg(F.max(F.size("embedding"))).first()[0]
-    vectors = vectors.where(F.size("embedding") == (size or 0)).dropDuplicates(["vec_id"])
+        .where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()).dropDuplicates(["vec_id"])
 
     # Of equal vectors the k + 1 smallest ids are enough for any query, one of them or not.
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(SHARDS))
