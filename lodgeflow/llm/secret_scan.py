@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.words import in_parts, texts_as_str
@@ -36,6 +37,8 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 BUCKETS, FEATURES = 1 << 12, 13
 MOST_WINDOWS, MOST_TOKENS = 3_000, 64
 STEPS, RATE, DECAY = 60, 0.3, 1e-4
+#: Shards in which the windows of all tasks are first thinned out.
+SHARDS = 16
 
 Span = tuple[int, int, int, int]  # start, kind, end, start of the secret value
 
@@ -148,25 +151,50 @@ class SecretTagger:
 
 
 def _tagged_windows(docs: DataFrame, most: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Features and tags of windows, tagged by what the patterns found in them."""
+    """Features and tags of distinct windows, tagged by what the patterns found in them.
+
+    The windows with the smallest hashes are taken, whatever the order of ``docs``: at most half of
+    ``most`` with a secret, and as many without.
+    """
+    half = (most + 1) // 2
+
     def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict[int, tuple]] = [{}, {}]  # by hash, without and with a secret
+
+        def least(rows: dict[int, tuple]) -> dict[int, tuple]:
+            return {key: rows[key] for key in sorted(rows)[:half]}
+
+        bound = [1 << 63, 1 << 63]
         for batch in in_parts(batches):
-            xs, ys = [], []
             for lang, text in zip(batch.column("lang").to_pylist(), texts_as_str(batch)):
                 known = [(value, end) for _, _, end, value in pattern_spans(text)]
                 for tokens in windows(text):
                     tokens = tokens[:MOST_TOKENS]
                     inside = [any(t.start() < end and t.end() > start for start, end in known) for t in tokens]
-                    xs.append(features([t[0] for t in tokens], lang, text).ravel())
-                    ys.append([OUTSIDE if not now else INSIDE if before else BEGIN for before, now in zip([False, *inside], inside)])
-            yield pa.RecordBatch.from_arrays([pa.array(xs, pa.list_(pa.int64())), pa.array(ys, pa.list_(pa.int64()))], names=["x", "y"])
-
-    rows = docs.select("lang", "text").mapInArrow(noted, "x array<long>, y array<long>").limit(most).collect()
+                    key, found = xxhash.xxh64_intdigest(text[tokens[0].start():tokens[-1].end()].encode("utf-8", "replace")) >> 1, any(inside)
+                    if key >= bound[found] or key in held[found]:
+                        continue
+                    held[found][key] = (features([t[0] for t in tokens], lang, text).ravel(),
+                                        [OUTSIDE if not now else INSIDE if before else BEGIN for before, now in zip([False, *inside], inside)])
+                    if len(held[found]) >= 2 * half:
+                        held[found] = least(held[found])
+                        bound[found] = max(held[found])
+        for found, rows in enumerate(map(least, held)):
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array([bool(found)] * len(rows), pa.bool_()),
+                                              pa.array([x for x, _ in rows.values()], pa.list_(pa.int64())),
+                                              pa.array([y for _, y in rows.values()], pa.list_(pa.int64()))], names=["key", "found", "x", "y"])
+
+    rows = docs.select("lang", "text").mapInArrow(noted, "key long, found boolean, x array<long>, y array<long>")
+    # Tasks' windows are first thinned out in shards, so that no task has to read all of them.
+    for keys in (["found", F.col("key") % SHARDS], ["found"]):
+        rows = rows.dropDuplicates(["key", "found"]) if len(keys) > 1 else rows
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("key"))).where(F.col("place") <= half)
+    rows = sorted(rows.select("key", "x", "y").collect())
     return [np.array(r["x"]).reshape(-1, FEATURES) for r in rows], [np.array(r["y"]) for r in rows]
 
 
 def fit_tagger(docs: DataFrame, most_windows: int = MOST_WINDOWS) -> SecretTagger | None:
-    """A tagger learnt from ``most_windows`` windows of ``docs`` at most; None without a secret in them."""
+    """A tagger learnt from about ``most_windows`` windows of ``docs`` at most; None if no window holds a secret."""
     rows, tags = _tagged_windows(docs, most_windows)
     return SecretTagger.fit(rows, tags) if any(t.any() for t in tags) else None
 
