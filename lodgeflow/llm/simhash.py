@@ -51,14 +51,14 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int(sum(1 << i for i in np.flatnonzero(2 * counts > len(hashes)).tolist()))
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """(doc_id, bits) of every document: bits holds the fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The keys and bits of every document: bits holds the fingerprint as a signed long."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t, shingle) for t in texts_as_bytes(batch)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keys), pa.array(bits.view(np.int64))], names=[*keys, "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, bits long")
+    return docs.select(*keys, "text").mapInArrow(hashed, ", ".join(f"{key} long" for key in keys) + ", bits long")
 
 
 def cells(bits: np.ndarray) -> np.ndarray:
@@ -155,6 +155,14 @@ def links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     return pairs.unionByName(shared)
 
 
+def _named(prints: DataFrame, key: str, most_bits: int) -> DataFrame:
+    """(bits, component_id) of every distinct fingerprint; component_id is the smallest key that links reach."""
+    distinct = stage_table(prints.groupBy("bits").agg(F.min(key).alias("id")), "simhash-distinct")
+    components = connected_components(links(distinct, most_bits), "one", "other")
+    return stage_table(distinct.join(components.withColumnRenamed("node", "id"), "id", "left")
+                       .select("bits", F.coalesce("component", "id").alias("component_id")), "simhash-components")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -165,15 +173,21 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MO
     than a shingle is one shingle. Rows repeat if ``docs`` repeats them.
     """
     prints = stage_table(fingerprints(docs, shingle), "simhash")
-    distinct = stage_table(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "simhash-distinct")
-    components = connected_components(links(distinct, most_bits), "one", "other")
-    named = stage_table(distinct.join(components.withColumnRenamed("node", "id"), "id", "left")
-                        .select("bits", F.coalesce("component", "id").alias("component_id")), "simhash-components")
+    named = _named(prints, "doc_id", most_bits)
     return prints.join(named, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: the one with the smallest doc_id."""
-    kept = stage_table(near_duplicates(docs, shingle, most_bits).where("doc_id = component_id").select("doc_id").distinct(), "simhash-kept")
-    # The kept ids grow with the documents, so they are never broadcast.
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates: one with the smallest doc_id.
+
+    Rows that repeat a doc_id, or have none, take part like any other; a row without a doc_id is
+    kept only if its whole group has none.
+    """
+    # Row keys are stored, so that they stay the same however often the rows are read.
+    rows = stage_table(docs.withColumn("row_key", F.monotonically_increasing_id()), "simhash-rows")
+    prints = stage_table(fingerprints(rows, shingle, ("row_key", "doc_id")), "simhash")
+    first = prints.groupBy("bits").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    kept = stage_table(first.join(_named(prints, "row_key", most_bits), "bits").groupBy("component_id").agg(F.min("first").alias("first"))
+                       .select("first.row_key"), "simhash-kept")
+    # The kept keys grow with the documents, so they are never broadcast.
+    return rows.join(kept.hint("merge"), "row_key", "left_semi").select(docs.columns)
