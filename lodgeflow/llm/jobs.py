@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import byte_bpe, packing, pitman_yor, secret_scan, simhash, url_filter, vector_search
+from lodgeflow.llm import byte_bpe, merkle, minhash, packing, pitman_yor, secret_scan, simhash, token_alignment, url_filter, vector_search
 from lodgeflow.llm.quality_classifier import QualityClassifier
 from lodgeflow.llm.quality_rules import QualityRules
+from lodgeflow.session import stage_table
 from lodgeflow.sources.tables import read_table
 
 
@@ -20,6 +21,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fifth() -> Column:
+    """A number from 0 to 4 that depends on the document's id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold passwords, keys and tokens."""
     return secret_scan.scan(read_table(spark, folder, "documents"))
@@ -44,8 +50,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents by a model that has not seen one fifth of them."""
-    fifth = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
-    return pitman_yor.score(read_table(spark, folder, "documents"), fifth == 1)
+    return pitman_yor.score(read_table(spark, folder, "documents"), _fifth() == 1)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +71,29 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in training sequences."""
     return packing.pack(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def tamper_proof_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle root over all documents, tried on a copy of the table in which a fifth of the texts lost their capitals."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = ("doc_id", "source", "lang", "n_chars")
+    original, altered = merkle.record_hash(*fields, "text"), merkle.record_hash(*fields, F.translate("text", capitals, capitals.lower()))
+    docs = read_table(spark, folder, "documents")
+    records = docs.select("doc_id", "source", original.alias("leaf"), F.when(_fifth() == 0, altered).otherwise(original).alias("received"))
+    return merkle.prove(records, "source", "doc_id") \
+        .select("doc_id", "leaf", "subroot", "root", merkle.siblings_hash().alias("proof_sha256"), merkle.folded("received").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their runs of four words."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are."""
+    aligned = token_alignment.align(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = ("n_a", "n_b", "n_groups", "n_links")
+    stored = stage_table(aligned.select("doc_id", *counts, "links", "times", digest), "aligned-tokens")
+    return token_alignment.with_link_scores(stored).select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
