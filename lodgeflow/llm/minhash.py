@@ -6,15 +6,16 @@ only the low bits are kept, and counting the places where these differ estimates
 similarity, corrected for low bits that agree by chance. Candidates that may reach the
 threshold are confirmed on their full sets of shingles.
 
-Every document is first compared with one candidate only, the most similar of the first
+Every document is first compared with one candidate only, the most similar of the central
 documents of its bands. What these links connect needs no further comparison, so a large
-group of near copies costs about one comparison for each of them. All candidates that are
-not connected yet are then compared with each other.
+group of near copies costs about one comparison for each of them. Candidates that are not
+connected yet are then all compared, first by longer signatures that few of them pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -28,16 +29,13 @@ from lodgeflow.operators.graph import connected_components
 from lodgeflow.session import stage_table
 
 SHINGLE, LEAST_PERCENT, SEED = 4, 80, 42
-#: Minima of a signature, how many of them make a band, and how many low bits of each are kept.
-MINIMA, BAND, LOW_BITS = 128, 4, 4
-#: Candidates estimated below this similarity are dropped: over five standard errors below the threshold.
-LEAST_ESTIMATE = 0.6
+#: Minima of the signature that bands are made of, and how many of them make a band.
+MINIMA, BAND = 128, 4
 #: Documents of one band that are compared in one task; larger bands are cut into blocks.
 BLOCK = 2048
 #: Distinct words whose hashes a task remembers.
 MOST_HELD = 1_000_000
-_ODD = np.random.default_rng(SEED).integers(0, 1 << 63, MINIMA + 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_WORDS = MINIMA // 64
+_ODD = np.random.default_rng(SEED).integers(0, 1 << 63, 1032, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class WordHashes(dict):
@@ -67,18 +65,54 @@ def shingles(text: bytes, hashes: WordHashes, width: int = SHINGLE) -> np.ndarra
     return np.unique(joined)
 
 
-def minima(sets: np.ndarray) -> np.ndarray:
-    """The smallest hash of a set under each of the hash functions."""
-    found = np.full(MINIMA, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(sets), 512):
-        np.minimum(found, (sets[None, at:at + 512] * _ODD[:MINIMA, None]).min(axis=1), out=found)
+def minima(sets: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    """The smallest hash of a set under each of ``count`` hash functions."""
+    found, step = np.full(count, np.iinfo(np.uint64).max, dtype=np.uint64), (1 << 16) // count
+    for at in range(0, len(sets), step):
+        np.minimum(found, (sets[None, at:at + step] * _ODD[:count, None]).min(axis=1), out=found)
     return found
 
 
-def packed_low_bits(signatures: np.ndarray) -> np.ndarray:
-    """Rows of 64-bit words: the lowest bit of all minima, then their second lowest, and so on."""
-    planes = [np.packbits((signatures >> np.uint64(b) & np.uint64(1)).astype(np.uint8), axis=1) for b in range(LOW_BITS)]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
+@dataclass(frozen=True)
+class LowBits:
+    """The ``bits`` low bits of each of a number of minima, packed in 64-bit words.
+
+    The words hold the lowest bit of all minima first, then their second lowest, and so on.
+    """
+
+    minima: int
+    bits: int
+
+    def pack(self, signatures: np.ndarray) -> np.ndarray:
+        signatures = _mixed(signatures)  # the low bits of a product only depend on the low bits of its factors
+        planes = [np.packbits((signatures >> np.uint64(b) & np.uint64(1)).astype(np.uint8), axis=1) for b in range(self.bits)]
+        return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
+
+    def similarity(self, differing: Column | np.ndarray) -> Column | np.ndarray:
+        """Similarity from the number of minima whose low bits differ; some of the others agree by chance."""
+        chance = 2.0 ** -self.bits
+        return (1 - differing / self.minima - chance) / (1 - chance)
+
+    @property
+    def least(self) -> float:
+        """Estimates of texts at the threshold fall below this once in three million times (five standard errors)."""
+        chance = 2.0 ** -self.bits
+        agree = chance + (1 - chance) * LEAST_PERCENT / 100
+        return LEAST_PERCENT / 100 - 5 * (agree * (1 - agree) / self.minima) ** 0.5 / (1 - chance)
+
+    def between(self, one: str, other: str) -> Column:
+        """Estimated similarity of two columns of packed words."""
+        words = self.minima // 64
+        planes = [[F.col(one)[b * words + w].bitwiseXOR(F.col(other)[b * words + w]) for b in range(self.bits)] for w in range(words)]
+        return self.similarity(reduce(Column.__add__, [F.bit_count(reduce(Column.bitwiseOR, p)) for p in planes]))
+
+    def between_rows(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_or.reduce((one ^ other).view(np.uint64).reshape(-1, self.bits, self.minima // 64), axis=1)
+        return self.similarity(np.bitwise_count(differing).sum(axis=1))
+
+
+#: Low bits kept of every document, and of those that have candidates.
+SHORT, LONG = LowBits(MINIMA, 4), LowBits(1024, 2)
 
 
 def band_keys(signatures: np.ndarray) -> np.ndarray:
@@ -89,21 +123,6 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _corrected(differing: Column | np.ndarray) -> Column | np.ndarray:
-    """Similarity from the number of minima whose low bits differ; some of the others agree by chance."""
-    chance = 2.0 ** -LOW_BITS
-    return (1 - differing / MINIMA - chance) / (1 - chance)
-
-
-def estimate(one: str, other: str) -> Column:
-    """Estimated similarity of two columns of packed low bits."""
-    differing = []
-    for word in range(_WORDS):
-        planes = [F.col(one)[b * _WORDS + word].bitwiseXOR(F.col(other)[b * _WORDS + word]) for b in range(LOW_BITS)]
-        differing.append(F.bit_count(reduce(Column.bitwiseOR, planes)))
-    return _corrected(reduce(Column.__add__, differing))
-
-
 def sketches(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_key, low_bits, bands) of every document."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +131,7 @@ def sketches(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
             sets = [shingles(t, hashes, width) for t in texts_as_bytes(batch)]
             signatures = np.array([minima(s) for s in sets], dtype=np.uint64).reshape(len(sets), MINIMA)
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(v.ravel()), v.shape[1]).cast(pa.list_(pa.int64()))
-                     for v in (packed_low_bits(signatures), band_keys(signatures))]
+                     for v in (SHORT.pack(signatures), band_keys(signatures))]
             keys = pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(map(len, sets), pa.int64()), keys, *lists],
                                              names=["doc_id", "text_key", "n_shingles", "set_key", "low_bits", "bands"])
@@ -124,20 +143,22 @@ def sketches(docs: DataFrame, width: int = SHINGLE) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the ``wanted`` documents (id, doc_id, text_key)."""
+    """(id, shingles, low_bits) of the ``wanted`` documents (id, doc_id, text_key)."""
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen = WordHashes(), set()
         for batch in in_parts(batches):
             fresh = [i for i, key in enumerate(batch.column("id").to_pylist()) if not (key in seen or seen.add(key))]  # repeated rows
             batch = batch.take(pa.array(fresh, pa.int64()))
-            sets = [shingles(t, hashes, width).view(np.int64) for t in texts_as_bytes(batch)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
+            sets = [shingles(t, hashes, width) for t in texts_as_bytes(batch)]
+            low_bits = LONG.pack(np.array([minima(s, LONG.minima) for s in sets], dtype=np.uint64).reshape(-1, LONG.minima))
+            lists = [pa.array([v.view(np.int64) for v in values], pa.list_(pa.int64())) for values in (sets, low_bits)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], names=["id", "shingles", "low_bits"])
             if len(hashes) > MOST_HELD:
                 hashes.clear()
 
     texts = docs.select(F.col("doc_id").alias("of"), F.xxhash64("text").alias("key"), "text")
     found = texts.join(wanted.hint("shuffle_hash"), texts["of"].eqNullSafe(wanted["doc_id"]) & (texts["key"] == wanted["text_key"]))
-    return stage_table(found.select("id", "text").mapInArrow(computed, "id long, shingles array<long>"), "minhash-sets")
+    return stage_table(found.select("id", "text").mapInArrow(computed, "id long, shingles array<long>, low_bits array<long>"), "minhash-sets")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -149,24 +170,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFra
 
 
 def _apart(rows: DataFrame) -> DataFrame:
-    """Candidates (one, other) in a common band that are not connected yet.
+    """Candidates (one, other) that are not connected yet, each pair once.
 
-    ``rows`` has band, id, component, low_bits and ``main``, the component of the band's first
-    document. Documents of the main component are only compared with those outside it. Large
-    bands are cut into blocks, and each block of documents outside the main component meets
-    each block of all documents in a task of its own.
+    ``rows`` has a row for each document in each band: band, id, component, low_bits, its
+    ``bands`` and ``main``, the component of the band's central document. Documents of the main
+    component are only compared with those outside it. Large bands are cut into blocks, and
+    each block of documents outside the main component meets each block of all documents in a
+    task of its own.
     """
     outside = F.col("component") != F.col("main")
     sizes = rows.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.ceil(F.count_if(outside) / BLOCK).alias("outer_blocks")) \
         .where("outer_blocks > 0")
-    sized = rows.join(sizes, "band")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), F.explode(F.expr("sequence(0L, outer_blocks - 1)")).alias("outer_block")
-    every = sized.select("band", "id", "component", "low_bits", F.lit(False).alias("outer"), *own)
-    outer = sized.where(outside).select("band", "id", "component", "low_bits", F.lit(True).alias("outer"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"),
+    sized = rows.join(sizes, "band").withColumn("inner", ~outside)
+    columns = ["band", "id", "component", "inner", "low_bits", "bands"]
+    every = sized.select(*columns, F.lit(False).alias("outer"), F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
+                         F.explode(F.expr("sequence(0L, outer_blocks - 1)")).alias("outer_block"))
+    outer = sized.where(outside).select(*columns, F.lit(True).alias("outer"), F.explode(F.expr("sequence(0L, blocks - 1)")).alias("block"),
                                         F.pmod(F.xxhash64("id"), F.col("outer_blocks")).alias("outer_block"))
-    cells = every.unionByName(outer).select(F.xxhash64("band", "block", "outer_block").alias("cell"), "id", "component", "low_bits", "outer")
+    cells = every.unionByName(outer).select(F.xxhash64("band", "block", "outer_block").alias("cell"), *columns, "outer")
 
-    def similar(cell, ids, component, bits, outer) -> pa.RecordBatch:
+    def similar(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
+        cell, ids, component, inner, outer = (rows[c] for c in ("cell", "id", "component", "inner", "outer"))
         ones, others = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
         left = np.arange(len(cell))
         for shift in range(1, len(cell)):
@@ -175,28 +199,32 @@ def _apart(rows: DataFrame) -> DataFrame:
             if not len(left):
                 break
             pair = left[(component[left] != component[left + shift]) & (outer[left] != outer[left + shift])]
-            differing = np.bitwise_or.reduce((bits[pair] ^ bits[pair + shift]).reshape(-1, LOW_BITS, _WORDS), axis=1)
-            pair = pair[_corrected(np.bitwise_count(differing).sum(axis=1)) >= LEAST_ESTIMATE]
-            ones.append(ids[pair])
-            others.append(ids[pair + shift])
-        one, other = np.concatenate(ones), np.concatenate(others)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(one, other)), pa.array(np.maximum(one, other))], names=["one", "other"])
+            one, other = np.where(outer[pair], pair, pair + shift), np.where(outer[pair], pair + shift, pair)
+            once = inner[other] | (ids[one] < ids[other])  # two documents outside the main component meet twice
+            one, other = one[once], other[once]
+            near = LONG.between_rows(rows["low_bits"][one], rows["low_bits"][other]) >= LONG.least
+            one, other = one[near], other[near]
+            common = (rows["bands"][one] == rows["bands"][other]).argmax(axis=1)  # the first band that both are in reports them
+            first = rows["bands"][one, common] == rows["band"][one]
+            ones.append(ids[one[first]])
+            others.append(ids[other[first]])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ones)), pa.array(np.concatenate(others))], names=["one", "other"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             if not len(batch):
                 continue
-            bits = batch.column("low_bits").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
-            rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "id", "component")] + [bits, batch.column("outer").to_numpy(zero_copy_only=False)]
-            rows = rows if held is None else [np.concatenate(x) for x in zip(held, rows)]
-            still_open = rows[0] == rows[0][-1]
-            yield similar(*(x[~still_open] for x in rows))
-            held = [x[still_open] for x in rows]
+            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("cell", "band", "id", "component", "inner", "outer")}
+            rows |= {c: batch.column(c).flatten().to_numpy().reshape(len(batch), -1) for c in ("low_bits", "bands")}
+            rows = rows if held is None else {c: np.concatenate([held[c], v]) for c, v in rows.items()}
+            still_open = rows["cell"] == rows["cell"][-1]
+            yield similar({c: v[~still_open] for c, v in rows.items()})
+            held = {c: v[still_open] for c, v in rows.items()}
         if held is not None:
-            yield similar(*held)
+            yield similar(held)
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compared, "one long, other long").distinct()
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compared, "one long, other long")
 
 
 def _components(ids: DataFrame, links: DataFrame) -> DataFrame:
@@ -222,18 +250,22 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, least_percent: int =
                         .select("set_key", F.col("first.row").alias("id"), "first.doc_id", "first.text_key"), "minhash-alike")
     named = prints.select(F.col("row").alias("id"), "low_bits", "bands").join(alike.select("id"), "id", "left_semi")
     bands = named.select("id", F.explode("bands").alias("band"))
-    leaders = bands.groupBy("band").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
-    shared = stage_table(bands.join(leaders, "band"), "minhash-bands")
-    low_bits = stage_table(named.select("id", "low_bits").join(shared.select("id").distinct(), "id"), "minhash-bits")
+    crowds = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    crowded = stage_table(bands.join(crowds, "band"), "minhash-crowded")
+    # The least changed of many near copies agrees with most others, so it lies in the fullest bands.
+    weights = crowded.groupBy("id").agg(F.sum("members").alias("weight"))
+    leaders = crowded.join(weights, "id").groupBy("band").agg(F.max(F.struct("weight", "id"))["id"].alias("leader"))
+    shared = stage_table(crowded.select("band", "id").join(leaders, "band"), "minhash-bands")
+    mates = stage_table(named.join(shared.select("id").distinct(), "id"), "minhash-mates")
 
     pairs = shared.where("id <> leader").select(F.col("id").alias("one"), F.col("leader").alias("other")).distinct()
-    ends = [low_bits.select(F.col("id").alias(name), F.col("low_bits").alias(f"{name}_bits")) for name in ("one", "other")]
-    estimated = pairs.join(ends[0], "one").join(ends[1], "other").select("one", "other", estimate("one_bits", "other_bits").alias("similarity"))
-    nearest = stage_table(estimated.where(F.col("similarity") >= LEAST_ESTIMATE).groupBy("one").agg(F.max_by("other", "similarity").alias("other")), "minhash-nearest")
+    ends = [mates.select(F.col("id").alias(name), F.col("low_bits").alias(f"{name}_bits")) for name in ("one", "other")]
+    estimated = pairs.join(ends[0], "one").join(ends[1], "other").select("one", "other", SHORT.between("one_bits", "other_bits").alias("similarity"))
+    nearest = stage_table(estimated.where(F.col("similarity") >= SHORT.least).groupBy("one").agg(F.max_by("other", "similarity").alias("other")), "minhash-nearest")
 
-    sets = _full_sets(docs, alike.join(low_bits.select("id"), "id", "left_semi").select("id", "doc_id", "text_key"), width)
+    sets = _full_sets(docs, alike.join(mates.select("id"), "id", "left_semi").select("id", "doc_id", "text_key"), width)
     links = stage_table(_confirmed(nearest, sets, least_percent), "minhash-links")
-    parts = stage_table(_components(low_bits, links), "minhash-parts")
+    parts = stage_table(_components(sets.select("id", "low_bits").join(mates.select("id", "bands"), "id"), links), "minhash-parts")
     main = parts.select(F.col("id").alias("leader"), F.col("component").alias("main"))
     apart = stage_table(_apart(shared.join(parts, "id").join(main, "leader")), "minhash-apart")
     links = links.unionByName(stage_table(_confirmed(apart, sets, least_percent), "minhash-links"))

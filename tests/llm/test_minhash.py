@@ -70,10 +70,11 @@ def test_odd_documents(spark, odd_documents, no_documents):
 def test_estimates_follow_the_true_similarity():
     draw = np.random.default_rng(3)
     one = draw.integers(0, 1 << 63, 1000, dtype=np.uint64) * np.uint64(2)
-    errors = []
+    errors = {minhash.SHORT: [], minhash.LONG: []}
     for shared in range(0, 1001, 50):
         other = np.concatenate([one[:shared], draw.integers(0, 1 << 63, 1000 - shared, dtype=np.uint64)])
-        bits = minhash.packed_low_bits(np.array([minhash.minima(one), minhash.minima(other)])).view(np.uint64).reshape(2, minhash.LOW_BITS, -1)
-        differing = np.bitwise_count(np.bitwise_or.reduce(bits[0] ^ bits[1], axis=0)).sum()
-        errors.append(minhash._corrected(int(differing)) - shared / (2000 - shared))
-    assert abs(np.mean(errors)) < 0.03 and np.abs(errors).max() < 0.17
+        for low_bits, found in errors.items():
+            packed = low_bits.pack(np.array([minhash.minima(s, low_bits.minima) for s in (one, other)]))
+            found.append(low_bits.between_rows(packed[:1], packed[1:])[0] - shared / (2000 - shared))
+    assert np.abs(errors[minhash.SHORT]).max() < 0.17 and np.abs(errors[minhash.LONG]).max() < 0.07
+    assert minhash.SHORT.least < minhash.LONG.least < 0.75
