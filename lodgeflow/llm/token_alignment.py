@@ -14,10 +14,9 @@ ranges that different tasks align; a tree of compositions puts them together.
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import accumulate
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -30,8 +29,8 @@ from lodgeflow.session import stage_table
 
 #: Longest text that is aligned in one piece, in bytes, and fragments composed in one step.
 RANGE, COMPOSED = 64 << 10, 16
-#: Distinct units that a task remembers; longer units than LONGEST_HELD are not remembered.
-MOST_HELD, LONGEST_HELD = 300_000, 200
+#: Distinct units that a task remembers, and text that it gives a tokenizer at once, in characters.
+MOST_HELD, ENCODED = 200_000, 50_000
 #: Links whose counts are sent to every task; documents' rarer links are joined with theirs.
 MOST_SENT = 500_000
 #: A space after other text and before more text.
@@ -59,25 +58,24 @@ class Tokenizers:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=pieces)
         byte_of = _byte_of()
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode() for token, i in self.a.get_vocab().items()}
+        known = {i: token for token, i in self.a.get_vocab().items()}
+        self.a_bytes = [bytes(map(byte_of.__getitem__, t)) if set(t) <= byte_of.keys() else t.encode() for t in (known.get(i, "") for i in range(max(known) + 1))]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
 
-    def encode(self, units: list[str]) -> Iterator[tuple[str, list[int], list[int]]]:
-        """Each unit with its ids; units start with a space."""
-        if units:
-            yield from zip(units, (e.ids for e in self.a.encode_batch(units, add_special_tokens=False)), self.b.encode([u[1:] for u in units], num_threads=1))
+    def encode(self, units: list[str]) -> tuple[list[int], list[int], list[bool]]:
+        """The ids of all ``units`` by both tokenizers, and which units lose bytes and so have none.
 
-
-def groups(a: list[int], a_sizes: Iterable[int], b: list[int], b_sizes: Iterable[int]) -> list[tuple[list[int], list[int]]]:
-    """Tokens of a and b between the offsets where tokens of both end."""
-    a_ends, b_ends = {e: i for i, e in enumerate(accumulate(a_sizes), 1)}, {e: i for i, e in enumerate(accumulate(b_sizes), 1)}
-    found, i, j = [], 0, 0
-    for end, to in a_ends.items():
-        if end in b_ends:
-            found.append((a[i:to], b[j:b_ends[end]]))
-            i, j = to, b_ends[end]
-    return found
+        Units start with a space; those that don't end with white space are encoded together.
+        """
+        text = "".join(units)
+        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+        if b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b]) == text.encode():
+            return a, b, [False] * len(units)
+        if len(units) == 1:
+            return [], [], [True]
+        half = len(units) // 2
+        return tuple(x + y for x, y in zip(self.encode(units[:half]), self.encode(units[half:])))
 
 
 @dataclass
@@ -103,63 +101,73 @@ class Aligner:
 
     def __init__(self, tokenizers: Tokenizers) -> None:
         self.tokenizers = tokenizers
+        self.sizes = [np.array(list(map(len, part)), dtype=np.int64) for part in (tokenizers.a_bytes, tokenizers.b_bytes)]
+        #: The text of each id in a group, followed by each sign that may come next.
+        self.shown = [[f"{i}{sign}" for sign in signs for i in range(len(part))] for part, signs in zip(self.sizes, (",|", ",;\n"))]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[str] = []
-        #: Per unit: tokens of a and b, groups, links, whether bytes are lost; then the end of its part of the links.
-        self.numbers, self.ends = array("q"), array("q", [0])
-        self.links, self.times = array("q"), array("q")
+        #: Per unit: tokens of a and b, groups, links, whether bytes are lost. A link is a * (ids of b) + b.
+        self.numbers, self.links = np.zeros((0, 5), dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def _learn(self, units: list[str]) -> None:
-        a_bytes, b_bytes = self.tokenizers.a_bytes, self.tokenizers.b_bytes
-        for unit, a, b in self.tokenizers.encode(units):
-            a_parts, b_parts, whole = [a_bytes[i] for i in a], [b_bytes[i] for i in b], unit.encode()
-            broken = b"".join(a_parts) != whole or b"".join(b_parts) != whole
-            found = [] if broken else groups(a, map(len, a_parts), b, map(len, b_parts))
-            linked: dict[int, int] = {}
-            for some, others in found:
-                for i in some:
-                    for j in others:
-                        linked[i << 32 | j] = linked.get(i << 32 | j, 0) + 1
-            self.known[unit] = len(self.texts)
-            self.texts.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in found))
-            self.numbers.extend((len(a), len(b), len(found), sum(linked.values()), broken))
-            self.links.extend(linked)
-            self.times.extend(linked.values())
-            self.ends.append(len(self.links))
+        """Align new units, all at once: they are laid end to end, and every unit's end is an end of a group."""
+        runs, size = [[]], 0
+        for unit in units:
+            if runs[-1] and (size > ENCODED or runs[-1][-1][-1].isspace()):
+                runs.append([])
+                size = 0
+            runs[-1].append(unit)
+            size += len(unit)
+        a, b, broken = map(list, map(chain.from_iterable, zip(*map(self.tokenizers.encode, runs))))
+        a, b, broken = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64), np.array(broken)
+        a_ends, b_ends = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        unit_ends = np.cumsum(np.where(broken, 0, [len(u.encode()) for u in units]))
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        a_count, b_count = np.bincount(a_group, minlength=len(ends)), np.bincount(b_group, minlength=len(ends))
+        # The first unit to reach a group's end; broken units have no length and never do.
+        unit = np.searchsorted(unit_ends, ends)
+
+        times = b_count[a_group]
+        other = np.repeat((np.cumsum(b_count) - b_count)[a_group] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        self.links = np.concatenate([self.links, np.repeat(a, times) * len(self.sizes[1]) + b[other]])
+        numbers = np.zeros((len(units), 5), dtype=np.int64)
+        for column, values in enumerate((a_count, b_count, np.ones_like(ends), a_count * b_count)):
+            np.add.at(numbers[:, column], unit, values)
+        numbers[:, 4] = broken
+        self.numbers = np.concatenate([self.numbers, numbers])
+
+        a_last = np.r_[a_group[1:] != a_group[:-1], True][:len(a)]
+        b_last = np.r_[b_group[1:] != b_group[:-1], True][:len(b)].astype(np.int64) + np.isin(b_ends, unit_ends)
+        place = np.argsort(np.concatenate([a_group * 2, b_group * 2 + 1]), kind="stable").tolist()
+        signs = [self.shown[0][i] for i in (a + a_last * len(self.sizes[0])).tolist()] + [self.shown[1][i] for i in (b + b_last * len(self.sizes[1])).tolist()]
+        shown = iter("".join([signs[i] for i in place]).split("\n"))
+        self.texts += ["" if lost else next(shown) for lost in broken.tolist()]
+        self.known.update(zip(units, range(len(self.known), len(self.texts))))
 
     def align(self, texts: list[list[str]]) -> list[Closed]:
         """The alignment of each list of units."""
-        self._learn([u for u in dict.fromkeys(u for units in texts for u in units) if u not in self.known])
-        each = [[self.known[u] for u in units] for units in texts]
-        used = np.fromiter((i for ids in each for i in ids), np.int64)
-        owner = np.repeat(np.arange(len(texts)), [len(ids) for ids in each])
-        numbers = np.array(self.numbers, dtype=np.int64).reshape(-1, 5)
-        sums = np.zeros((len(texts), 5), dtype=np.int64)
-        np.add.at(sums, owner, numbers[used])
-        # Each unit once per text, then the links of all these units, then each link once per text.
-        keys, copies = np.unique(owner * len(self.texts) + used, return_counts=True)
-        owner, used = np.divmod(keys, max(len(self.texts), 1))
-        ends = np.array(self.ends, dtype=np.int64)
-        sizes = ends[used + 1] - ends[used]
-        at = np.repeat(ends[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        links, times = np.array(self.links, dtype=np.int64)[at], np.array(self.times, dtype=np.int64)[at] * np.repeat(copies, sizes)
-        owner = np.repeat(owner, sizes)
-        order = np.lexsort((links, owner))
-        links, times, owner = links[order], times[order], owner[order]
-        first = np.flatnonzero(np.r_[True, (links[1:] != links[:-1]) | (owner[1:] != owner[:-1])][:len(links)])
-        times = np.add.reduceat(times, first) if len(first) else times
-        links, owner = links[first], owner[first]
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        found = [Closed(";".join([self.texts[i] for i in ids if self.texts[i]]), bool(n[4]), n[:4], links[i:j], times[i:j])
-                 for ids, n, i, j in zip(each, sums, cuts, cuts[1:])]
         if len(self.known) > MOST_HELD:
             self.forget()
-        for unit in [u for units in texts for u in units if len(u) > LONGEST_HELD]:
-            self.known.pop(unit, None)
-        return found
+        if new := [u for u in dict.fromkeys(chain.from_iterable(texts)) if u not in self.known]:
+            self._learn(new)
+        each = [[self.known[u] for u in units] for units in texts]
+        used = np.fromiter(chain.from_iterable(each), np.int64)
+        owner = np.repeat(np.arange(len(texts)), [len(ids) for ids in each])
+        sums = np.stack([np.bincount(owner, column[used], len(texts)) for column in self.numbers.T], axis=1).astype(np.int64)
+        sizes = self.numbers[used, 3]
+        starts = (np.cumsum(self.numbers[:, 3]) - self.numbers[:, 3])[used]
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        pairs = len(self.sizes[0]) * len(self.sizes[1])
+        keys, times = np.unique(np.repeat(owner, sizes) * pairs + self.links[at], return_counts=True)
+        owner, links = np.divmod(keys, pairs)
+        a, b = np.divmod(links, len(self.sizes[1]))
+        links, cuts = a << 32 | b, np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
+        return [Closed(";".join([self.texts[i] for i in ids if self.texts[i]]), bool(n[4]), n[:4], links[i:j], times[i:j])
+                for ids, n, i, j in zip(each, sums, cuts, cuts[1:])]
 
 
 @dataclass
