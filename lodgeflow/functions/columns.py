@@ -144,9 +144,10 @@ def round_to(c: Column, scale: int, precision: int) -> Column:
 
 
 def percent(num: Column, den: Column, scale: int = 2, precision: int = 5) -> Column:
-    """``100 * num / den`` rounded half away from zero; NULL when ``den`` is 0 or NULL."""
-    q = F.try_divide(num.cast(T.DecimalType(18, 6)) * F.lit(100),
-                     F.when(den != 0, den).cast(T.DecimalType(18, 6)))
+    """``100 * num / den`` rounded half away from zero; NULL when ``den`` is 0 or NULL or the result
+    doesn't fit. Takes values of up to 19 digits before the point and 3 after it."""
+    exact = T.DecimalType(22, 3)
+    q = F.try_divide(num.try_cast(exact) * F.lit(100), F.when(den != 0, den).try_cast(exact))
     return round_to(q, scale, precision)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, audits, bronze, estimates, insights, marts, models, raw
+from lodgeflow.plans import analyses, audits, bronze, demand, estimates, insights, marts, models, pricing, raw, restatements
 from lodgeflow.plans.warehouse import ListingWarehouse, refresh_warehouse
 from lodgeflow.plans.analyses import REPORT_END, REPORT_START
 from lodgeflow.session import fresh_folder, stage_table
@@ -341,6 +341,34 @@ def host_name_changes(spark: SparkSession, folder: str, as_of: RunDate = None) -
     return insights.host_name_changes(_wh(spark, folder, as_of=as_of).host_history)
 
 
+def listing_price_benchmark(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    return pricing.listing_price_benchmark(_wh(spark, folder, as_of=as_of).clean)
+
+
+def price_outlier_quarantine(spark: SparkSession, folder: str, as_of: RunDate = None, factor: int = pricing.OUTLIER_FACTOR,
+                             target: str | None = None) -> DataFrame:
+    """Store the monthly fact without absurd prices and return the rows that were taken out."""
+    fact = _wh(spark, folder, as_of=as_of).fact
+    _, outliers = pricing.quarantine_price_outliers(fact, target or fresh_folder(spark, "price-quarantine"), factor)
+    return outliers.select("listing_id", "month_start", "host_id", "price", "typical_price", "est_revenue")
+
+
+def neighbourhood_nights_forecast(spark: SparkSession, folder: str, last_month: RunDate = "2021-03-01") -> DataFrame:
+    return demand.nights_forecast(demand.area_nights(_wh(spark, folder).clean), last_month)
+
+
+def superhost_effect(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
+    wh = _wh(spark, folder, as_of=as_of)
+    return demand.superhost_effect(audits.superhost_transitions(wh.host_history), wh.fact)
+
+
+def published_month_restatements(spark: SparkSession, folder: str, closed_at: dt.datetime | str = "2021-01-31 00:00:00", as_of: RunDate = None,
+                                 target: str | None = None) -> DataFrame:
+    """Bring the monthly fact in ``target`` up to date; return the published figures that changed."""
+    return restatements.restate_published_months(SourceTables(spark, folder).listing_scrapes, target or fresh_folder(spark, "monthly-fact"), closed_at,
+                                                 as_of or dt.date.today())
+
+
 # Landing listing --------------------------------------------------------------------
 
 def landing_file_periods(spark: SparkSession, folder: str) -> DataFrame:

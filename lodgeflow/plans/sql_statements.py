@@ -750,3 +750,58 @@ SELECT l.cohort_month, count(*) AS listings,
                                       AND p.month_start = l.cohort_month + INTERVAL 12 MONTH)) AS retained_12m,
        retained_12m / count(*) AS share_12m
 FROM l GROUP BY 1"""
+
+
+PRICE_BENCHMARK_SQL = _with(*_BASE) + """,
+  one AS (
+    SELECT listing_id, date_trunc('month', scraped_date)::DATE AS month_start, price,
+           lower(trim(listing_neighbourhood, ' ')) AS area, lower(trim(room_type, ' ')) AS room, accommodates
+    FROM clean WHERE has_availability AND listing_id IS NOT NULL AND price IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_date)
+      ORDER BY scraped_date DESC, price DESC, lower(trim(listing_neighbourhood, ' ')) DESC NULLS LAST,
+               lower(trim(room_type, ' ')) DESC NULLS LAST, accommodates DESC NULLS LAST) = 1
+  ),
+  others AS (
+    SELECT a.listing_id, a.month_start, a.price, list_sort(list(b.price) FILTER (b.price IS NOT NULL)) AS p
+    FROM one a LEFT JOIN one b ON a.month_start = b.month_start AND a.area IS NOT DISTINCT FROM b.area AND a.room IS NOT DISTINCT FROM b.room
+      AND a.accommodates IS NOT DISTINCT FROM b.accommodates AND a.listing_id <> b.listing_id
+    GROUP BY ALL
+  ),
+  medians AS (SELECT *, len(p) AS n, ((p[(len(p) + 1) // 2] + p[len(p) // 2 + 1]) * 5)::DECIMAL(20,0) AS tenths FROM (
+    SELECT * REPLACE (list_transform(p, lambda x: (x * 100)::DECIMAL(20,0)) AS p) FROM others))
+SELECT listing_id, month_start, price, coalesce(n, 0) AS comparable, (tenths / 1000)::DECIMAL(20,3) AS median_price,
+       CASE WHEN tenths <> 0 THEN round(100 * (price::DOUBLE * 1000 - tenths) / tenths, 2)::DECIMAL(20,2) END AS gap_pct
+FROM medians"""
+
+PRICE_OUTLIERS_SQL = _with(*_FACT) + """,
+  typical AS (
+    SELECT listing_id, median(price::DOUBLE)::DECIMAL(20,3) AS typical_price
+    FROM (SELECT DISTINCT listing_id, month_start, price FROM fact WHERE price > 0 AND listing_id IS NOT NULL)
+    GROUP BY listing_id HAVING count(*) >= 3
+  )
+SELECT f.listing_id, month_start, host_id, price, typical_price, est_revenue
+FROM fact f LEFT JOIN typical t ON f.listing_id = t.listing_id
+WHERE f.listing_id IS NOT NULL AND (price <= 0 OR price >= 10 * typical_price OR price * 10 <= typical_price)"""
+
+SUPERHOST_EFFECT_SQL = "WITH t AS (" + SUPERHOST_TRANSITIONS_SQL + "), f AS (" + MONTHLY_FACT_SQL + """),
+  x AS (SELECT host_id, month_start, stays_in_month - avg(stays_in_month) OVER (PARTITION BY month_start) AS excess FROM f WHERE has_availability),
+  each_change AS (
+    SELECT from_flag, to_flag,
+           (SELECT avg(excess) FROM x WHERE x.host_id = t.host_id AND date_diff('month', x.month_start, date_trunc('month', t.changed_on)) BETWEEN 1 AND 3) AS b,
+           (SELECT avg(excess) FROM x WHERE x.host_id = t.host_id AND date_diff('month', date_trunc('month', t.changed_on), x.month_start) BETWEEN 1 AND 3) AS a
+    FROM t
+  )
+SELECT from_flag, to_flag, count(*) AS transitions, avg(b) AS avg_before, avg(a) AS avg_after, avg(a - b) AS avg_change,
+       stddev_samp(a - b) / sqrt(count(*)) AS se_change
+FROM each_change WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY ALL"""
+
+_PUBLISHED_FACT = MONTHLY_FACT_SQL.replace("listing_scrapes", "(SELECT * FROM listing_scrapes WHERE loaded_at <= TIMESTAMP '2021-01-31 00:00:00')")
+
+RESTATED_MONTHS_SQL = f"""
+WITH p AS (SELECT listing_neighbourhood AS k, month_start AS m, count(*) AS n, sum(est_revenue) AS r FROM ({_PUBLISHED_FACT}) GROUP BY ALL),
+  c AS (SELECT listing_neighbourhood AS k, month_start AS m, count(*) AS n, sum(est_revenue) AS r FROM ({MONTHLY_FACT_SQL}) GROUP BY ALL)
+SELECT CASE WHEN c.n IS NULL THEN p.k ELSE c.k END AS listing_neighbourhood, coalesce(p.m, c.m) AS month_start,
+       CASE WHEN p.n IS NULL THEN 'new' WHEN c.n IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       p.n AS published_rows, c.n AS current_rows, p.r AS published_revenue, c.r AS current_revenue
+FROM p FULL JOIN c ON p.k IS NOT DISTINCT FROM c.k AND p.m = c.m
+WHERE p.n IS DISTINCT FROM c.n OR p.r IS DISTINCT FROM c.r"""

@@ -1,0 +1,80 @@
+"""A Parquet table stored by month, where an update rewrites only the months that changed.
+
+Every commit writes its months to a new ``version=N`` folder. A log then names, for each month
+whose rows really differ from the stored ones, the version that holds it. Reading a version
+takes each month from its latest folder up to then, so earlier versions stay readable and the
+files of unchanged months are never touched. A commit that stops before its log entry leaves
+a folder that the next one replaces.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version long, month_start date, rows long, content decimal(38,0)"
+
+
+class MonthlyTable:
+    """A table at ``path`` with a date column ``month_start``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_log")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], LOG_SCHEMA)
+            raise
+
+    def months(self, version: int | None = None) -> DataFrame:
+        """(month_start, version, rows, content) of each month, as of a version (the latest by default)."""
+        log = self._log()
+        log = log if version is None else log.where(F.col("version") <= version)
+        latest = log.groupBy("month_start").agg(F.max(F.struct("version", "rows", "content")).alias("latest"))
+        return latest.select("month_start", "latest.*").where("rows > 0")
+
+    def current_version(self) -> int:
+        """The number of the latest commit that changed anything; 0 without any."""
+        return self._log().agg(F.max("version")).first()[0] or 0
+
+    def changed_since(self, version: int) -> list:
+        """Months that later commits rewrote, added or removed."""
+        return [r[0] for r in self._log().where(F.col("version") > version).select("month_start").distinct().collect()]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = self.spark.read.parquet(f"{self.path}/_columns").schema
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)
+
+    def read(self, version: int | None = None, months: list | None = None) -> DataFrame:
+        """The rows of a version (the latest by default), of all months or the given ones."""
+        live = [r for r in self.months(version).collect() if months is None or r["month_start"] in months]
+        return self._read([f"{self.path}/version={r['version']}/month_start={r['month_start']}" for r in live])
+
+    def commit(self, rows: DataFrame, months: DataFrame | None = None) -> int:
+        """Replace ``months`` (month_start) by ``rows``; all months when unset. Returns the current version.
+
+        Months whose new rows equal the stored ones, in any order, keep their files.
+        """
+        version = self.current_version() + 1
+        if version == 1:
+            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/_columns")
+        rows.hint("rebalance", "month_start").write.mode("overwrite").partitionBy("month_start").parquet(f"{self.path}/version={version}")
+        columns = self.spark.read.parquet(f"{self.path}/_columns").schema
+        written = self.spark.read.schema(columns).parquet(f"{self.path}/version={version}")
+        content = F.sum(F.xxhash64(*columns.names).cast("decimal(20,0)")).cast("decimal(38,0)")
+        new = written.groupBy("month_start").agg(F.count(F.lit(1)).alias("rows"), content.alias("content"))
+        old = self.months().select("month_start", F.col("rows").alias("old_rows"), F.col("content").alias("old_content"))
+        if months is not None:
+            old = old.join(months.distinct(), "month_start", "left_semi")
+        both = new.join(old, "month_start", "full").where("NOT (rows <=> old_rows AND content <=> old_content)")
+        entries = both.select(F.lit(version).cast("long").alias("version"), "month_start", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "content").collect()
+        if entries:
+            self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
+        return self.current_version()

@@ -71,6 +71,10 @@ PAIRS = {
     jobs.area_trailing_12m_revenue: sql.TRAILING_REVENUE_SQL,
     jobs.late_rows_per_load: sql.LATE_ROWS_SQL,
     jobs.listing_survival_by_cohort: sql.LISTING_SURVIVAL_SQL,
+    jobs.listing_price_benchmark: sql.PRICE_BENCHMARK_SQL,
+    jobs.price_outlier_quarantine: sql.PRICE_OUTLIERS_SQL,
+    jobs.superhost_effect: sql.SUPERHOST_EFFECT_SQL,
+    jobs.published_month_restatements: sql.RESTATED_MONTHS_SQL,
 }
 
 
