@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import chain
 from types import SimpleNamespace
 
@@ -30,7 +31,9 @@ from lodgeflow.session import stage_table
 #: Longest text that is aligned in one piece, in bytes, and fragments composed in one step.
 RANGE, COMPOSED = 64 << 10, 16
 #: Distinct units that a task remembers, and text that it gives a tokenizer at once, in characters.
-MOST_HELD, ENCODED = 200_000, 50_000
+MOST_HELD, ENCODED = 150_000, 20_000
+#: Text that a task aligns at a time, in bytes.
+MOST_TEXT = 1 << 20
 #: Links whose counts are sent to every task; documents' rarer links are joined with theirs.
 MOST_SENT = 500_000
 #: A space after other text and before more text.
@@ -78,6 +81,12 @@ class Tokenizers:
         return tuple(x + y for x, y in zip(self.encode(units[:half]), self.encode(units[half:])))
 
 
+@lru_cache(maxsize=1)
+def _loaded(byte_level: str, pieces: str) -> Tokenizers:
+    """Tokenizers that a worker process keeps from task to task."""
+    return Tokenizers(byte_level, pieces)
+
+
 @dataclass
 class Closed:
     """Aligned units: their groups as text, counts, and how often each pair of ids is linked."""
@@ -243,12 +252,12 @@ def _long_texts(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame
                     yield pa.RecordBatch.from_pylist([{"row": row, "place": place, "text": part.decode()}], schema=pa.schema([("row", pa.int64()), ("place", pa.int64()), ("text", pa.string())]))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(Tokenizers(*files))
-        for batch in in_parts(batches):
+        aligner = Aligner(_loaded(*files))
+        for batch in in_parts(batches, most=MOST_TEXT):
             yield _fragments([(r["row"], r["place"], Fragment.of(r["text"], aligner)) for r in batch.to_pylist()])
 
     def composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, key, held = Aligner(Tokenizers(*files)), None, None
+        aligner, key, held = Aligner(_loaded(*files)), None, None
         for batch in batches:
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
                 if (row["row"], row["place"] // COMPOSED) == key:
@@ -261,7 +270,7 @@ def _long_texts(docs: DataFrame, files: tuple[str, str], size: int) -> DataFrame
             yield _fragments([(*key, held)])
 
     def closed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(Tokenizers(*files))
+        aligner = Aligner(_loaded(*files))
         for batch in batches:
             for row in (r for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
                 yield pa.RecordBatch.from_arrays([pa.array([row["row"]], pa.int64()), *_columns([_fragment(row).whole(aligner)])], names=["row", *NAMES])
@@ -286,8 +295,8 @@ def align(docs: DataFrame, byte_level: str, pieces: str, longest: int = RANGE) -
     files = (byte_level, pieces)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(Tokenizers(*files))
-        for batch in in_parts(batches):
+        aligner = Aligner(_loaded(*files))
+        for batch in in_parts(batches, most=MOST_TEXT):
             found = aligner.align([CUT.split(" " + text) if text else [] for text in texts_as_str(batch)])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_columns(found)], names=["doc_id", *NAMES])
 
