@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.plans import analyses, audits, bronze, demand, estimates, insights, marts, models, pricing, raw, restatements
 from lodgeflow.plans.warehouse import ListingWarehouse, refresh_warehouse
 from lodgeflow.plans.analyses import REPORT_END, REPORT_START
-from lodgeflow.session import fresh_folder, stage_table
+from lodgeflow.session import fresh_folder, remove_staged, stage_table, staged_intact
 from lodgeflow.sources import landing
 from lodgeflow.sources.tables import SourceTables
 
@@ -28,11 +28,33 @@ def _wh(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
     return ListingWarehouse.from_folder(spark, folder, **kwargs)
 
 
-def _gold(spark: SparkSession, folder: str, **kwargs) -> ListingWarehouse:
-    """A warehouse that stages its clean rows once, for jobs building the gold fact,
-    which reads them in nine branches (fact, four histories, four probe sets)."""
-    return ListingWarehouse.from_folder(spark, folder, stage_clean=True, **kwargs)
+#: Warehouses whose staged layers later jobs of this process read again, latest last.
+_SHARED: dict[tuple, ListingWarehouse] = {}
+MOST_SHARED = 4
+
 
+def _gold(spark: SparkSession, folder: str, as_of: RunDate = None, latest_prior: bool = True) -> ListingWarehouse:
+    """A warehouse that stages its clean rows once, for jobs building the gold fact,
+    which reads them in nine branches (fact, four histories, four probe sets).
+
+    Jobs over the same files and run date share it, and so the layers it has staged.
+    """
+    sources = SourceTables(spark, folder)
+    run_date = str(as_of or dt.date.today())
+    key = (spark.sparkContext.applicationId, folder, run_date, latest_prior, sources.state("listing_scrapes", "lga_suburbs", "lga_codes", "census_g01", "census_g02"))
+    if key in _SHARED and not staged_intact(spark):
+        _SHARED.clear()
+    wh = _SHARED.pop(key, None) or ListingWarehouse(sources, as_of=run_date, latest_prior=latest_prior, stage_clean=True)
+    _SHARED[key] = wh
+    while len(_SHARED) > MOST_SHARED:
+        del _SHARED[next(iter(_SHARED))]
+    return wh
+
+
+def release_layers(spark: SparkSession) -> None:
+    """Remove everything that jobs of this process have staged. Results that were not written elsewhere are lost."""
+    _SHARED.clear()
+    remove_staged(spark)
 
 
 # Raw and bronze ---------------------------------------------------------------------

@@ -170,9 +170,12 @@ REFRESH_ORDER = [
 def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     """Rebuild every layer under ``target`` in dependency order; report row counts.
 
-    Each layer is written (overwrite) and read back before the next layer is planned,
-    so every step starts from stored Parquet: lineage stays short, a lost executor
-    recomputes one layer at most, and a rerun after a stop rewrites the same tables.
+    Each layer is written as a new version and read back before the next layer is planned,
+    so every step starts from stored Parquet: lineage stays short and a lost executor
+    recomputes one layer at most. A table switches to its new version only once that is
+    complete, so a refresh that stops leaves every table readable, and a rerun goes on from
+    there. ``VersionedTable(spark, f"{target}/{name}").read()`` reads a table; versions before
+    the last are no longer needed once no query reads them, and are left for their owner to delete.
     Histories are merged, not rebuilt: the first run backfills them, later runs merge
     the months that arrived since, one after the other, into the open versions and
     append only the versions that closed, which leaves them unchanged when the input
@@ -181,21 +184,17 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     from lodgeflow.operators.history import extend_history
     from lodgeflow.operators.quality import check_summary
     from lodgeflow.plans.audits import SILVER_CHECKS
-    from lodgeflow.sources.versioned import HistoryStore
+    from lodgeflow.sources.versioned import HistoryStore, VersionedTable
 
     spark = wh.spark
     target = target.rstrip("/")
     counts: dict[str, int] = {}
 
     def store(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        # Rows of one partition meet in few tasks, so each writes few files.
-        writer = (df.hint("rebalance", partition) if partition else df).write.mode("overwrite")
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(f"{target}/{name}")
-        stored = spark.read.parquet(f"{target}/{name}")
-        counts[name] = stored.count()
-        return stored.select(*df.columns)
+        table = VersionedTable(spark, f"{target}/{name}")
+        table.commit(df, partition=partition)
+        counts[name] = table.rows()
+        return table.read().select(*df.columns)
 
     b_listings = store("bronze_listings", bronze.bronze_listings(wh.current))
     suburbs = store("bronze_lga_suburb", bronze.bronze_lga_suburb(wh.suburbs)).drop("suburb_sk")

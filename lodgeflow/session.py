@@ -81,13 +81,39 @@ def ship_by_value(*modules) -> None:
             pass
 
 
+#: Folders that this process staged and has not removed yet.
+_STAGED: list[str] = []
+
+
 def stage_table(df, label: str):
     """Write ``df`` as Parquet to a new folder under the checkpoint root and read it back.
 
     This cuts the lineage like a reliable checkpoint, but in one job (a checkpointed
     RDD is computed twice unless cached) and as a columnar table, so later readers
-    load only the columns they use. The folder outlives the run, like checkpoint files.
+    load only the columns they use. The folder stays until :func:`remove_staged`.
     """
     path = fresh_folder(df.sparkSession, label)
+    _STAGED.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _stored(spark: SparkSession, path: str):
+    """A path with the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def staged_intact(spark: SparkSession) -> bool:
+    """Whether all folders that this process staged are still there; forgets those that are gone."""
+    gone = [path for path, (at, system) in ((p, _stored(spark, p)) for p in _STAGED) if not system.exists(at)]
+    for path in gone:
+        _STAGED.remove(path)
+    return not gone
+
+
+def remove_staged(spark: SparkSession) -> None:
+    """Delete all folders that this process staged, once no result that reads them is needed."""
+    while _STAGED:
+        path, system = _stored(spark, _STAGED.pop())
+        system.delete(path, True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +27,15 @@ class SourceTables:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def state(self, *names: str) -> tuple:
+        """Changes whenever a file of these tables is added, replaced or removed; no file is opened."""
+        found = []
+        for name in names:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{self.folder.rstrip('/')}/{name}.parquet")
+            marks = F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)")
+            found.append(tuple(files.agg(F.count(F.lit(1)), F.sum(marks)).first()))
+        return tuple(found)
+
     @property
     def listing_scrapes(self) -> DataFrame:
         return self.table("listing_scrapes")

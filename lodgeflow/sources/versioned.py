@@ -47,6 +47,10 @@ class VersionedTable:
         row = log.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def rows(self) -> int:
+        """Rows of the current version, as logged."""
+        return self._log().agg(F.max_by("rows", "version")).first()[0]
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """A committed version (the latest by default), or None when nothing is committed."""
         v = self.current_version() if version is None else version
@@ -54,9 +58,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.path}/version={v}")
 
-    def commit(self, df: DataFrame, checkpoint: bool = False) -> int:
+    def commit(self, df: DataFrame, checkpoint: bool = False, partition: str | None = None) -> int:
         """Write ``df`` as the next version and log it; returns the version number.
 
+        With a ``partition`` column, each of its values gets a folder of its own.
+
         ``df`` may be computed from the current version, which stays untouched: the
         write goes to a new folder. ``checkpoint`` cuts a long lineage first with a
         reliable checkpoint in the session's checkpoint folder.
@@ -65,7 +71,9 @@ class VersionedTable:
         current = self.current_version()
         nxt = 1 if current is None else current + 1
         data = df.checkpoint(eager=True) if checkpoint else df
-        data.write.mode("overwrite").parquet(f"{self.path}/version={nxt}")
+        # Rows of one partition meet in few tasks, so each writes few files.
+        writer = (data.hint("rebalance", partition) if partition else data).write.mode("overwrite")
+        (writer.partitionBy(partition) if partition else writer).parquet(f"{self.path}/version={nxt}")
         rows = self.spark.read.parquet(f"{self.path}/version={nxt}").count()
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark.createDataFrame([(nxt, rows, stamp)], LOG_SCHEMA).coalesce(1) \
