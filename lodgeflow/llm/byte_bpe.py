@@ -108,8 +108,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Callable[[pa.Re
     has no ids. Repeated rows each get their own result. Steps in ``then`` go on with each
     batch of ids where it is made; ``schema`` is what the last of them returns.
     """
-    if len(ranks) > 1 << 16:
-        raise ValueError("ids travel in two bytes, so a vocabulary has 65,536 tokens at most")
+    if max(ranks.values(), default=0) >= 1 << 16:
+        raise ValueError("ids travel in two bytes, so they must be below 65,536")
     known = docs.sparkSession.sparkContext.broadcast(frequent_ids(docs, ranks, most_known, most_sampled))
     # Where ids are missing or repeat, a hash of id and text names a text: equal rows have equal ids.
     unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count()

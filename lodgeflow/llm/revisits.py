@@ -15,28 +15,28 @@ from lodgeflow.session import stage_table
 #: Headers that a not-modified answer may change; all others stay those of the full response.
 RENEWED = ["cache-control", "content-location", "date", "etag", "expires", "vary"]
 #: Query parameters that name where a visitor came from, not what the page shows.
-IGNORED_PARAMETERS = ["utm_[a-z]+", "ref", "fbclid", "gclid"]
-RESPONSE = "response"
+IGNORED_PARAMETERS = ["utm_[a-z]+", "fbclid", "gclid"]
+RESPONSE, REVISIT = "response", "revisit"
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for URLs of one page: no scheme, ``www.``, fragment, tracking parameters,
-    default port or final slash; host in lower case."""
+    default port or final slash; host in lower case. NULL if nothing is left."""
     text = F.regexp_replace(F.trim(url), "#.*$", "")
     text = F.regexp_replace(text, f"(?i)(?<=[?&])({'|'.join(IGNORED_PARAMETERS)})=[^&]*(&|$)", "")
     text = F.regexp_replace(F.regexp_replace(text, "[?&]+$", ""), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.regexp_replace(F.lower(F.regexp_extract(text, "^[^/?]*", 0)), r"^www\d*\.|:(80|443)$", "")
-    return F.concat(host, F.regexp_replace(F.regexp_replace(text, "^[^/?]*", ""), r"/+(?=\?|$)", ""))
+    return F.nullif(F.concat(host, F.regexp_replace(F.regexp_replace(text, "^[^/?]*", ""), r"/+(?=\?|$)", "")), F.lit(""))
 
 
 def resolve(records: DataFrame) -> DataFrame:
     """Each revisit of ``records`` with the response it repeats.
 
-    ``records`` has record_id, kind (``response`` or other), url, captured_at (timestamp),
+    ``records`` has record_id, kind (``response``, or ``revisit`` or NULL; others are left out), url, captured_at (timestamp),
     status, headers (map with lower-case names) and digest. Returns record_id, url,
     captured_at, outcome, response_id, status, headers and digest. The outcome is ``resolved``;
-    ``changed`` if a validator (etag, last-modified or digest) present on both sides differs,
-    where the response is named but not merged; or ``missing`` without an earlier full
+    ``changed`` if a validator (etag, last-modified or digest) present on both sides differs (weak and
+    strong etags compare as equal), where the response is named but not merged; or ``missing`` without an earlier full
     response (status 200), a URL or a time. Of responses at one time the largest record_id
     counts as the latest; a response at the revisit's own time is not earlier.
 
@@ -47,7 +47,7 @@ def resolve(records: DataFrame) -> DataFrame:
     response = F.struct("captured_at", "record_id", "status", "headers", "digest")
     known = records.select("record_id", "kind", "url", "captured_at", "status", "headers", "digest", canonical_url(F.col("url")).alias("page"),
                            F.to_date("captured_at").alias("day"), F.when(is_full, response).alias("full"))
-    known = stage_table(known.where(is_full | ~F.col("kind").eqNullSafe(RESPONSE)), "captures")
+    known = stage_table(known.where(is_full | F.col("kind").isNull() | (F.col("kind") == REVISIT)), "captures")
     placed = known.where("page IS NOT NULL AND day IS NOT NULL")
 
     latest = F.max_by("full", F.when(F.col("full").isNotNull(), F.struct("full.captured_at", "full.record_id")))
@@ -65,7 +65,8 @@ def resolve(records: DataFrame) -> DataFrame:
 
 def _merged(found: DataFrame) -> DataFrame:
     old, new = F.col("found.headers"), F.col("headers")
-    differs = [F.coalesce(old[name] != new[name], F.lit(False)) for name in ("etag", "last-modified")]
+    strong = [F.regexp_replace(headers["etag"], "^W/", "") for headers in (old, new)]
+    differs = [F.coalesce(a != b, F.lit(False)) for a, b in (strong, (old["last-modified"], new["last-modified"]))]
     changed = differs[0] | differs[1] | F.coalesce(F.col("found.digest") != F.col("digest"), F.lit(False))
     outcome = F.when(F.col("found").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     renewed = F.map_filter(F.coalesce(new, F.create_map().cast("map<string,string>")), lambda name, value: name.isin(RENEWED) & value.isNotNull())
