@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of a whole corpus, each distinct word encoded once.
 
 A word is a run of characters between white space with the space before it; the split
-pattern never crosses its ends. The most frequent words, a bounded number, are encoded
-first and known to every task. All other words of all documents meet in one shuffle with
-their position, are encoded there once, and return to their document by position.
+pattern never crosses its ends. Tasks cut blocks of texts into words, and a block names each
+of its distinct words once. Equal words of all blocks meet in one shuffle and are encoded
+there; a second shuffle joins their ids back to the blocks, which place them by position.
 """
 
 from __future__ import annotations
@@ -12,30 +12,33 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.words import count_words, frequent_words, in_parts, texts_as_str
-from lodgeflow.session import stage_table
+from lodgeflow.llm.words import in_parts, numbering, texts_as_str
 
 #: What separates pre-tokens; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Unicode white space, as the pattern's \s means it.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Frequent words that every task knows, and documents they are looked for in.
-MOST_KNOWN, MOST_SAMPLED = 600_000, 50_000
-#: A document travels as one character per word: FIRST plus the word's number, or RARE.
-RARE, FIRST, SURROGATES = "\x01", 2, 0xD800
+#: Text of a block in bytes (one text at least), and encoded words that a task remembers.
+BLOCK, MOST_REMEMBERED = 6 << 20, 500_000
 
-PARTS = ["row", "at", "doc_id", "part"]
+#: What travels: a block's texts as numbers of its words (``doc_id`` is set), or words of one bucket.
+PARTS = "block long, bucket int, doc_id array<long>, n_words array<int>, sizes binary, part binary"
 IDS = "doc_id long, ids binary"
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -44,160 +47,152 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def _character(number: int) -> str:
-    code = FIRST + number
-    return chr(code if code < SURROGATES else code + 0x800)
-
-
-def _encoder(ranks: dict[bytes, int]) -> Callable[[bytes], bytes]:
+def _encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
     """Encodes one word; only for use in tasks, as the encoder can't be sent to them."""
     import tiktoken
 
-    encode = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda word: np.array(encode(word.decode()), dtype="<u4").tobytes()
+    return tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed: all lowest bytes first, as the higher ones are mostly zero."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
 
 
-def frequent_ids(docs: DataFrame, ranks: dict[bytes, int], most_known: int, most_sampled: int) -> tuple[list[bytes], list[bytes]]:
-    """The most frequent words of a sample of documents, and their ids. Which words these are
-    changes how far words travel, never the result."""
-    every = docs.count() // most_sampled + 1
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    counts = stage_table(count_words(sample, lambda text: WORD.findall(text.decode())), "bpe-words")
+def _loosened(part: bytes) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(part), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(places.T).view("<u4").ravel()
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks)
-        for batch in batches:
-            words = batch.column("word")
-            yield pa.RecordBatch.from_arrays([words, pa.array(map(encode, words.to_pylist()), pa.binary())], names=["word", "ids"])
 
-    top = frequent_words(counts, most_known).orderBy(F.desc("n"), "word").select("word").mapInArrow(encoded, "word binary, ids binary").toPandas()
-    return list(map(bytes, top["word"])), list(map(bytes, top["ids"]))
+def _ends(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-class _Numbers(dict):
-    """Characters of known words; notes the others in ``rare`` as they are looked up."""
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), types)],
+                                      names=PARTS.replace(",", "").split()[::2])
 
-    def __missing__(self, word: str) -> str:
-        self.rare.append(word)
-        return RARE
 
+def _block(batch: pa.RecordBatch, name: str, buckets: int) -> pa.RecordBatch:
+    """The texts of a block as numbers of its distinct words, and these words by bucket."""
+    words = numbering()
+    texts = [np.fromiter(map(words.__getitem__, WORD.findall(text)), np.int64) for text in texts_as_str(batch)]
+    numbers = np.concatenate(texts)
+    # Frequent words get small numbers, which take less room.
+    order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    known = [word.encode() for word in words]
+    known = [known[i] for i in order.tolist()]
+    bucket = np.fromiter((zlib.crc32(word) % buckets for word in known), np.int64, len(known))
+    coded = _squeezed(rank[numbers])
+    # Should a lost task be repeated over other rows, its blocks get other names.
+    block = xxhash.xxh64_intdigest(name.encode() + coded + b"".join(known)) - (1 << 63)
+    rows = [(block, block % buckets, batch.column("doc_id").to_pylist(), list(map(len, texts)), _squeezed(bucket), coded)]
+    by_bucket, ends = np.argsort(bucket, kind="stable").tolist(), _ends(np.bincount(bucket, minlength=buckets)).tolist()
+    for i in range(buckets):
+        if ends[i] < ends[i + 1]:
+            own = [known[k] for k in by_bucket[ends[i]:ends[i + 1]]]
+            rows.append((block, i, None, None, _squeezed(np.array(list(map(len, own)))), zlib.compress(b"".join(own), 1)))
+    return _rows(rows)
 
-def _numbered(batches: Iterable[pa.RecordBatch], known: list[bytes]) -> Iterator[tuple[pa.RecordBatch, list[str], list[list[str]]]]:
-    """Each batch with its texts as characters of known words, and each text's other words in order."""
-    numbers = _Numbers((word.decode(), _character(i)) for i, word in enumerate(known))
-    for batch in in_parts(batches):
-        codes, rare = [], []
-        for text in texts_as_str(batch):
-            numbers.rare = []
-            codes.append("".join(map(numbers.__getitem__, WORD.findall(text))))
-            rare.append(numbers.rare)
-        yield batch, codes, rare
 
+def _placed(texts: dict, sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """(doc_id, ids) of a block's texts from the ids of its words in the order of their buckets."""
+    bucket, numbers = _loosened(texts["sizes"]), _loosened(texts["part"])
+    ends = _ends(np.concatenate([np.zeros(0, np.int64), *sizes]))
+    if len(ends) != len(bucket) + 1:
+        raise RuntimeError("words of a block are missing, as its texts were read again in another order; store them as a table first")
+    place = np.empty(len(bucket), np.int64)
+    place[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
+    words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "<u4"), *ids]), pa.uint32()))
+    found = words.take(pa.array(place[numbers]))
+    at = found.offsets.to_numpy()[_ends(texts["n_words"])] if len(numbers) else np.zeros(len(texts["n_words"]) + 1)
+    return pa.RecordBatch.from_arrays([pa.array(texts["doc_id"], pa.int64()), _cut(found.flatten().to_numpy().astype("<u4"), at * 4)], names=["doc_id", "ids"])
 
-def _joined(codes: str, found: list[bytes], ids: dict[str, bytes]) -> bytes:
-    """The ids of a text: those of its known words, and ``found`` in the places of the others."""
-    parts = [b"".join(map(ids.__getitem__, part)) for part in codes.split(RARE)]
-    return b"".join(x for pair in zip(parts, [*found, b""]) for x in pair)
 
+def _cut(values: np.ndarray | pa.Buffer, at: np.ndarray) -> pa.Array:
+    """Consecutive pieces of ``values``, cut at the bytes ``at``."""
+    return pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(values)])
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Callable[[pa.RecordBatch], pa.RecordBatch], ...] = (),
-           schema: str = IDS, most_known: int = MOST_KNOWN, most_sampled: int = MOST_SAMPLED) -> DataFrame:
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Step, ...] = (), schema: str = IDS, block: int = BLOCK) -> DataFrame:
     """(doc_id, ids) of every document; ``ids`` are little-endian unsigned 32-bit numbers.
 
     Equal to encoding each text as a whole without special tokens. A null text is empty and
     has no ids. Repeated rows each get their own result. Steps in ``then`` go on with each
     batch of ids where it is made; ``schema`` is what the last of them returns.
     """
-    if max(ranks.values(), default=0) >= 1 << 16:
-        raise ValueError("ids travel in two bytes, so they must be below 65,536")
-    known = docs.sparkSession.sparkContext.broadcast(frequent_ids(docs, ranks, most_known, most_sampled))
-    # Where ids are missing or repeat, a hash of id and text names a text: equal rows have equal ids.
-    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").limit(1).count()
-    keyed = docs.select("doc_id", "text", (F.xxhash64("doc_id", "text") if unclear else F.col("doc_id")).alias("row"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _, rare in _numbered(batches, known.value[0]):
-            lengths = np.fromiter(map(len, rare), np.int64, len(rare))
-            at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            rows = batch.column("row").take(pa.array(np.repeat(np.arange(len(rare)), lengths)))
-            yield pa.RecordBatch.from_arrays([rows, pa.array(at.astype(np.int32)), pa.array([w.encode() for own in rare for w in own], pa.binary())],
-                                             names=["row", "at", "word"])
+        for i, batch in enumerate(in_parts(batches, most=block)):
+            yield _block(batch, f"{TaskContext.get().partitionId()} {i} ", buckets)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, ids = _encoder(ranks), {}
-        for batch in batches:
-            words = batch.column("word").to_pylist()
-            ids |= {word: encode(word) for word in set(words).difference(ids)}
-            # Two bytes an id are enough on the way back.
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("at"), pa.nulls(len(words), pa.int64()),
-                                              pa.array([_short(ids[w]) for w in words], pa.binary())], names=PARTS)
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, codes, _ in _numbered(batches, known.value[0]):
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.full(len(codes), -1, np.int32)), batch.column("doc_id"),
-                                              pa.array([zlib.compress(c.encode(), 1) for c in codes], pa.binary())], names=PARTS)
+        encode, known = _encoder(ranks), {}
+        for row in chain.from_iterable(part.to_pylist() for batch in batches for part in in_parts([batch], "part")):
+            if row["doc_id"] is None:
+                ends, joined = _ends(_loosened(row["sizes"])).tolist(), zlib.decompress(row["part"])
+                words = [joined[a:b] for a, b in zip(ends, ends[1:])]
+                if len(known) > MOST_REMEMBERED:
+                    known.clear()
+                known |= {word: encode(word.decode()) for word in words if word not in known}
+                ids = [known[word] for word in words]
+                row |= {"sizes": _squeezed(np.array(list(map(len, ids)))), "part": _squeezed(np.array(list(chain.from_iterable(ids))))}
+            yield _rows([tuple(row.values())])
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = {_character(i): v for i, v in enumerate(known.value[1])}
-        for texts in _by_text(batches):
-            out = [(doc_id, _joined(codes, found, ids)) for doc_id, codes, found in texts]
-            done = pa.RecordBatch.from_arrays([pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.binary())],
-                                              names=["doc_id", "ids"])
+        sizes, ids = [], []
+        for row in chain.from_iterable(part.to_pylist() for batch in batches for part in in_parts([batch], "part")):
+            if row["doc_id"] is None:
+                sizes.append(_loosened(row["sizes"]))
+                ids.append(_loosened(row["part"]))
+                continue
+            done = _placed(row, sizes, ids)
+            sizes, ids = [], []
             for step in then:
                 done = step(done)
             yield done
 
-    parts = "row long, at int, doc_id long, part binary"
-    found = keyed.mapInArrow(asked, "row long, at int, word binary").repartition("word").mapInArrow(answered, parts)
-    return keyed.mapInArrow(coded, parts).unionByName(found).repartition("row").sortWithinPartitions("row", "at").mapInArrow(assembled, schema)
-
-
-def _short(ids: bytes) -> bytes:
-    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(asked, PARTS)
+            .repartition("bucket").mapInArrow(answered, PARTS)
+            .repartition("block").sortWithinPartitions("block", F.col("doc_id").isNotNull(), "bucket").mapInArrow(assembled, schema))
 
 
-def _by_text(batches: Iterable[pa.RecordBatch], most: int = 200) -> Iterator[list[tuple[int | None, str, list[bytes]]]]:
-    """Groups of texts as (doc_id, codes, ids of their other words in order) from rows sorted by
-    text and place. Texts that occur several times come with as many copies of each place."""
-    texts, last, found, codes = [], None, {}, []
+def _flat(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All ids of a column made by :func:`encode`, and where those of each text end."""
+    at = np.frombuffer(lists.buffers()[1], np.int32)[:len(lists) + 1] // 4
+    return pa.array(np.frombuffer(lists.buffers()[2], "<u4")[:at[-1]]), at
 
-    def closed() -> Iterator[tuple[int | None, str, list[bytes]]]:
-        words = [np.frombuffer(found[at], "<u2").astype("<u4").tobytes() for at in sorted(found)]
-        return ((doc_id, zlib.decompress(part).decode(), words) for doc_id, part in codes)
 
-    for batch in batches:
-        for row, at, doc_id, part in zip(*(c.to_pylist() for c in batch.columns)):
-            if row != last:
-                texts += closed()
-                last, found, codes = row, {}, []
-                if len(texts) >= most:
-                    yield texts
-                    texts = []
-            if at < 0:
-                codes.append((doc_id, part))
-            else:
-                found[at] = part
-    yield [*texts, *closed()]
+def _joined(parts: pa.Array, at: np.ndarray) -> pa.Array:
+    """Consecutive parts joined to one value for each text."""
+    ends = np.frombuffer(parts.buffers()[1], np.int32) if len(parts) else np.zeros(1, np.int32)
+    return _cut(parts.buffers()[2] or b"", ends[at])
 
 
-def decoded(ranks: dict[bytes, int]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-    """A step that adds ``bytes``, the text, by looking up each id in the table of token bytes."""
-    tokens = {rank: token for token, rank in ranks.items()}
+def decoded(ranks: dict[bytes, int]) -> Step:
+    """A step that adds ``bytes``, the text, by joining the ids to the table of token bytes."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
 
-    def look_up(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [b"".join(map(tokens.__getitem__, np.frombuffer(v, "<u4").tolist())) for v in batch.column("ids").to_pylist()]
-        return batch.append_column("bytes", pa.array(texts, pa.binary()))
+    def joined(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, at = _flat(batch.column("ids"))
+        return batch.append_column("bytes", _joined(pa.array(tokens, pa.binary()).take(ids), at))
 
-    return look_up
+    return joined
 
 
 def digested(batch: pa.RecordBatch) -> pa.RecordBatch:
     """A step that replaces ids and bytes by the number of ids, the SHA-256 of the decimal ids
     joined by one space, and that of the bytes."""
-    numbers = [np.frombuffer(v, "<u4").tolist() for v in batch.column("ids").to_pylist()]
-    sums = [hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in numbers]
-    texts = [hashlib.sha256(v).hexdigest() for v in batch.column("bytes").to_pylist()]
-    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, numbers), pa.int64()), pa.array(sums), pa.array(texts)],
+    ids, at = _flat(batch.column("ids"))
+    spelled = _joined(pc.binary_join_element_wise(ids.cast(pa.string()), "", " "), at)
+    sums = [[hashlib.sha256(v).hexdigest() for v in values] for values in ([v[:-1] for v in spelled.to_pylist()], batch.column("bytes").to_pylist())]
+    return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(at), pa.int64()), *map(pa.array, sums)],
                                       names=DIGESTS.replace(",", "").split()[::2])
 
 
