@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +73,12 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
                                       names=PARTS.replace(",", "").split()[::2])
 
 
-def _block(batch: pa.RecordBatch, name: str, buckets: int) -> pa.RecordBatch:
-    """The texts of a block as numbers of its distinct words, and these words by bucket."""
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(part.to_pylist() for part in in_parts(batches, "part"))
+
+
+def _block(batch: pa.RecordBatch, buckets: int, as_texts: bool) -> pa.RecordBatch | None:
+    """The texts of a block as numbers of its distinct words, or these words by bucket."""
     words = numbering()
     texts = [np.fromiter(map(words.__getitem__, WORD.findall(text)), np.int64) for text in texts_as_str(batch)]
     numbers = np.concatenate(texts)
@@ -87,27 +90,29 @@ def _block(batch: pa.RecordBatch, name: str, buckets: int) -> pa.RecordBatch:
     known = [known[i] for i in order.tolist()]
     bucket = np.fromiter((zlib.crc32(word) % buckets for word in known), np.int64, len(known))
     coded = _squeezed(rank[numbers])
-    # Should a lost task be repeated over other rows, its blocks get other names.
-    block = xxhash.xxh64_intdigest(name.encode() + coded + b"".join(known)) - (1 << 63)
-    rows = [(block, block % buckets, batch.column("doc_id").to_pylist(), list(map(len, texts)), _squeezed(bucket), coded)]
+    ids = batch.column("doc_id").to_pylist()
+    block = xxhash.xxh64_intdigest(repr(ids).encode() + coded + b"".join(known)) - (1 << 63)
+    if as_texts:
+        return _rows([(block, 0, ids, list(map(len, texts)), _squeezed(bucket), coded)])
+    rows = []
     by_bucket, ends = np.argsort(bucket, kind="stable").tolist(), _ends(np.bincount(bucket, minlength=buckets)).tolist()
     for i in range(buckets):
         if ends[i] < ends[i + 1]:
             own = [known[k] for k in by_bucket[ends[i]:ends[i + 1]]]
             rows.append((block, i, None, None, _squeezed(np.array(list(map(len, own)))), zlib.compress(b"".join(own), 1)))
-    return _rows(rows)
+    return _rows(rows) if rows else None
 
 
-def _placed(texts: dict, sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    """(doc_id, ids) of a block's texts from the ids of its words in the order of their buckets."""
+def _placed(texts: dict, words: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """(doc_id, ids) of a block's texts from the numbers of ids and the ids of its words, by bucket in order."""
+    sizes, ids = [np.concatenate([np.zeros(0, "<u4"), *parts]) for parts in (zip(*words.values()) if words else ((), ()))]
     bucket, numbers = _loosened(texts["sizes"]), _loosened(texts["part"])
-    ends = _ends(np.concatenate([np.zeros(0, np.int64), *sizes]))
+    ends = _ends(sizes)
     if len(ends) != len(bucket) + 1:
-        raise RuntimeError("words of a block are missing, as its texts were read again in another order; store them as a table first")
+        raise RuntimeError("the documents came in another order when read again; store them as a table first")
     place = np.empty(len(bucket), np.int64)
     place[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
-    words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, "<u4"), *ids]), pa.uint32()))
-    found = words.take(pa.array(place[numbers]))
+    found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.uint32())).take(pa.array(place[numbers]))
     at = found.offsets.to_numpy()[_ends(texts["n_words"])] if len(numbers) else np.zeros(len(texts["n_words"]) + 1)
     return pa.RecordBatch.from_arrays([pa.array(texts["doc_id"], pa.int64()), _cut(found.flatten().to_numpy().astype("<u4"), at * 4)], names=["doc_id", "ids"])
 
@@ -121,44 +126,46 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], then: tuple[Step, ...] = ()
     """(doc_id, ids) of every document; ``ids`` are little-endian unsigned 32-bit numbers.
 
     Equal to encoding each text as a whole without special tokens. A null text is empty and
-    has no ids. Repeated rows each get their own result. Steps in ``then`` go on with each
+    has no ids. Repeated rows each get their own result. ``docs`` is read twice and must come in the
+    same order again, as a stored table does; otherwise the job fails. Steps in ``then`` go on with each
     batch of ids where it is made; ``schema`` is what the last of them returns.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for i, batch in enumerate(in_parts(batches, most=block)):
-            yield _block(batch, f"{TaskContext.get().partitionId()} {i} ", buckets)
+    def blocks(as_texts: bool) -> DataFrame:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (part for batch in in_parts(batches, most=block) if (part := _block(batch, buckets, as_texts)))
+
+        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PARTS)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, known = _encoder(ranks), {}
-        for row in chain.from_iterable(part.to_pylist() for batch in batches for part in in_parts([batch], "part")):
-            if row["doc_id"] is None:
-                ends, joined = _ends(_loosened(row["sizes"])).tolist(), zlib.decompress(row["part"])
-                words = [joined[a:b] for a, b in zip(ends, ends[1:])]
-                if len(known) > MOST_REMEMBERED:
-                    known.clear()
-                known |= {word: encode(word.decode()) for word in words if word not in known}
-                ids = [known[word] for word in words]
-                row |= {"sizes": _squeezed(np.array(list(map(len, ids)))), "part": _squeezed(np.array(list(chain.from_iterable(ids))))}
+        for row in _each(batches):
+            ends, joined = _ends(_loosened(row["sizes"])).tolist(), zlib.decompress(row["part"])
+            words = [joined[a:b] for a, b in zip(ends, ends[1:])]
+            if len(known) > MOST_REMEMBERED:
+                known.clear()
+            known |= {word: encode(word.decode()) for word in words if word not in known}
+            ids = [known[word] for word in words]
+            row |= {"sizes": _squeezed(np.array(list(map(len, ids)))), "part": _squeezed(np.array(list(chain.from_iterable(ids))))}
             yield _rows([tuple(row.values())])
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, ids = [], []
-        for row in chain.from_iterable(part.to_pylist() for batch in batches for part in in_parts([batch], "part")):
+        last, words = None, {}
+        for row in _each(batches):
+            if row["block"] != last:
+                last, words = row["block"], {}
             if row["doc_id"] is None:
-                sizes.append(_loosened(row["sizes"]))
-                ids.append(_loosened(row["part"]))
+                words[row["bucket"]] = _loosened(row["sizes"]), _loosened(row["part"])
                 continue
-            done = _placed(row, sizes, ids)
-            sizes, ids = [], []
+            done = _placed(row, words)
             for step in then:
                 done = step(done)
             yield done
 
-    return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(asked, PARTS)
-            .repartition("bucket").mapInArrow(answered, PARTS)
-            .repartition("block").sortWithinPartitions("block", F.col("doc_id").isNotNull(), "bucket").mapInArrow(assembled, schema))
+    found = blocks(as_texts=False).repartition("bucket").mapInArrow(answered, PARTS)
+    together = blocks(as_texts=True).unionByName(found).repartition("block")
+    return together.sortWithinPartitions("block", F.col("doc_id").isNotNull(), "bucket").mapInArrow(assembled, schema)
 
 
 def _flat(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
