@@ -6,6 +6,10 @@ The folder holds ``listing_scrapes``, ``landing_files``, ``census_g01``,
 write under the session's checkpoint folder and return what they wrote. ``as_of`` is the run
 date, which stands in for scrape dates that are missing (today when unset): a rerun with
 the same date gives the same rows.
+
+Jobs with a ``target`` also store their result in that folder, when it is given, and return
+it as stored: loads append to the table there, other tables get a new current version,
+and histories merge the months that arrived since the last run.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from lodgeflow.plans.analyses import REPORT_END, REPORT_START
 from lodgeflow.session import fresh_folder, remove_staged, stage_table, staged_intact
 from lodgeflow.sources import landing
 from lodgeflow.sources.tables import SourceTables
+from lodgeflow.sources.versioned import append_rows, merge_history, replace_table
 
 RunDate = dt.date | str | None
 
@@ -80,38 +85,46 @@ def date_parse_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return stage_table(raw.date_parse_quarantine(_wh(spark, folder).current), "date-quarantine")
 
 
-def bronze_listings(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.bronze_listings(_wh(spark, folder).current)
+def bronze_listings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = bronze.bronze_listings(_wh(spark, folder).current)
+    return replace_table(rows, target) if target else rows
 
 
-def bronze_lga_suburb(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze.bronze_lga_suburb(_wh(spark, folder).suburbs)
+def bronze_lga_suburb(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = bronze.bronze_lga_suburb(_wh(spark, folder).suburbs)
+    return replace_table(rows, target) if target else rows
 
 
-def ingest_census_g01(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).census_g01
+def ingest_census_g01(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder).census_g01
+    return append_rows(rows, target) if target else rows
 
 
-def ingest_census_g02(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).census_g02
+def ingest_census_g02(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder).census_g02
+    return append_rows(rows, target) if target else rows
 
 
-def ingest_lga_codes(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).codes
+def ingest_lga_codes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder).codes
+    return append_rows(rows, target) if target else rows
 
 
-def ingest_lga_suburbs(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).suburbs
+def ingest_lga_suburbs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder).suburbs
+    return append_rows(rows, target) if target else rows
 
 
 # Silver -----------------------------------------------------------------------------
 
-def listings_clean(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).clean
+def listings_clean(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).clean
+    return replace_table(rows, target) if target else rows
 
 
-def fact_listings_monthly(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).fact
+def fact_listings_monthly(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).fact
+    return replace_table(rows, target, "month_start") if target else rows
 
 
 def dim_hosts(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -132,20 +145,24 @@ def dim_roomtype(spark: SparkSession, folder: str, as_of: RunDate = None) -> Dat
 
 # Histories and gold -----------------------------------------------------------------
 
-def snapshot_host(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).host_history
+def snapshot_host(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).host_history
+    return merge_history(rows, "host_id", target) if target else rows
 
 
-def snapshot_location(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).location_history
+def snapshot_location(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).location_history
+    return merge_history(rows, "host_neighbourhood", target) if target else rows
 
 
-def snapshot_property(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).property_history
+def snapshot_property(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).property_history
+    return merge_history(rows, "property_type", target) if target else rows
 
 
-def snapshot_roomtype(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _wh(spark, folder, as_of=as_of).roomtype_history
+def snapshot_roomtype(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _wh(spark, folder, as_of=as_of).roomtype_history
+    return merge_history(rows, "room_type", target) if target else rows
 
 
 def dim_host_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -164,8 +181,9 @@ def dim_roomtype_scd(spark: SparkSession, folder: str, as_of: RunDate = None) ->
     return _gold(spark, folder, as_of=as_of).dim_roomtype_scd
 
 
-def fact_listings_monthly_scd(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return _gold(spark, folder, as_of=as_of).fact_scd
+def fact_listings_monthly_scd(spark: SparkSession, folder: str, as_of: RunDate = None, target: str | None = None) -> DataFrame:
+    rows = _gold(spark, folder, as_of=as_of).fact_scd
+    return replace_table(rows, target, "month_start") if target else rows
 
 
 def fact_listings_monthly_scd_oldest_prior(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -432,15 +450,13 @@ def stays_model_by_listing_type(spark: SparkSession, folder: str, as_of: RunDate
 
 # Whole refreshes --------------------------------------------------------------------
 
-def bronze_passthrough(spark: SparkSession, folder: str) -> DataFrame:
-    """Write unchanged bronze copies of the census tables and area codes; report rows."""
+def bronze_passthrough(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store unchanged bronze copies of the census tables and area codes, each in a folder of its
+    name in ``target`` (a new one under the checkpoint folder when unset); report their rows."""
     wh = _wh(spark, folder)
-    target = fresh_folder(spark, "bronze-copies")
-    rows = []
-    for name, df in (("bronze_census_g01", wh.census_g01), ("bronze_census_g02", wh.census_g02),
-                     ("bronze_lga_codes", wh.codes)):
-        bronze.bronze_copy(df).write.mode("overwrite").parquet(f"{target}/{name}")
-        rows.append((name, spark.read.parquet(f"{target}/{name}").count()))
+    target = target or fresh_folder(spark, "bronze-copies")
+    copies = {"bronze_census_g01": wh.census_g01, "bronze_census_g02": wh.census_g02, "bronze_lga_codes": wh.codes}
+    rows = [(name, replace_table(bronze.bronze_copy(df), f"{target}/{name}").count()) for name, df in copies.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 

@@ -181,10 +181,9 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     append only the versions that closed, which leaves them unchanged when the input
     is unchanged.
     """
-    from lodgeflow.operators.history import extend_history
     from lodgeflow.operators.quality import check_summary
     from lodgeflow.plans.audits import SILVER_CHECKS
-    from lodgeflow.sources.versioned import HistoryStore, VersionedTable
+    from lodgeflow.sources.versioned import VersionedTable, merge_history
 
     spark = wh.spark
     target = target.rstrip("/")
@@ -223,10 +222,7 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     }
     histories = {}
     for name, (key, versions) in monthly.items():
-        table = HistoryStore(spark, f"{target}/history/{name}")
-        open_versions = table.open.read()
-        table.commit(versions if open_versions is None else extend_history(open_versions, versions, key))
-        histories[name] = table.read()
+        histories[name] = merge_history(versions, key, f"{target}/history/{name}")
         counts[name] = histories[name].count()
 
     hosts = store("dim_host_scd", gold.dim_host_scd(histories["snapshot_host"]))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lodgeflow.operators.history import extend_history
 from lodgeflow.session import checkpoint_root
 
 LOG_SCHEMA = T.StructType([
@@ -81,6 +82,19 @@ class VersionedTable:
         return nxt
 
 
+def replace_table(df: DataFrame, path: str, partition: str | None = None) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as stored."""
+    table = VersionedTable(df.sparkSession, path)
+    table.commit(df, partition=partition)
+    return table.read().select(*df.columns)
+
+
+def append_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add ``df`` to the plain Parquet table at ``path`` and return the whole table."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
 def upsert(table: VersionedTable, updates: DataFrame, keys: list[str]) -> int:
     """Replace rows of the current version whose keys appear in ``updates`` (NULL keys
     match NULL keys) and add the new ones, as a new version."""
@@ -127,3 +141,15 @@ class HistoryStore:
         closed.withColumn("version", F.lit(nxt)).write.mode("overwrite") \
             .parquet(f"{self.path}/closed/version={nxt}")
         return self.open.commit(merged_open.where(F.col("valid_to").isNull()))
+
+
+def merge_history(versions: DataFrame, key: str, path: str) -> DataFrame:
+    """Bring the history stored at ``path`` up to date with ``versions``, the history of all months so far.
+
+    The first run stores all of it. Later runs merge the months that arrived since into the open
+    versions, so running again over the same months changes nothing. Returns the whole history.
+    """
+    store = HistoryStore(versions.sparkSession, path)
+    current = store.open.read()
+    store.commit(versions if current is None else extend_history(current, versions, key))
+    return store.read()
