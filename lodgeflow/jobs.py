@@ -18,7 +18,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans import analyses, audits, bronze, demand, estimates, insights, marts, models, pricing, raw, restatements
+from lodgeflow.plans import analyses, audits, bronze, demand, estimates, insights, marts, models, pricing, raw, releases, reports, restatements
 from lodgeflow.plans.warehouse import ListingWarehouse, refresh_warehouse
 from lodgeflow.plans.analyses import REPORT_END, REPORT_START
 from lodgeflow.session import fresh_folder, remove_staged, stage_table, staged_intact
@@ -361,8 +361,9 @@ def review_subscores_by_property(spark: SparkSession, folder: str, as_of: RunDat
     return insights.review_subscores_by_property(_wh(spark, folder, as_of=as_of).clean)
 
 
-def top_hosts_by_revenue(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
-    return insights.top_hosts_by_revenue(_wh(spark, folder, as_of=as_of).fact)
+def top_hosts_by_revenue(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = REPORT_START,
+                         end: RunDate = REPORT_END, k: int = 10) -> DataFrame:
+    return insights.top_hosts_by_revenue(_wh(spark, folder, as_of=as_of).fact, start, end, k)
 
 
 def area_trailing_12m_revenue(spark: SparkSession, folder: str, as_of: RunDate = None) -> DataFrame:
@@ -409,6 +410,30 @@ def published_month_restatements(spark: SparkSession, folder: str, closed_at: dt
                                                  as_of or dt.date.today())
 
 
+def host_history_repair(spark: SparkSession, folder: str, closed_at: dt.datetime | str = "2021-01-31 00:00:00", last_day: RunDate = "2020-12-31",
+                        target: str | None = None) -> DataFrame:
+    """Repair the host history in ``target`` after late and corrected files; return the versions that changed."""
+    return restatements.repair_host_history(SourceTables(spark, folder).listing_scrapes, target or fresh_folder(spark, "host-history"), closed_at, last_day)
+
+
+def gated_file_release(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Release the new loads that hold up against their feed's last good one to ``target``; return the verdicts."""
+    return releases.release_new_loads(SourceTables(spark, folder).listing_scrapes, target or fresh_folder(spark, "released-files"))
+
+
+def reporting_window_pack(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = "2020-07-01", end: RunDate = "2021-06-30",
+                          k: int = 5) -> DataFrame:
+    """The business analyses of one reporting window, a financial year unless set, as one long report."""
+    window = {"as_of": as_of, "start": start, "end": end}
+    return reports.long_report({
+        "lga_top_bottom_demographics": (lga_top_bottom_demographics(spark, folder, k=k, **window), ["lga_name", "lga_code"]),
+        "best_listing_type": (best_listing_type(spark, folder, k=k, **window), ["listing_neighbourhood", "property_type", "room_type", "accommodates"]),
+        "single_listing_host_count": (single_listing_host_count(spark, folder, **window), []),
+        "mortgage_coverage": (mortgage_coverage(spark, folder, **window), ["lga_name"]),
+        "top_hosts_by_revenue": (top_hosts_by_revenue(spark, folder, k=k, **window), ["position"]),
+    })
+
+
 # Landing listing --------------------------------------------------------------------
 
 def landing_file_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,6 +97,14 @@ def monthly_versions(rows: DataFrame, keys: str | Sequence[str], ts: str,
             .withColumn("valid_to", F.lead("valid_from").over(w)))
 
 
+def newer_versions(open_versions: DataFrame, versions: DataFrame, keys: str | Sequence[str],
+                   ts: str = "snapshot_ts") -> DataFrame:
+    """Those of ``versions`` that are later than their key's open version, or whose key has none."""
+    keys = _keys(keys)
+    known = open_versions.select(*keys, F.col(ts).alias("_known"))
+    return versions.join(known, keys, "left").where(F.col("_known").isNull() | (F.col(ts) > F.col("_known")))
+
+
 def extend_history(open_versions: DataFrame, versions: DataFrame, keys: str | Sequence[str],
                    ts: str = "snapshot_ts") -> DataFrame:
     """Merge every month that arrived since the last merge, each as its own batch.
@@ -107,8 +115,7 @@ def extend_history(open_versions: DataFrame, versions: DataFrame, keys: str | Se
     ones are ignored, so a repeated merge changes nothing.
     """
     keys = _keys(keys)
-    known = open_versions.select(*keys, F.col(ts).alias("_known"))
-    newer = versions.join(known, keys, "left").where(F.col("_known").isNull() | (F.col(ts) > F.col("_known")))
+    newer = newer_versions(open_versions, versions, keys, ts)
     following = Window.partitionBy(*keys).orderBy("valid_from")
     return (open_versions.unionByName(newer.select(*open_versions.columns))
             .withColumn("valid_to", F.lead("valid_from").over(following)))

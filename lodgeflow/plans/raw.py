@@ -45,7 +45,8 @@ def file_load_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def _missing(name: str, dtype: T.DataType) -> Column:
+def missing_value(name: str, dtype: T.DataType) -> Column:
+    """Whether a raw column holds no value, in any spelling."""
     c = F.col(name)
     if isinstance(dtype, T.StringType):
         return C.is_missing_text(c)
@@ -63,7 +64,7 @@ def raw_missing_profile(current: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in current.schema.fields}
     wide = current.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("row_count"),
-        *[F.count_if(_missing(n, types[n])).alias(n) for n in LISTING_COLUMNS])
+        *[F.count_if(missing_value(n, types[n])).alias(n) for n in LISTING_COLUMNS])
     return wide.unpivot(["source_file", "row_count"], LISTING_COLUMNS, "column_name", "missing_count") \
         .select("source_file", "column_name", "row_count", F.col("missing_count").cast("bigint"))
 

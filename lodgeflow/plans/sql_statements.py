@@ -805,3 +805,39 @@ SELECT CASE WHEN c.n IS NULL THEN p.k ELSE c.k END AS listing_neighbourhood, coa
        p.n AS published_rows, c.n AS current_rows, p.r AS published_revenue, c.r AS current_revenue
 FROM p FULL JOIN c ON p.k IS NOT DISTINCT FROM c.k AND p.m = c.m
 WHERE p.n IS DISTINCT FROM c.n OR p.r IS DISTINCT FROM c.r"""
+
+
+_STORED_HOSTS, _REPAIRED_HOSTS = (
+    _with(CURRENT_ROWS.replace("listing_scrapes", f"(SELECT * FROM listing_scrapes WHERE loaded_at <= TIMESTAMP '{until}')"),
+          TYPED_ROWS, CLEAN_ROWS.replace("FROM typed", "FROM typed WHERE scraped_date <= DATE '2020-12-31'"), SNAPSHOT_MONTHS, HOST_HISTORY)
+    + " SELECT * FROM snap_host" for until in ("2021-01-31 00:00:00", "9999-01-01 00:00:00"))
+
+REPAIRED_HOSTS_SQL = f"""
+SELECT coalesce(o.host_id, n.host_id) AS host_id, coalesce(o.valid_from, n.valid_from) AS valid_from,
+       CASE WHEN o.host_id IS NULL THEN 'added' WHEN n.host_id IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       o.host_name AS old_host_name, n.host_name AS new_host_name, o.host_since AS old_host_since, n.host_since AS new_host_since,
+       o.host_is_superhost AS old_host_is_superhost, n.host_is_superhost AS new_host_is_superhost,
+       o.valid_to AS old_valid_to, n.valid_to AS new_valid_to
+FROM ({_STORED_HOSTS}) o FULL JOIN ({_REPAIRED_HOSTS}) n ON o.host_id = n.host_id AND o.valid_from = n.valid_from
+WHERE o.host_id IS NULL OR n.host_id IS NULL OR o.host_name IS DISTINCT FROM n.host_name OR o.host_since IS DISTINCT FROM n.host_since
+   OR o.host_is_superhost IS DISTINCT FROM n.host_is_superhost OR o.valid_to IS DISTINCT FROM n.valid_to"""
+
+
+# Loads of each feed in order, each judged against the last one released before it.
+FILE_RELEASE_SQL = f"""
+WITH RECURSIVE loads AS (
+  SELECT regexp_extract(source_file, '^(.*)/', 1) AS feed, source_file, loaded_at, count(*) AS n_rows,
+         list_filter([{", ".join(f"CASE WHEN bool_or(NOT ({_missing(c)})) THEN '{c}' END" for c in _LISTING)}], lambda x: x IS NOT NULL) AS filled,
+         row_number() OVER (PARTITION BY regexp_extract(source_file, '^(.*)/', 1) ORDER BY loaded_at, source_file) AS i
+  FROM listing_scrapes GROUP BY source_file, loaded_at
+),
+judged AS (
+  SELECT *, NULL::BIGINT AS baseline_rows, '' AS lost_columns, true AS released, n_rows AS next_rows, filled AS next_filled FROM loads WHERE i = 1
+  UNION ALL
+  SELECT v.* EXCLUDE (old_filled), CASE WHEN released THEN n_rows ELSE baseline_rows END, CASE WHEN released THEN filled ELSE old_filled END
+  FROM (SELECT *, lost_columns = '' AND 2 * n_rows >= baseline_rows AS released
+        FROM (SELECT l.*, j.next_filled AS old_filled, j.next_rows AS baseline_rows,
+                     coalesce(array_to_string(list_filter(j.next_filled, lambda x: NOT list_contains(l.filled, x)), ','), '') AS lost_columns
+              FROM judged j JOIN loads l ON l.feed = j.feed AND l.i = j.i + 1)) v
+)
+SELECT source_file, loaded_at, n_rows, baseline_rows, lost_columns, released FROM judged"""

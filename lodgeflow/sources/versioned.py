@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgeflow.operators.history import extend_history
+from lodgeflow.operators.history import extend_history, newer_versions
 from lodgeflow.session import checkpoint_root
+from lodgeflow.sources.partitioned import PartitionedTable
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -109,47 +110,107 @@ def upsert(table: VersionedTable, updates: DataFrame, keys: list[str]) -> int:
     return table.commit(kept.unionByName(updates.select(*current.columns)))
 
 
+#: Parts that the open versions of a history are stored in. It belongs to the format of stored histories.
+BUCKETS = 32
+
+
 class HistoryStore:
     """A type-2 history kept as open versions plus append-only closed versions.
 
-    A merge only changes open versions (one per key) and closes some of them, so each
-    merge rewrites the open set and writes just the versions it closed, into a folder
-    numbered like the open set's new version. A merge replayed after a stop overwrites
-    that same folder, so it never duplicates rows; closed versions of uncommitted
-    merges are ignored on read.
+    The key is the first column. Open versions (one per key) lie in buckets by a hash of the key,
+    and a merge rewrites only the buckets whose rows changed. It closes some versions, which it writes
+    to a folder numbered like the merge. A merge replayed after a stop overwrites that
+    same folder, so it never duplicates rows; closed versions of uncommitted merges are
+    ignored on read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.open = VersionedTable(spark, f"{self.path}/open")
+        self.open = PartitionedTable(spark, f"{self.path}/open", "bucket", "int")
+
+    @staticmethod
+    def _bucket(rows: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(rows.columns[0]), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+    def buckets(self, keys: DataFrame) -> list[int]:
+        """The buckets that hold the keys in the first column of ``keys``."""
+        return [r[0] for r in keys.select(self._bucket(keys)).distinct().collect()]
+
+    def within(self, rows: DataFrame, buckets: list[int]) -> DataFrame:
+        """Those of ``rows``, which have the key first, whose key lies in ``buckets``."""
+        return rows.where(self._bucket(rows).isin(buckets))
+
+    def open_versions(self, buckets: list[int] | None = None) -> DataFrame | None:
+        """The open versions, of all buckets or the given ones; None before the first commit."""
+        try:
+            return self.open.read(parts=buckets).drop("bucket")
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    def _numbered(self, name: str) -> DataFrame | None:
+        """Rows that committed merges wrote to the folder ``name``; None if there is none."""
+        try:
+            return self.spark.read.parquet(f"{self.path}/{name}").where(F.col("version") <= self.open.current_version())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def read(self) -> DataFrame | None:
-        v = self.open.current_version()
-        if v is None:
+        """All versions, open and closed; None before the first commit."""
+        current = self.open_versions()
+        if current is None:
             return None
-        current = self.open.read(v)
-        closed = self.spark.read.parquet(f"{self.path}/closed").where(F.col("version") <= v).drop("version")
-        return closed.unionByName(current)
+        closed, repaired, key = self._numbered("closed"), self._numbered("repaired"), current.columns[0]
+        if repaired is not None:
+            since = repaired.groupBy(key).agg(F.max("version").alias("since"))
+            closed = closed.join(since, key, "left").where("since IS NULL OR version >= since")
+        return closed.select(current.columns).unionByName(current)
 
-    def commit(self, merged_open: DataFrame) -> int:
-        """Store the merge of the open set with a batch: the versions it closed are
-        appended, its open versions replace the open set."""
-        v = self.open.current_version()
-        nxt = 1 if v is None else v + 1
-        closed = merged_open.where(F.col("valid_to").isNotNull())
-        closed.withColumn("version", F.lit(nxt)).write.mode("overwrite") \
-            .parquet(f"{self.path}/closed/version={nxt}")
-        return self.open.commit(merged_open.where(F.col("valid_to").isNull()))
+    def _store(self, versions: DataFrame, buckets: list[int] | None, kept: DataFrame | None = None) -> int:
+        checkpoint_root(self.spark)
+        folder = f"version={self.open.current_version() + 1}"
+        versions.where(F.col("valid_to").isNotNull()).write.mode("overwrite").parquet(f"{self.path}/closed/{folder}")
+        rows = versions.where(F.col("valid_to").isNull())
+        rows = rows if kept is None else rows.unionByName(kept)
+        parts = None if buckets is None else self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        return self.open.commit(rows.withColumn("bucket", self._bucket(rows)), parts, always=kept is not None)
+
+    def commit(self, merged_open: DataFrame, buckets: list[int] | None = None) -> int:
+        """Store the merge of the open versions of all buckets, or the given ones, with a batch: the
+        versions it closed are appended, its open versions replace those in the buckets."""
+        return self._store(merged_open, buckets)
+
+    def repair(self, versions: DataFrame, keys: DataFrame) -> int:
+        """Make ``versions`` the whole history of ``keys`` (one column), whatever was stored of them.
+
+        Versions of other keys stay as they are. Replaced closed versions are passed over on read.
+        """
+        buckets = self.buckets(keys)
+        if buckets:
+            key = keys.columns[0]
+            keys.distinct().write.mode("overwrite").parquet(f"{self.path}/repaired/version={self.open.current_version() + 1}")
+            self._store(versions.join(keys.distinct(), key, "left_semi"), buckets,
+                        self.open_versions(buckets).join(keys, key, "left_anti"))
+        return self.open.current_version()
 
 
 def merge_history(versions: DataFrame, key: str, path: str) -> DataFrame:
     """Bring the history stored at ``path`` up to date with ``versions``, the history of all months so far.
 
     The first run stores all of it. Later runs merge the months that arrived since into the open
-    versions, so running again over the same months changes nothing. Returns the whole history.
+    versions of the keys seen in them, so running again over the same months changes nothing.
+    Returns the whole history.
     """
     store = HistoryStore(versions.sparkSession, path)
-    current = store.open.read()
-    store.commit(versions if current is None else extend_history(current, versions, key))
+    current = store.open_versions()
+    if current is None:
+        store.commit(versions)
+    else:
+        buckets = store.buckets(newer_versions(current, versions, key))
+        if buckets:
+            store.commit(extend_history(store.open_versions(buckets), store.within(versions, buckets), key), buckets)
     return store.read()

@@ -75,6 +75,8 @@ PAIRS = {
     jobs.price_outlier_quarantine: sql.PRICE_OUTLIERS_SQL,
     jobs.superhost_effect: sql.SUPERHOST_EFFECT_SQL,
     jobs.published_month_restatements: sql.RESTATED_MONTHS_SQL,
+    jobs.host_history_repair: sql.REPAIRED_HOSTS_SQL,
+    jobs.gated_file_release: sql.FILE_RELEASE_SQL,
 }
 
 

@@ -51,7 +51,7 @@ def test_months_that_arrive_together_keep_their_versions(spark, small, scratch):
         store = HistoryStore(spark, f"{scratch}/{name}")
         store.commit(build(first))
         for _ in range(2):  # the second time nothing is new
-            store.commit(extend_history(store.open.read(), build(clean), key))
+            store.commit(extend_history(store.open_versions(), build(clean), key))
         assert sorted(store.read().collect(), key=str) == sorted(build(clean).collect(), key=str)
     clean.unpersist()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.plans import restatements
-from lodgeflow.sources.monthly import MonthlyTable
+from lodgeflow.sources.partitioned import MonthlyTable
 from lodgeflow.sources.tables import SourceTables
 
 AS_OF, CLOSED = "2021-09-30", "2021-01-31 00:00:00"
@@ -54,7 +54,7 @@ def test_a_corrected_file_rewrites_only_its_months(spark, scrapes, scratch):
     corrected = scrapes.unionByName(latest.withColumn("availability_30", F.lit(1)))
     assert restatements.update_fact(table, corrected, last, AS_OF) == 2
     months = {r["month_start"] for r in restatements.affected_months(corrected, last, AS_OF).collect()}
-    assert 0 < len(set(table.changed_since(1))) <= len(months) < table.months().count() and set(table.changed_since(1)) <= months
+    assert 0 < len(set(table.changed_since(1))) <= len(months) < table.parts().count() and set(table.changed_since(1)) <= months
     assert before.items() <= _files(target).items()
     assert _rows(table.read()) == _rows(restatements.monthly_fact(corrected, AS_OF)) and _rows(table.read(1)) == _rows(restatements.monthly_fact(scrapes, AS_OF))
 
