@@ -1,13 +1,16 @@
 """Secret scanning: fixed patterns, and a conditional random field that finds more.
 
-The patterns find what is certain. Their finds also label the windows around long tokens,
-from which a linear-chain conditional random field learns how secrets look and what stands
-around them; Viterbi decoding then tags tokens as begin of a secret, inside or outside.
+The patterns find what is certain. Their finds label real windows of text, and short made-up
+credentials are put into others; from both, a linear-chain conditional random field learns how
+secrets look and what stands around them. Viterbi decoding then tags tokens as begin of a
+secret, inside or outside, wherever a token mixes letters and digits, is long, or a word
+announces a credential.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -28,15 +31,25 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 KINDS = ["assign", "access", "hex", "tagged"]
 SHORTEST_VALUE, SHORTEST_ACCESS = 6, 20
 
-#: Only a window with a run of so many token characters, a digit among them, can hold a tagged secret.
-LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+#: Tokens that open a window if they hold a digit, and a letter too unless they are long.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{6,}")
+LONG = 16
+#: Words that announce a credential open a window too, whatever follows them.
+ANNOUNCED = re.compile(r"passw|pwd|passphrase|passcode|login|credential|secret|token|api.?key|contraseña|mot de passe|kennwort", re.I)
+TOKEN = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=.~-]+|[^\sA-Za-z0-9+/_=.~-]")
 AROUND = 48
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 #: Hashed features, how many each token has, windows learnt from at most, and their tokens at most.
-BUCKETS, FEATURES = 1 << 12, 13
+BUCKETS, FEATURES = 1 << 12, 14
 MOST_WINDOWS, MOST_TOKENS = 3_000, 64
-STEPS, RATE, DECAY = 60, 0.3, 1e-4
+#: Examples made from a text at most.
+MADE_EACH = 4
+#: What made-up credentials consist of: a name, what links it to the value, and the value's letters.
+NAMES = ["password", "passwd", "pwd", "Passphrase", "passcode", "login", "credentials", "secret", "token", "api key", "contraseña", "mot de passe", "Kennwort"]
+LINKS = [" ", " ", " ", ": ", " = ", "=", " is ", ' = "', ": {word} / "]
+LETTERS = ["abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+STEPS, RATE, DECAY = 40, 1.0, 1e-3
 #: Shards in which the windows of all tasks are first thinned out.
 SHARDS = 16
 
@@ -54,22 +67,59 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    """Tokens that may be a secret by their look."""
+    for match in CANDIDATE.finditer(text):
+        token = match[0]
+        if not token.isalpha() and any(c.isdigit() for c in token) and (len(token) >= LONG or any(c.isalpha() for c in token)):
+            yield match
+
+
 def windows(text: str) -> Iterator[list[re.Match]]:
-    """The tokens around each long token with a digit; windows that meet are one."""
+    """The tokens around each place where a secret may stand; windows that meet are one."""
     begin = end = -1
-    for match in LONG_TOKEN.finditer(text):
-        if match[0].isalpha() or not any(c.isdigit() for c in match[0]):
-            continue
-        low = max(text.rfind(" ", max(0, match.start() - 2 * AROUND), max(0, match.start() - AROUND)) + 1, match.start() - 2 * AROUND, 0)
-        high = match.end() + AROUND
+    for start, stop in sorted(m.span() for found in (ANNOUNCED.finditer(text), _candidates(text)) for m in found):
+        low = max(text.rfind(" ", max(0, start - 2 * AROUND), max(0, start - AROUND)) + 1, start - 2 * AROUND, 0)
         if begin >= 0 and low > end:
             yield list(TOKEN.finditer(text, begin, end))
             begin = -1
-        begin, end = (low if begin < 0 else begin), high
+        begin, end = (low if begin < 0 else begin), max(end, stop + AROUND)
     if begin >= 0:
         yield list(TOKEN.finditer(text, begin, end))
 
 
+def made_keys(text: str) -> list[int]:
+    """Seeds of the examples that may be made from a text: several, so that a small corpus teaches enough."""
+    first = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+    return [xxhash.xxh64_intdigest(first.to_bytes(8, "little"), seed=n) >> 1 for n in range(MADE_EACH)]
+
+
+def made_example(text: str, seed: int) -> tuple[list[str], list[int]]:
+    """Tokens and tags of a stretch of ``text`` with a made-up credential, or with only its name or value.
+
+    A name without a value and a value without a name are no secrets, so the tagger learns to ask for both.
+    """
+    draw = random.Random(seed)
+    at = draw.randrange(len(text) + 1)
+    before, after = text[max(0, at - AROUND):at], text[at:at + AROUND]
+    letters = draw.choice(LETTERS)
+    mix = letters + draw.choice((0, 1, 4)) * "0123456789"
+    value = [draw.choice(mix) for _ in range(draw.randint(6, 15))]
+    for i, chars in zip(draw.sample(range(len(value)), 3), (letters, "0123456789", "0123456789" + draw.choice(("", "&!$#")))):
+        value[i] = draw.choice(chars)
+    name = draw.choice(NAMES) + draw.choice(LINKS).format(word=(TOKEN.findall(before) or ["me"])[0])
+    kind = draw.choice(("both", "both", "name", "value"))
+    start = f"{before} {name if kind != 'value' else ''}"
+    secret = "".join(value) if kind != "name" else ""
+    tokens = list(TOKEN.finditer(f"{start}{secret} {after}"))
+    inside = [kind == "both" and t.end() > len(start) and t.start() < len(start) + len(secret) for t in tokens]
+    return [t[0] for t in tokens], _tags(inside)
+
+
+def _tags(inside: list[bool]) -> list[int]:
+    return [OUTSIDE if not now else INSIDE if before else BEGIN for before, now in zip([False, *inside], inside)]
+
+
 def _shape(token: str) -> tuple[str, ...]:
     digits = sum(c.isdigit() for c in token)
     classes = "".join(sorted({"0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token}))
@@ -81,9 +131,10 @@ def features(tokens: list[str], lang: str | None, text: str) -> np.ndarray:
     """Hashed features of each token: its shape, the words around it, and what file it is in."""
     words = ["", "", "", *(t.lower() if len(t) < 16 else "long" for t in tokens), "", "", ""]
     file = (f"language {lang}", f"assignments {'=' in text} {'{' in text}")
-    rows = [(*_shape(token), *file, f"-3 {words[i]}", f"-2 {words[i + 1]}", f"-1 {words[i + 2]}", f"+1 {words[i + 4]}",
-             f"+2 {words[i + 5]}", "any") for i, token in enumerate(tokens)]
-    return np.array([[zlib.crc32(f.encode("utf-8", "replace")) % BUCKETS for f in row] for row in rows], dtype=np.int64)
+    rows = ((*_shape(token), *file, f"-3 {words[i]}", f"-2 {words[i + 1]}", f"-1 {words[i + 2]}", f"+1 {words[i + 4]}",
+             f"+2 {words[i + 5]}", f"-1 {words[i + 2]}, digits {any(c.isdigit() for c in token)}", "any") for i, token in enumerate(tokens))
+    hashed = (zlib.crc32(f.encode("utf-8", "replace")) % BUCKETS for row in rows for f in row)
+    return np.fromiter(hashed, np.int64, FEATURES * len(tokens)).reshape(-1, FEATURES)
 
 
 def _padded(rows: list[np.ndarray], fill: int) -> np.ndarray:
@@ -150,51 +201,65 @@ class SecretTagger:
         return tags[::-1]
 
 
+#: Kinds of windows learnt from: without a secret, with one that a pattern found, and with a made-up example.
+CLEAN, REAL, MADE = range(3)
+
+
 def _tagged_windows(docs: DataFrame, most: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Features and tags of distinct windows, tagged by what the patterns found in them.
+    """Features and tags of distinct windows: real ones, tagged by what the patterns found in them, and made-up ones.
 
-    The windows with the smallest hashes are taken, whatever the order of ``docs``: at most half of
-    ``most`` with a secret, and as many without.
+    Of each kind, the third of ``most`` with the smallest hashes is taken, whatever the order of ``docs``.
     """
-    half = (most + 1) // 2
+    share = (most + 2) // 3
 
     def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict[int, tuple]] = [{}, {}]  # by hash, without and with a secret
+        held: list[dict[int, tuple]] = [{}, {}, {}]  # by hash, for each kind
+        bound = [1 << 63] * 3
 
         def least(rows: dict[int, tuple]) -> dict[int, tuple]:
-            return {key: rows[key] for key in sorted(rows)[:half]}
+            return {key: rows[key] for key in sorted(rows)[:share]}
+
+        def wanted(kind: int, key: int) -> bool:
+            return key < bound[kind] and key not in held[kind]
+
+        def hold(kind: int, key: int, tokens: list[str], tags: list[int], lang: str | None, text: str) -> None:
+            held[kind][key] = features(tokens, lang, text).ravel(), tags
+            if len(held[kind]) >= 2 * share:
+                held[kind] = least(held[kind])
+                bound[kind] = max(held[kind])
 
-        bound = [1 << 63, 1 << 63]
         for batch in in_parts(batches):
             for lang, text in zip(batch.column("lang").to_pylist(), texts_as_str(batch)):
                 known = [(value, end) for _, _, end, value in pattern_spans(text)]
                 for tokens in windows(text):
                     tokens = tokens[:MOST_TOKENS]
-                    inside = [any(t.start() < end and t.end() > start for start, end in known) for t in tokens]
-                    key, found = xxhash.xxh64_intdigest(text[tokens[0].start():tokens[-1].end()].encode("utf-8", "replace")) >> 1, any(inside)
-                    if key >= bound[found] or key in held[found]:
+                    if not tokens:
                         continue
-                    held[found][key] = (features([t[0] for t in tokens], lang, text).ravel(),
-                                        [OUTSIDE if not now else INSIDE if before else BEGIN for before, now in zip([False, *inside], inside)])
-                    if len(held[found]) >= 2 * half:
-                        held[found] = least(held[found])
-                        bound[found] = max(held[found])
-        for found, rows in enumerate(map(least, held)):
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array([bool(found)] * len(rows), pa.bool_()),
+                    inside = [any(t.start() < end and t.end() > start for start, end in known) for t in tokens]
+                    part, kind = text[tokens[0].start():tokens[-1].end()], REAL if any(inside) else CLEAN
+                    key = xxhash.xxh64_intdigest(part.encode("utf-8", "replace")) >> 1
+                    # A name beside a candidate may be a secret that nobody has labelled, so it teaches nothing.
+                    if wanted(kind, key) and (kind == REAL or not (ANNOUNCED.search(part) and any(_candidates(part)))):
+                        hold(kind, key, [t[0] for t in tokens], _tags(inside), lang, text)
+                for key in made_keys(text) if text and not known else ():
+                    if wanted(MADE, key):
+                        hold(MADE, key, *made_example(text, key), lang, text)
+        for kind, rows in enumerate(map(least, held)):
+            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array([kind] * len(rows), pa.int32()),
                                               pa.array([x for x, _ in rows.values()], pa.list_(pa.int64())),
-                                              pa.array([y for _, y in rows.values()], pa.list_(pa.int64()))], names=["key", "found", "x", "y"])
+                                              pa.array([y for _, y in rows.values()], pa.list_(pa.int64()))], names=["key", "kind", "x", "y"])
 
-    rows = docs.select("lang", "text").mapInArrow(noted, "key long, found boolean, x array<long>, y array<long>")
+    rows = docs.select("lang", "text").mapInArrow(noted, "key long, kind int, x array<long>, y array<long>")
     # Tasks' windows are first thinned out in shards, so that no task has to read all of them.
-    for keys in (["found", F.col("key") % SHARDS], ["found"]):
-        rows = rows.dropDuplicates(["key", "found"]) if len(keys) > 1 else rows
-        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("key"))).where(F.col("place") <= half)
+    for keys in (["kind", F.col("key") % SHARDS], ["kind"]):
+        rows = rows.dropDuplicates(["key", "kind"]) if len(keys) > 1 else rows
+        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("key"))).where(F.col("place") <= share)
     rows = sorted(rows.select("key", "x", "y").collect())
     return [np.array(r["x"]).reshape(-1, FEATURES) for r in rows], [np.array(r["y"]) for r in rows]
 
 
 def fit_tagger(docs: DataFrame, most_windows: int = MOST_WINDOWS) -> SecretTagger | None:
-    """A tagger learnt from about ``most_windows`` windows of ``docs`` at most; None if no window holds a secret."""
+    """A tagger learnt from about ``most_windows`` windows of ``docs`` at most; None for documents without any text."""
     rows, tags = _tagged_windows(docs, most_windows)
     return SecretTagger.fit(rows, tags) if any(t.any() for t in tags) else None
 
@@ -204,11 +269,13 @@ def find_secrets(text: str, lang: str | None, tagger: SecretTagger | None) -> li
     spans = pattern_spans(text)
     if tagger:
         certain = list(spans)
-        for tokens in windows(text):
+        for tokens in filter(None, windows(text)):
             start, tags = None, tagger.decode(features([t[0] for t in tokens], lang, text))
             for i, tag in enumerate([*tags, OUTSIDE]):
                 if start is not None and tag != INSIDE:
                     low, high = tokens[start].start(), tokens[i - 1].end()
+                    if i < len(tokens) and tokens[i].start() == high and tokens[i][0][0].isalnum():
+                        high = tokens[i].end()  # what follows a symbol within a secret belongs to it
                     if not any(low < end and high > begin for begin, _, end, _ in certain):
                         spans.append((low, 3, high, low))
                     start = None
