@@ -76,6 +76,25 @@ def scd2_merge(history: DataFrame, batch: DataFrame, keys: str | Sequence[str],
     return closed.unionByName(merged)
 
 
+def scd2_merge_in_turn(open_versions: DataFrame, batches: DataFrame, keys: str | Sequence[str],
+                       attrs: Sequence[str], turn: str, ts: str = "snapshot_ts") -> DataFrame:
+    """Many batches merged in one pass, with the same result as :func:`scd2_merge` of each in its turn.
+
+    ``batches`` has the rows of all batches, whose order is that of the column ``turn``. A batch
+    adds a version to a key if its latest time is later than the open version and every earlier
+    batch; that version closes the one before. Returns the open versions and those they followed.
+    """
+    keys = _keys(keys)
+    cols = [*keys, *attrs, ts, "valid_from"]
+    reduced = reduce_batch(batches, [*keys, turn], ts, attrs).withColumn("valid_from", F.col(ts))
+    stored = open_versions.select(*cols).withColumn(turn, F.lit(None).cast(batches.schema[turn].dataType))
+    in_turn = Window.partitionBy(*keys).orderBy(F.col(turn).asc_nulls_first())
+    before = F.max(ts).over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    newer = (stored.unionByName(reduced.select(*cols, turn)).withColumn("_before", before)
+             .where(F.col("_before").isNull() | (F.col(ts) > F.col("_before"))))
+    return newer.withColumn("valid_to", F.lead(ts).over(in_turn)).select(*cols, "valid_to")
+
+
 def monthly_versions(rows: DataFrame, keys: str | Sequence[str], ts: str,
                      attrs: Sequence[str] = ()) -> DataFrame:
     """History as if a snapshot were merged after every month, built without a loop.

@@ -83,6 +83,12 @@ def merge_hosts(history: DataFrame, batch: DataFrame) -> DataFrame:
     return H.scd2_merge(history, batch, "host_id", HOST_ATTRS).select(*HISTORY_COLUMNS["host"])
 
 
+def merge_hosts_in_turn(open_versions: DataFrame, clean: DataFrame, turn: str) -> DataFrame:
+    """Merge the hosts of many batches of clean rows, told apart and ordered by ``turn``, into open host versions."""
+    rows = clean.select("host_id", *HOST_ATTRS, F.col("valid_from").alias("snapshot_ts"), turn)
+    return H.scd2_merge_in_turn(open_versions, rows, "host_id", HOST_ATTRS, turn).select(*HISTORY_COLUMNS["host"])
+
+
 def merge_locations(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a ``dim_location`` batch into a location history."""
     return H.scd2_merge(history, batch, "host_neighbourhood", LOCATION_ATTRS).select(*HISTORY_COLUMNS["location"])
