@@ -71,3 +71,13 @@ def test_rules_count_what_a_plain_reading_counts(spark, no_documents):
     assert sorted(r["doc_id"] for r in rules.keep(docs).collect()) == sorted(i for i, r in rows.items() if r["kept"])
     empty, none = QualityRules.fit(no_documents)
     assert empty.judge(none).count() == 0 and empty.keep(no_documents).count() == 0
+
+
+def test_classifier_learns_from_all_trusted_documents(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "en", f"word{i} and more") for i in range(40)], "doc_id long, lang string, text string")
+    seen = []
+    learn = LetterModel.from_joins
+    monkeypatch.setattr(LetterModel, "from_joins", lambda texts: seen.append(texts.count()) or learn(texts))
+    monkeypatch.setattr("lodgeflow.llm.quality_classifier.MOST_SENT", 5)
+    QualityClassifier.fit(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert seen == [40]
