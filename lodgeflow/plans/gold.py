@@ -84,8 +84,12 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
     ]
     for spec in specs:
         spec["latest_prior"] = latest_prior
-    f = H.attach_many(f, specs, "month_start")
-    return f.withColumn("listing_month_sk", C.surrogate_key("listing_id", "month_start"))
+    return with_listing_key(H.attach_many(f, specs, "month_start"))
+
+
+def with_listing_key(fact: DataFrame) -> DataFrame:
+    """The fact with ``listing_month_sk``, its key of listing and month."""
+    return fact.withColumn("listing_month_sk", C.surrogate_key("listing_id", "month_start"))
 
 
 def fact_listings_monthly_scd(enriched: DataFrame) -> DataFrame:

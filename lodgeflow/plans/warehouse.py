@@ -230,9 +230,9 @@ def refresh_warehouse(wh: ListingWarehouse, target: str) -> DataFrame:
     properties = store("dim_property_scd", gold.dim_property_scd(histories["snapshot_property"]))
     rooms = store("dim_roomtype_scd", gold.dim_roomtype_scd(histories["snapshot_roomtype"]))
     enriched = gold.fact_with_versions(fact, hosts, locations, properties, rooms, wh.latest_prior)
-    stored = store("fact_scd_enriched", enriched, "month_start")
+    stored = store("fact_scd_enriched", enriched.drop("listing_month_sk"), "month_start")  # worked out again from two columns, as it doesn't compress
     counts.pop("fact_scd_enriched")
-    fact_scd = store("fact_listings_monthly_scd", gold.fact_listings_monthly_scd(stored), "month_start")
+    fact_scd = store("fact_listings_monthly_scd", gold.fact_listings_monthly_scd(gold.with_listing_key(stored)), "month_start")
     del fact_scd
     for name, df in (("dm_listing_neighbourhood", marts.listing_neighbourhood_mart(stored)),
                      ("dm_property_type", marts.property_type_mart(stored)),

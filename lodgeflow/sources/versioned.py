@@ -73,8 +73,8 @@ class VersionedTable:
         current = self.current_version()
         nxt = 1 if current is None else current + 1
         data = df.checkpoint(eager=True) if checkpoint else df
-        # Rows of one partition meet in few tasks, so each writes few files.
-        writer = (data.hint("rebalance", partition) if partition else data).write.mode("overwrite")
+        # Tasks write their share of each partition where it is: moving whole tables between machines costs more than some more files.
+        writer = data.write.mode("overwrite").option("compression", "zstd")
         (writer.partitionBy(partition) if partition else writer).parquet(f"{self.path}/version={nxt}")
         rows = self.spark.read.parquet(f"{self.path}/version={nxt}").count()
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -2,7 +2,18 @@
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from lodgeflow.sources.tables import read_table
+from lodgeflow.sources.versioned import VersionedTable
+
+
+def test_a_partitioned_table_is_written_where_its_rows_are(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    table.commit(spark.range(0, 400, 1, 4).withColumn("part", F.col("id") % 2), partition="part")
+    assert table.rows() == 400 and len(glob.glob(f"{scratch}/table/version=1/part=0/*.parquet")) == 4
 
 
 def test_reading_a_table_keeps_generated_methods_small(spark, scratch):
