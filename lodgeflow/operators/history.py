@@ -249,7 +249,8 @@ def attach_many(fact: DataFrame, specs: Sequence[dict], at: str,
     and staged as one Parquet table in the shared checkpoint folder, then counted
     per dimension: tables of at most ``broadcast_rows`` rows are broadcast, so those
     joins run inside the fact's tasks without shuffling it; a larger one (a key that
-    grows with the data, such as hosts) joins by sort-merge with skew splitting.
+    grows with the data, such as hosts) joins by sort-merge with skew splitting. Results
+    that use no column of a dimension leave out its join, and so don't shuffle the fact for it.
     """
     checkpoint_root(fact.sparkSession)
     extra = sorted({c for spec in specs for c in [spec["sk"], *spec.get("carry", ())]})
@@ -270,9 +271,16 @@ def attach_many(fact: DataFrame, specs: Sequence[dict], at: str,
     for i, spec in enumerate(specs):
         types = dict(spec["types"])
         cols = [spec["sk"], *spec.get("carry", ())]
-        picks = saved.where(F.col("_dim") == i).select(
-            F.col("_pk").cast(types["_pk"]).alias("_pk"), "_pat", *[F.col(c).cast(types[c]).alias(c) for c in cols])
+        # Grouping changes no row, but tells Spark that a fact row finds one version at most.
+        picks = (saved.where(F.col("_dim") == i)
+                 .select(F.col("_pk").cast(types["_pk"]).alias("_pk"), _day("_pat").alias("_day"), *[F.col(c).cast(types[c]).alias(c) for c in cols])
+                 .groupBy("_pk", "_day").agg(*[F.first(c).alias(c) for c in cols]))
         if sizes.get(i, 0) <= broadcast_rows:
             picks = F.broadcast(picks)
-        fact = attach_versions(fact, picks, spec["fact_key"], at)
+        fact = fact.join(picks, (spec["fact_key"] == F.col("_pk")) & (_day(at) == F.col("_day")), "left").drop("_pk", "_day")
     return fact
+
+
+def _day(date: str) -> Column:
+    """A date as a number that is never NULL, so that missing dates equal each other in a plain join."""
+    return F.coalesce(F.unix_date(date), F.lit(-(1 << 31)))
