@@ -6,11 +6,25 @@ import glob
 
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.schemas import RAW_LISTING_SCHEMA
 from lodgeflow.operators.history import attach_many
+from lodgeflow.plans import raw
 from lodgeflow.sources.tables import read_table
 from lodgeflow.sources.versioned import VersionedTable
 
 
+def test_only_repeated_rows_are_grouped(spark, monkeypatch):
+    names = RAW_LISTING_SCHEMA.names
+    made = [{"listing_id": 1, "price": float("nan")}] * 3 + [{"listing_id": 2}] * 2 + [{"listing_id": i} for i in range(3, 9)] + [{}]
+    rows = spark.createDataFrame([tuple(m.get(n) for n in names) for m in made], RAW_LISTING_SCHEMA)
+    expected = {1: 3, 2: 2, None: 1} | {i: 1 for i in range(3, 9)}
+    for most in (raw.MOST_REPEATED_SENT, 1):
+        monkeypatch.setattr(raw, "MOST_REPEATED_SENT", most)
+        found = raw.distinct_current_rows(rows)
+        assert found.columns == [*names, "copies"]
+        assert sorted((str(r["listing_id"]), r["copies"]) for r in found.collect()) == sorted((str(k), n) for k, n in expected.items())
+
+
 def test_unused_versions_are_not_joined(spark):
     fact = spark.sql("SELECT id AS host_id, add_months(DATE'2020-05-01', CAST(id % 2 AS int)) AS month_start, id * 2 AS price FROM range(5)")
     hosts = spark.sql("SELECT id AS host_id, concat('k', id) AS host_sk, DATE'2020-01-01' AS valid_from, DATE'9999-12-31' AS valid_to FROM range(3)")
