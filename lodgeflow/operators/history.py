@@ -197,12 +197,11 @@ def resolve_versions_sorted(fact: DataFrame, versions: DataFrame, fact_key: Colu
     """
     probes = (fact.select(fact_key.alias("_pk"), F.col(at).alias("_pat"))
               .where(F.col("_pk").isNotNull()).distinct())
-    payload = F.struct(F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
-                       F.col(sk).alias(sk), *[F.col(c).alias(c) for c in carry])
+    payload = F.struct(F.col("valid_to").alias("_vt"), F.col(sk).alias(sk), *[F.col(c).alias(c) for c in carry])
     v = versions.select(version_key.alias("_pk"), F.col("valid_from").alias("_d"), F.lit(0).alias("_kind"),
                         F.col(sk).alias("_sk"), payload.alias("_v"), F.lit(None).cast("date").alias("_pat"))
     p = probes.select("_pk", F.col("_pat").alias("_d"), F.lit(1).alias("_kind"),
-                      F.lit(None).cast("string").alias("_sk"), F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
+                      F.lit(None).cast(v.schema["_sk"].dataType).alias("_sk"), F.lit(None).cast(v.schema["_v"].dataType).alias("_v"),
                       "_pat")
     events = v.unionByName(p)
     running = (Window.partitionBy("_pk").orderBy(F.col("_d").asc_nulls_first(), "_kind", F.col("_sk").desc())
@@ -244,21 +243,40 @@ def attach_many(fact: DataFrame, specs: Sequence[dict], at: str,
     """Resolve several dimensions at once and attach them to the fact.
 
     ``specs`` hold ``versions``, ``fact_key``, ``version_key``, ``sk``, ``carry``,
-    ``latest_prior`` and ``non_overlapping`` (versions of a key never overlap, so the
-    sort-based resolution applies) per dimension. All resolved probe tables are computed in one job
-    and staged as one Parquet table in the shared checkpoint folder, then counted
+    ``latest_prior`` and ``non_overlapping`` per dimension. The resolved probe tables are computed
+    in one job and staged as one Parquet table in the shared checkpoint folder, then counted
     per dimension: tables of at most ``broadcast_rows`` rows are broadcast, so those
-    joins run inside the fact's tasks without shuffling it; a larger one (a key that
-    grows with the data, such as hosts) joins by sort-merge with skew splitting. Results
-    that use no column of a dimension leave out its join, and so don't shuffle the fact for it.
+    joins run inside the fact's tasks without shuffling it; larger ones join by shuffle.
+
+    ``non_overlapping`` dimensions (versions of a key never overlap, so the sort-based resolution
+    applies) are those whose keys grow with the data, such as hosts. They are neither staged nor
+    counted, but resolved within the result that reads them. Results that use no column of a
+    dimension leave out its join, and for these also the work of resolving it.
     """
     checkpoint_root(fact.sparkSession)
-    extra = sorted({c for spec in specs for c in [spec["sk"], *spec.get("carry", ())]})
-    parts = []
+    resolved = [(resolve_versions_sorted if spec.get("non_overlapping") else resolve_versions)(
+        fact, spec["versions"], spec["fact_key"], spec["version_key"], at, spec["sk"], spec.get("carry", ()), spec.get("latest_prior", True))
+        for spec in specs]
+    staged = {i: spec for i, spec in enumerate(specs) if not spec.get("non_overlapping")}
+    saved, sizes = _stage_resolved({i: resolved[i] for i in staged}, staged) if staged else (None, {})
     for i, spec in enumerate(specs):
-        resolve = resolve_versions_sorted if spec.get("non_overlapping") else resolve_versions
-        picks = resolve(fact, spec["versions"], spec["fact_key"], spec["version_key"], at,
-                        spec["sk"], spec.get("carry", ()), spec.get("latest_prior", True))
+        cols = [spec["sk"], *spec.get("carry", ())]
+        types = spec["types"]
+        picks = saved.where(F.col("_dim") == i) if i in staged else resolved[i]
+        # Grouping changes no row, but tells Spark that a fact row finds one version at most.
+        picks = (picks.select(F.col("_pk").cast(types["_pk"]).alias("_pk"), day_number("_pat").alias("_day"), *[F.col(c).cast(types[c]).alias(c) for c in cols])
+                 .groupBy("_pk", "_day").agg(*[F.first(c).alias(c) for c in cols]))
+        if i in staged and sizes.get(i, 0) <= broadcast_rows:
+            picks = F.broadcast(picks)
+        fact = fact.join(picks, (spec["fact_key"] == F.col("_pk")) & (day_number(at) == F.col("_day")), "left").drop("_pk", "_day")
+    return fact
+
+
+def _stage_resolved(resolved: dict[int, DataFrame], specs: dict[int, dict]) -> tuple[DataFrame, dict[int, int]]:
+    """The resolved versions of several dimensions as one stored table, and how many each has."""
+    extra = sorted({c for spec in specs.values() for c in [spec["sk"], *spec.get("carry", ())]})
+    parts = []
+    for i, picks in resolved.items():
         row = [F.lit(i).alias("_dim"), F.col("_pk").cast("string").alias("_pk"), "_pat"]
         row += [F.col(c).cast("string").alias(c) if c in picks.columns else F.lit(None).cast("string").alias(c)
                 for c in extra]
@@ -267,20 +285,9 @@ def attach_many(fact: DataFrame, specs: Sequence[dict], at: str,
     for p in parts[1:]:
         union = union.unionByName(p)
     saved = stage_table(union, "resolved-versions")
-    sizes = {r["_dim"]: r["n"] for r in saved.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for i, spec in enumerate(specs):
-        types = dict(spec["types"])
-        cols = [spec["sk"], *spec.get("carry", ())]
-        # Grouping changes no row, but tells Spark that a fact row finds one version at most.
-        picks = (saved.where(F.col("_dim") == i)
-                 .select(F.col("_pk").cast(types["_pk"]).alias("_pk"), _day("_pat").alias("_day"), *[F.col(c).cast(types[c]).alias(c) for c in cols])
-                 .groupBy("_pk", "_day").agg(*[F.first(c).alias(c) for c in cols]))
-        if sizes.get(i, 0) <= broadcast_rows:
-            picks = F.broadcast(picks)
-        fact = fact.join(picks, (spec["fact_key"] == F.col("_pk")) & (_day(at) == F.col("_day")), "left").drop("_pk", "_day")
-    return fact
+    return saved, {r["_dim"]: r["n"] for r in saved.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _day(date: str) -> Column:
+def day_number(date: str) -> Column:
     """A date as a number that is never NULL, so that missing dates equal each other in a plain join."""
     return F.coalesce(F.unix_date(date), F.lit(-(1 << 31)))

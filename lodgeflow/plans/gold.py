@@ -60,8 +60,10 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
     Each version choice is resolved once per distinct (key, month) probe; the probes
     read only the key and date columns. Host versions never overlap (each ends where
     the next begins), so hosts, the dimension that grows with the data, resolve by one
-    sort per host rather than by pairing probes with versions. Resolved probe tables with a
-    checked small size are broadcast, so those joins never shuffle the fact.
+    sort per host rather than by pairing probes with versions, and only for results that
+    read their columns. ``host_sk`` is worked out from the chosen version's start, as keys don't
+    compress. Resolved probe tables with a checked small size are broadcast, so those joins never
+    shuffle the fact.
     """
     f = fact.select(
         "listing_id", "month_start", "host_id", "listing_neighbourhood",
@@ -71,8 +73,8 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
         "has_availability", "availability_30", "price", "review_scores_rating",
         "stays_in_month", "est_revenue", "accommodates")
     specs = [
-        dict(versions=hosts, fact_key=F.col("host_id"), version_key=F.col("host_id"), sk="host_sk",
-             carry=["host_is_superhost"], non_overlapping=True, types={"_pk": "bigint", "host_sk": "string", "host_is_superhost": "boolean"}),
+        dict(versions=hosts.withColumn("_host_from", F.col("valid_from")), fact_key=F.col("host_id"), version_key=F.col("host_id"), sk="_host_from",
+             carry=["host_is_superhost"], non_overlapping=True, types={"_pk": "bigint", "_host_from": "date", "host_is_superhost": "boolean"}),
         dict(versions=locations.withColumnRenamed("lga_name", "location_lga_name"),
              fact_key=F.col("host_neighbourhood"), version_key=C.norm_key("host_neighbourhood"), sk="location_sk",
              carry=["location_lga_name"],
@@ -84,7 +86,8 @@ def fact_with_versions(fact: DataFrame, hosts: DataFrame, locations: DataFrame,
     ]
     for spec in specs:
         spec["latest_prior"] = latest_prior
-    return with_listing_key(H.attach_many(f, specs, "month_start"))
+    host_sk = F.when(F.col("_host_from").isNotNull(), C.surrogate_key("host_id", "_host_from"))
+    return with_listing_key(H.attach_many(f, specs, "month_start").withColumn("host_sk", host_sk).drop("_host_from"))
 
 
 def with_listing_key(fact: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import glob
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.schemas import RAW_LISTING_SCHEMA
+from lodgeflow.operators import history
 from lodgeflow.operators.history import attach_many
 from lodgeflow.plans import raw
 from lodgeflow.sources.tables import read_table
@@ -36,6 +37,19 @@ def test_unused_versions_are_not_joined(spark):
         assert "Join" not in prices._jdf.queryExecution().optimizedPlan().toString() and sorted(r["total"] for r in prices.collect()) == [8, 12]
 
 
+def test_growing_dimensions_are_resolved_only_where_read(spark, monkeypatch):
+    monkeypatch.setattr(history, "stage_table", lambda *_: 1 / 0)
+    fact = spark.sql("SELECT id AS host_id, add_months(DATE'2020-05-01', CAST(id % 2 AS int)) AS month_start, id * 2 AS price FROM range(5)")
+    hosts = spark.sql("SELECT id AS host_id, concat('k', id) AS host_sk, DATE'2020-01-01' AS valid_from, DATE'9999-12-31' AS valid_to FROM range(3)")
+    spec = dict(versions=hosts, fact_key=F.col("host_id"), version_key=F.col("host_id"), sk="host_sk", non_overlapping=True,
+                types={"_pk": "bigint", "host_sk": "string"})
+    joined = attach_many(fact, [spec], "month_start")
+    assert {r["host_id"]: r["host_sk"] for r in joined.collect()} == {0: "k0", 1: "k1", 2: "k2", 3: None, 4: None}
+    prices = joined.groupBy("month_start").agg(F.sum("price").alias("total"))
+    plan = prices._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan and sorted(r["total"] for r in prices.collect()) == [8, 12]
+
+
 def test_a_partitioned_table_is_written_where_its_rows_are(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     table.commit(spark.range(0, 400, 1, 4).withColumn("part", F.col("id") % 2), partition="part")
