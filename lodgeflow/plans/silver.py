@@ -12,6 +12,13 @@ from lodgeflow.functions import columns as C
 from lodgeflow.functions.schemas import LISTING_COLUMNS, MONEY
 from lodgeflow.operators.lookups import bounded_broadcast, distinct_codes, distinct_suburbs
 
+#: Columns of the clean rows from which the monthly fact, the dimensions and their histories are built.
+COLUMNS_USED = [
+    "listing_id", "scraped_date", "host_id", "host_name", "host_since", "host_is_superhost", "host_neighbourhood",
+    "listing_neighbourhood", "property_type", "room_type", "accommodates", "price", "has_availability",
+    "availability_30", "review_scores_rating", "valid_from",
+]
+
 
 def _as_of(as_of: dt.date | str | None) -> Column:
     return F.current_date() if as_of is None else F.lit(str(as_of)).cast("date")

@@ -27,9 +27,9 @@ class ListingWarehouse:
     ``as_of`` is the run date used for listings without a readable scrape date
     (today when unset). ``latest_prior=False`` resolves a fact month that falls in a
     gap between versions to the oldest earlier version instead of the latest.
-    ``stage_clean`` writes the clean rows once as a Parquet table under the checkpoint
-    folder, for jobs that read them in many branches (the gold fact reads them for the
-    fact, four histories and four probe sets); each branch then scans only its columns
+    ``stage_clean`` writes what the layers above read of the clean rows once as a Parquet table
+    under the checkpoint folder, for jobs that read them in many branches (the gold fact reads them
+    for the fact, four histories and four probe sets); each branch then scans only its columns
     instead of re-reading and re-parsing the raw rows.
     """
 
@@ -77,45 +77,49 @@ class ListingWarehouse:
     # Silver -----------------------------------------------------------------------
     @cached_property
     def clean(self) -> DataFrame:
-        clean = silver.listings_clean(self.typed, self.as_of)
-        return stage_table(clean, "listings-clean") if self.stage_clean else clean
+        return silver.listings_clean(self.typed, self.as_of)
+
+    @cached_property
+    def _clean_used(self) -> DataFrame:
+        """The clean rows as fact, dimensions and histories read them."""
+        return stage_table(self.clean.select(*silver.COLUMNS_USED), "listings-clean") if self.stage_clean else self.clean
 
     @cached_property
     def fact(self) -> DataFrame:
-        return silver.fact_listings_monthly(self.clean)
+        return silver.fact_listings_monthly(self._clean_used)
 
     @cached_property
     def dim_hosts(self) -> DataFrame:
-        return silver.dim_hosts(self.clean)
+        return silver.dim_hosts(self._clean_used)
 
     @cached_property
     def dim_location(self) -> DataFrame:
-        return silver.dim_location(self.clean, self.suburbs, self.codes)
+        return silver.dim_location(self._clean_used, self.suburbs, self.codes)
 
     @cached_property
     def dim_property(self) -> DataFrame:
-        return silver.dim_property(self.clean)
+        return silver.dim_property(self._clean_used)
 
     @cached_property
     def dim_roomtype(self) -> DataFrame:
-        return silver.dim_roomtype(self.clean)
+        return silver.dim_roomtype(self._clean_used)
 
     # Histories --------------------------------------------------------------------
     @cached_property
     def host_history(self) -> DataFrame:
-        return snapshots.host_history(self.clean)
+        return snapshots.host_history(self._clean_used)
 
     @cached_property
     def location_history(self) -> DataFrame:
-        return snapshots.location_history(self.clean, self.suburbs, self.codes)
+        return snapshots.location_history(self._clean_used, self.suburbs, self.codes)
 
     @cached_property
     def property_history(self) -> DataFrame:
-        return snapshots.property_history(self.clean)
+        return snapshots.property_history(self._clean_used)
 
     @cached_property
     def roomtype_history(self) -> DataFrame:
-        return snapshots.roomtype_history(self.clean)
+        return snapshots.roomtype_history(self._clean_used)
 
     # Gold -------------------------------------------------------------------------
     @cached_property

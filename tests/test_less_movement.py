@@ -10,6 +10,7 @@ from lodgeflow.functions.schemas import RAW_LISTING_SCHEMA
 from lodgeflow.operators import history
 from lodgeflow.operators.history import attach_many
 from lodgeflow.plans import raw
+from lodgeflow.plans.warehouse import ListingWarehouse
 from lodgeflow.sources.tables import read_table
 from lodgeflow.sources.versioned import VersionedTable
 
@@ -50,6 +51,15 @@ def test_growing_dimensions_are_resolved_only_where_read(spark, monkeypatch):
     assert "Join" not in plan and "Window" not in plan and sorted(r["total"] for r in prices.collect()) == [8, 12]
 
 
+def test_only_columns_that_layers_read_are_staged(spark, small):
+    wh = ListingWarehouse.from_folder(spark, small, as_of="2021-08-01", stage_clean=True)
+    files = {f for f in wh.fact.inputFiles()}
+    assert files and all("/listings-clean-" in f for f in files)
+    staged = spark.read.parquet(*files)
+    assert not {"source_file", "scrape_id", "number_of_reviews", "review_scores_value"} & set(staged.columns)
+    assert staged.count() == wh.clean.count()
+
+
 def test_a_partitioned_table_is_written_where_its_rows_are(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     table.commit(spark.range(0, 400, 1, 4).withColumn("part", F.col("id") % 2), partition="part")
