@@ -1,6 +1,7 @@
 """Monthly listing KPIs shared by the neighbourhood and property-type marts.
 
-One grouped aggregation computes every measure; the month-on-month changes come from
+One grouped aggregation computes the measures of listings and another those of hosts, which
+alone need the rows of a host together; the month-on-month changes come from
 one ``lag`` window over the (small) aggregated result. Prices and revenue are averaged
 as exact decimal quotients before rounding, so rounding never sees a binary fraction.
 """
@@ -8,12 +9,14 @@ as exact decimal quotients before rounding, so rounding never sees a binary frac
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.functions import columns as C
+from lodgeflow.operators.history import day_number
 
 KPI_COLUMNS = [
     "total_listings", "active_listings", "active_listings_rate", "min_price", "max_price",
@@ -21,6 +24,8 @@ KPI_COLUMNS = [
     "total_stays", "avg_est_revenue_active", "pct_change_active", "pct_change_inactive",
 ]
 
+HOST_COUNTS = ["distinct_hosts", "_super_hosts", "_super_rows"]
+
 
 def _whole_div(num, den):
     """Integer division with the fraction discarded; NULL when ``den`` is 0 or NULL."""
@@ -28,6 +33,20 @@ def _whole_div(num, den):
     return ((num - num % den) / den).cast("bigint")
 
 
+def _host_counts(fact: DataFrame, keys: list[str], flagged: Column) -> DataFrame:
+    """Per ``keys`` and ``month_start``: distinct hosts, those with a flagged row, and flagged rows.
+
+    The rows of one host and month lie together once their host version is joined. Grouping by
+    what that join compares, day number included, counts them there instead of moving them again.
+    """
+    month = "month_start"
+    per_host = fact.groupBy(*keys, month, day_number(month).alias("_day"), "host_id").agg(F.count_if(flagged).alias("_flagged"))
+    return per_host.groupBy(*keys, month).agg(
+        F.count("host_id").alias("distinct_hosts"),
+        F.count(F.when(F.col("_flagged") > 0, F.col("host_id"))).alias("_super_hosts"),
+        F.sum("_flagged").alias("_super_rows"))
+
+
 def listing_kpis(fact: DataFrame, keys: Sequence[str], stays_active_only: bool = True,
                  literal: str | None = None) -> DataFrame:
     """KPIs per ``keys`` and ``month_start``.
@@ -54,13 +73,13 @@ def listing_kpis(fact: DataFrame, keys: Sequence[str], stays_active_only: bool =
         F.max(active_price).alias("max_price"),
         F.percentile(active_price.cast("double"), F.lit(0.5)).alias("median_price"),
         C.exact_mean(active_price).cast("double").alias("avg_price"),
-        F.count_distinct(F.col("host_id")).alias("distinct_hosts"),
-        F.count_distinct(F.when(flagged, F.col("host_id"))).alias("_super_hosts"),
-        F.count_if(flagged).alias("_super_rows"),
         C.round_to(C.exact_mean(F.when(active, F.col("review_scores_rating"))), 2, 5).alias("avg_review_score"),
         F.sum(stays).cast("bigint").alias("total_stays"),
         C.round_to(C.exact_mean(F.when(active, F.col("est_revenue"))), 2, 20).alias("avg_est_revenue_active"),
     )
+    hosts = _host_counts(fact, keys, flagged)
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"h.{k}")) for k in [*keys, "month_start"]]
+    agg = agg.alias("l").join(hosts.alias("h"), reduce(Column.__and__, same)).select("l.*", *[f"h.{c}" for c in HOST_COUNTS])
     total, act, hosts = F.col("total_listings"), F.col("active_listings"), F.col("distinct_hosts")
     if literal is None:
         rate = C.percent(act, total)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.schemas import RAW_LISTING_SCHEMA
 from lodgeflow.operators import history
 from lodgeflow.operators.history import attach_many
+from lodgeflow.operators.kpi import listing_kpis
 from lodgeflow.plans import raw
 from lodgeflow.plans.warehouse import ListingWarehouse
 from lodgeflow.sources.tables import read_table
@@ -60,6 +61,17 @@ def test_only_columns_that_layers_read_are_staged(spark, small):
     assert staged.count() == wh.clean.count()
 
 
+def test_hosts_are_counted_without_repeating_rows(spark):
+    rows = [("a", 1, True), ("a", 1, True), ("a", 2, False), ("a", None, None), (None, 2, None), (None, 3, True)]
+    fact = spark.createDataFrame(rows, "area string, host_id long, host_is_superhost boolean").selectExpr(
+        "*", "DATE'2020-05-01' AS month_start", "true AS has_availability", "CAST(10 AS decimal(18,2)) AS price",
+        "CAST(90 AS decimal(18,2)) AS review_scores_rating", "3 AS stays_in_month", "CAST(30 AS decimal(18,2)) AS est_revenue")
+    kpis = listing_kpis(fact, ["area"])
+    assert "Expand" not in kpis._jdf.queryExecution().optimizedPlan().toString()
+    found = {r["area"]: (r["total_listings"], r["distinct_hosts"], float(r["superhost_rate"])) for r in kpis.collect()}
+    assert found == {"a": (4, 2, 50.0), None: (2, 2, 50.0)}
+
+
 def test_a_partitioned_table_is_written_where_its_rows_are(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     table.commit(spark.range(0, 400, 1, 4).withColumn("part", F.col("id") % 2), partition="part")
