@@ -423,14 +423,18 @@ def gated_file_release(spark: SparkSession, folder: str, target: str | None = No
 
 def reporting_window_pack(spark: SparkSession, folder: str, as_of: RunDate = None, start: RunDate = "2020-07-01", end: RunDate = "2021-06-30",
                           k: int = 5) -> DataFrame:
-    """The business analyses of one reporting window, a financial year unless set, as one long report."""
+    """The business analyses of one reporting window, a financial year unless set, as one long report.
+
+    All of them read the same staged rows, so the raw rows are parsed once.
+    """
     window = {"as_of": as_of, "start": start, "end": end}
+    wh = _gold(spark, folder, as_of=as_of)
     return reports.long_report({
         "lga_top_bottom_demographics": (lga_top_bottom_demographics(spark, folder, k=k, **window), ["lga_name", "lga_code"]),
         "best_listing_type": (best_listing_type(spark, folder, k=k, **window), ["listing_neighbourhood", "property_type", "room_type", "accommodates"]),
-        "single_listing_host_count": (single_listing_host_count(spark, folder, **window), []),
-        "mortgage_coverage": (mortgage_coverage(spark, folder, **window), ["lga_name"]),
-        "top_hosts_by_revenue": (top_hosts_by_revenue(spark, folder, k=k, **window), ["position"]),
+        "single_listing_host_count": (analyses.single_listing_host_count(wh.fact, start, end), []),
+        "mortgage_coverage": (analyses.mortgage_coverage(wh.fact, wh.codes, wh.census_g02, start, end), ["lga_name"]),
+        "top_hosts_by_revenue": (insights.top_hosts_by_revenue(wh.fact, start, end, k), ["position"]),
     })
 
 

@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from lodgeflow import jobs
 from lodgeflow.functions.schemas import RAW_LISTING_SCHEMA
 from lodgeflow.operators import history
 from lodgeflow.operators.history import attach_many
@@ -72,6 +73,12 @@ def test_hosts_are_counted_without_repeating_rows(spark):
     assert found == {"a": (4, 2, 50.0), None: (2, 2, 50.0)}
 
 
+def test_a_report_parses_the_raw_rows_once(spark, small):
+    report = jobs.reporting_window_pack(spark, small, as_of="2021-08-04")
+    files = report.inputFiles()
+    assert files and not [f for f in files if "listing_scrapes" in f]
+
+
 def test_a_partitioned_table_is_written_where_its_rows_are(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/table")
     table.commit(spark.range(0, 400, 1, 4).withColumn("part", F.col("id") % 2), partition="part")
