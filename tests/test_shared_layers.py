@@ -39,7 +39,7 @@ def test_layers_removed_by_others_are_staged_again(spark, small):
 
 def test_changed_files_are_read_again(spark, small, odd, scratch):
     folder = f"{scratch}/tables"
-    shutil.copytree(small, folder)
+    shutil.copytree(small, folder, copy_function=shutil.copyfile)  # without read-only modes
     rows = jobs.dm_property_type(spark, folder).count()
     shutil.copyfile(f"{odd}/listing_scrapes.parquet", f"{folder}/listing_scrapes.parquet")
     spark.catalog.refreshByPath(folder)
