@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 
 from lodgeflow.llm.letter_model import ANY, BITS, LetterModel, spell
 from lodgeflow.llm.quality_classifier import QualityClassifier
-from lodgeflow.llm.quality_rules import QualityRules
+from lodgeflow.llm.quality_rules import QualityRules, measure
 from tests.llm.conftest import prose
 
 
@@ -81,3 +82,48 @@ def test_classifier_learns_from_all_trusted_documents(spark, monkeypatch):
     monkeypatch.setattr("lodgeflow.llm.quality_classifier.MOST_SENT", 5)
     QualityClassifier.fit(docs, docs.selectExpr("doc_id", "1 AS quality"))
     assert seen == [40]
+
+
+def _discounts(counts) -> list[float]:
+    n1, n2, n3, n4 = (max(sum(c == k for c in counts), 1) for k in (1, 2, 3, 4))
+    share = n1 / (n1 + 2 * n2)
+    return [0.0] + [max(min(k - (k + 1) * share * b / a, k - 0.05), 0.05) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+
+
+def _plain_model(texts: list[str]):
+    """log p of a word after another one by a Kneser-Ney model of word pairs."""
+    pairs = Counter(pair for text in texts for pair in zip(["", *text.split()], text.split()))
+    followers, before = defaultdict(list), Counter(second for _, second in pairs)
+    for (first, _), n in pairs.items():
+        followers[first].append(n)
+    off, off_words = _discounts(pairs.values()), _discounts(before.values())
+    left = sum(off_words[min(n, 3)] for n in before.values()) / (len(before) + 1)
+
+    def log_p(first: str, second: str) -> float:
+        p = (before[second] - off_words[min(before[second], 3)] + left) / len(pairs)
+        own, n = followers.get(first), pairs[first, second]
+        return math.log((n - off[min(n, 3)] + sum(off[min(k, 3)] for k in own) * p) / sum(own) if own else p)
+
+    return log_p
+
+
+def test_surprise_equals_a_plain_model_of_the_other_texts(spark):
+    texts = [prose(i % 50, 60 + i % 7) for i in range(90)] + ["one", "", None, " \n", "é\x0bü € x", prose(3, 63)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(5)
+    rows = measure(docs).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    sides = [[texts[r["doc_id"]] or "" for r in rows if r["key"] % 2 == side] for side in (0, 1)]
+    models = [_plain_model(side) for side in sides]
+    for row in rows:
+        words = (texts[row["doc_id"]] or "").split()
+        log_p = models[1 - row["key"] % 2]
+        expected = -sum(map(log_p, ["", *words], words)) / len(words) if words else None
+        assert row["surprise"] == expected or abs(row["surprise"] - expected) < 1e-9
+
+
+def test_order_of_words_matters(spark):
+    words = prose(1, 60).split()
+    texts = [" ".join(words[i:] + words[:i]) for i in range(40)] + [" ".join(words[::-1])]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    surprise = {r["doc_id"]: r["perplexity"] for r in (lambda rules, measures: rules.judge(measures))(*QualityRules.fit(docs)).collect()}
+    assert surprise.pop(40) > 2 * max(surprise.values())
